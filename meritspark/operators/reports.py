@@ -34,6 +34,21 @@ def overview_kpis(analysis: DataFrame) -> DataFrame:
     )
 
 
+def headline_figures(analysis: DataFrame) -> DataFrame:
+    """Lines analysed, unrounded mean score and points, Gold count, review count; no row when empty."""
+    agg = analysis.agg(
+        F.count(F.lit(1)).alias("employees_analysed"),
+        F.sum(hundredths(F.col("total_score"))).alias("_h"),
+        F.sum("reward_points").alias("_p"),
+        F.count_if(F.col("badge_earned") == policy.GOLD_BADGE).alias("gold_count"),
+        F.count_if(F.col("needs_manager_review")).alias("review_count"),
+    )
+    n = F.col("employees_analysed")
+    return agg.where(n > 0).select(
+        "employees_analysed", (F.col("_h") / n / 100.0).alias("average_score"),
+        (F.col("_p") / n).alias("average_points"), "gold_count", "review_count")
+
+
 def badge_distribution(analysis: DataFrame) -> DataFrame:
     """Lines per earned badge, most frequent first; ties by badge name."""
     counts = analysis.groupBy(F.col("badge_earned").alias("Badge")).agg(F.count(F.lit(1)).alias("Count"))
@@ -51,9 +66,9 @@ def department_ranking(analysis: DataFrame) -> DataFrame:
         .withColumn("position", F.col("position").cast("int"))
 
 
-def department_summary(analysis: DataFrame) -> DataFrame:
+def department_summary(analysis: DataFrame, by: tuple = ()) -> DataFrame:
     """Per non-null department: employees, 2-place mean score and points, review cases."""
-    agg = analysis.where(F.col("department").isNotNull()).groupBy("department").agg(
+    agg = analysis.where(F.col("department").isNotNull()).groupBy(*by, "department").agg(
         F.count("employee_id").alias("employees"),
         F.count(F.lit(1)).alias("_n"),
         F.sum(hundredths(F.col("total_score"))).alias("_h"),
@@ -61,11 +76,11 @@ def department_summary(analysis: DataFrame) -> DataFrame:
         F.count_if(F.col("needs_manager_review")).alias("review_cases"),
     )
     return agg.select(
-        "department", "employees",
+        *by, "department", "employees",
         exact_mean_2places(F.col("_h"), F.col("_n")).alias("average_score"),
         exact_mean_2places(F.col("_p") * 100, F.col("_n")).alias("average_points"),
         "review_cases",
-    ).orderBy("department")
+    ).orderBy(*by, "department")
 
 
 def run_summary(analysis: DataFrame) -> DataFrame:

@@ -13,10 +13,16 @@ from pyspark.sql import functions as F
 
 from .. import policy
 from ..functions.numbers import clamp, parse_number
-from ..operators import anomalies, cleaning, peers, reports, scoring
+from ..functions.text import initials
+from ..operators import accounts as acc
+from ..operators import activity, anomalies, cleaning, peers, reports, scoring, snapshots
+from ..operators import scorecards as cards
+from ..session import checkpoint_dir, new_output_path
+from ..sources.accounts import scan_accounts
 from ..sources.roster import missing_columns, missing_columns_message
 from ..sources.tables import read_table
-from .analysis import analyse_with_centres, kmeans_centres_table, analyse_roster, scored_roster
+from . import jobs
+from .analysis import analyse_roster, analyse_with_centres, kmeans_centres_table, scored_roster
 
 A, C, FB = policy.FEATURES
 
@@ -208,3 +214,206 @@ def kmeans_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def peer_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analyse_roster(_roster(spark, tables_dir)).analysis.select(
         "line_no", "fairness_cluster", "fairness_group")
+
+
+def employee_lookup(spark: SparkSession, tables_dir: str, key: str = "emp00000042") -> DataFrame:
+    """The first line (smallest line_no) whose upper-cased id equals the upper-cased key.
+
+    Flags are computed over the whole roster before the match is taken.
+    """
+    scored = _scored(spark, tables_dir)
+    matches = scored.where(F.upper("employee_id") == F.upper(F.lit(key)))
+    return (matches.orderBy("line_no").limit(1)
+            .select("line_no", "employee_id", "employee_name", "department", "total_score",
+                    "reward_points", "badge_earned", "needs_manager_review"))
+
+
+# ---- accounts ---------------------------------------------------------------------------
+
+DEFAULT_LOOKUP_EMAIL = " Kiosk.FrontDesk@example.com"
+
+
+def _accounts(spark, tables_dir):
+    return read_table(spark, tables_dir, "accounts")
+
+
+def accounts_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return scan_accounts(_accounts(spark, tables_dir))
+
+
+def normalize_identity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return acc.normalize_identity(_accounts(spark, tables_dir))
+
+
+def account_identity_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return acc.identity_audit(_accounts(spark, tables_dir))
+
+
+def account_lookup(spark: SparkSession, tables_dir: str, email: str = DEFAULT_LOOKUP_EMAIL) -> DataFrame:
+    return acc.account_lookup(_accounts(spark, tables_dir), email)
+
+
+def account_rewards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return acc.account_rewards(_accounts(spark, tables_dir), _scored(spark, tables_dir)) \
+        .select("user_id", "email", "line_no", "employee_id", "total_score", "badge_earned")
+
+
+def accounts_awaiting_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return acc.accounts_awaiting_data(_accounts(spark, tables_dir), _roster(spark, tables_dir))
+
+
+def roster_account_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return acc.roster_without_accounts(_roster(spark, tables_dir), _accounts(spark, tables_dir))
+
+
+def role_scoped_rows(spark: SparkSession, tables_dir: str, viewer_user_id: str | None = None) -> DataFrame:
+    """Analysis rows the viewer may see. Without a viewer, the account of the default lookup
+    email (the shared front-desk manager account) is the viewer."""
+    accounts = _accounts(spark, tables_dir)
+    if viewer_user_id is None:
+        found = acc.account_lookup(accounts, DEFAULT_LOOKUP_EMAIL).select("user_id").collect()
+        viewer_user_id = found[0]["user_id"] if found else ""
+    scored = scoring.with_tiers(scoring.with_scores(cleaning.clean_metrics(_roster(spark, tables_dir))))
+    rows = scored.select("line_no", "employee_id", "employee_name", "total_score", "badge_earned")
+    return acc.role_scoped_rows(accounts, rows, viewer_user_id)
+
+
+def _requests(spark, tables_dir):
+    return read_table(spark, tables_dir, "account_requests")
+
+
+def signup_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return acc.signup_errors(_requests(spark, tables_dir)).select("request_seq", "errors", "valid")
+
+
+def account_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    checkpoint_dir(spark)
+    valid = acc.signup_errors(_requests(spark, tables_dir)).where("valid")
+    return acc.resolve_signup_conflicts(valid, _accounts(spark, tables_dir))
+
+
+def append_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    checkpoint_dir(spark)
+    run = jobs.process_signups(_requests(spark, tables_dir), _accounts(spark, tables_dir),
+                               new_output_path(spark, "accounts"))
+    return run.new_accounts
+
+
+def account_signup_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    checkpoint_dir(spark)
+    run = jobs.process_signups(_requests(spark, tables_dir), _accounts(spark, tables_dir),
+                               new_output_path(spark, "accounts"))
+    return run.outcomes
+
+
+def account_store_seed(spark: SparkSession, tables_dir: str, mode: str = "overwrite") -> DataFrame:
+    return jobs.seed_account_store(_accounts(spark, tables_dir), new_output_path(spark, "account_store"), mode)
+
+
+# ---- activity ---------------------------------------------------------------------------
+
+def _activity(spark, tables_dir):
+    return read_table(spark, tables_dir, "activity_log")
+
+
+def activity_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.activity_sessions(_activity(spark, tables_dir))
+
+
+def session_summary_by_role(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.session_summary_by_role(activity.activity_sessions(_activity(spark, tables_dir)),
+                                            _accounts(spark, tables_dir))
+
+
+def route_daily_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.route_daily_usage(_activity(spark, tables_dir))
+
+
+def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.late_arrivals(_activity(spark, tables_dir))
+
+
+def approx_daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.approx_daily_active_users(_activity(spark, tables_dir))
+
+
+# ---- snapshots --------------------------------------------------------------------------
+
+def _snapshots(spark, tables_dir):
+    return read_table(spark, tables_dir, "roster_snapshots")
+
+
+def snapshot_department_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.department_summary(snapshots.scored_snapshots(_snapshots(spark, tables_dir)),
+                                      by=("snapshot_id",))
+
+
+def tier_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return snapshots.tier_transitions(snapshots.scored_snapshots(_snapshots(spark, tables_dir)))
+
+
+def repeat_review_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return snapshots.repeat_review_cases(snapshots.scored_snapshots(_snapshots(spark, tables_dir)))
+
+
+def snapshot_headcount_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return snapshots.headcount_changes(_snapshots(spark, tables_dir))
+
+
+# ---- display and scorecards ---------------------------------------------------------------
+
+def display_formats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cards.display_formats(_fixed(spark, tables_dir).analysis)
+
+
+def name_initials(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _roster(spark, tables_dir).select("line_no", initials("employee_name").alias("initials"))
+
+
+def _written_analysis(spark, tables_dir):
+    return jobs.write_reward_analysis(_roster(spark, tables_dir), new_output_path(spark, "reward_analysis"))
+
+
+def reward_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fitted analysis of the whole roster, written with its cluster summary, read back."""
+    return _written_analysis(spark, tables_dir).analysis
+
+
+def employee_scorecards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    written = _written_analysis(spark, tables_dir)
+    out = new_output_path(spark, "scorecards")
+    cards.scorecards(_accounts(spark, tables_dir), written.analysis) \
+        .select(*cards.SCORECARD_COLUMNS).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def employee_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    written = _written_analysis(spark, tables_dir)
+    scorecards = cards.scorecards(_accounts(spark, tables_dir), written.analysis)
+    return cards.statements(scorecards, read_table(spark, tables_dir, "statement_templates", spread=False))
+
+
+# ---- batch jobs that write --------------------------------------------------------------
+
+def roster_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jobs.roster_ingest(_roster(spark, tables_dir), new_output_path(spark, "roster"))
+
+
+def reward_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = jobs.reward_export(_roster(spark, tables_dir), new_output_path(spark, "reward_analysis"),
+                             new_output_path(spark, "bi_export"))
+    return run.rows
+
+
+def full_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    written = _written_analysis(spark, tables_dir)
+    back = jobs.full_export(written.analysis, new_output_path(spark, "full_export"))
+    return back.select("line_no", "employee_id", "employee_name", "department", "total_score",
+                       "reward_points", "anomaly_flags", "motivation_trigger")
+
+
+def manager_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    checkpoint_dir(spark)
+    written = _written_analysis(spark, tables_dir)
+    return jobs.manager_report(written.analysis, written.cluster_summary,
+                               new_output_path(spark, "manager_report"))
