@@ -417,3 +417,31 @@ def manager_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     written = _written_analysis(spark, tables_dir)
     return jobs.manager_report(written.analysis, written.cluster_summary,
                                new_output_path(spark, "manager_report"))
+
+
+# ---- streaming --------------------------------------------------------------------------
+
+def snapshot_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the snapshot refresh stream over every delivery available now; return the analysis
+    of the latest snapshot."""
+    from ..streaming.snapshot_refresh import latest_analysis, start_snapshot_refresh
+    checkpoint_dir(spark)
+    schema = read_table(spark, tables_dir, "roster_snapshots", spread=False).schema
+    out, cp = new_output_path(spark, "snapshot_refresh"), new_output_path(spark, "snapshot_refresh_progress")
+    query = start_snapshot_refresh(spark, tables_dir, out, cp, schema, file_glob="roster_snapshots.parquet")
+    query.awaitTermination()
+    return latest_analysis(spark, out).select(
+        "snapshot_id", "line_no", "employee_id", "total_score", "reward_points", "badge_earned",
+        "anomaly_flags", "needs_manager_review", "fairness_group", "score_vs_peer_group", "fairness_note")
+
+
+def activity_sessions_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the streaming sessionisation over the activity log available now; return the
+    upserted session table."""
+    from ..streaming.activity_sessions import start_activity_sessions, stored_sessions
+    checkpoint_dir(spark)
+    schema = read_table(spark, tables_dir, "activity_log", spread=False).schema
+    out, cp = new_output_path(spark, "activity_sessions"), new_output_path(spark, "activity_sessions_progress")
+    query = start_activity_sessions(spark, tables_dir, out, cp, schema, file_glob="activity_log.parquet")
+    query.awaitTermination()
+    return stored_sessions(spark, out)
