@@ -250,3 +250,30 @@ DUPLICATE_EMPLOYEE_IDS_SQL = (
 REQUIRED_COLUMNS_CHECK_SQL = (
     "SELECT CAST([] AS VARCHAR[]) AS missing_columns, CAST(NULL AS VARCHAR) AS error"
 )
+
+# Whitespace class in RE2 syntax: the Unicode white space stripped from names and ids.
+WS_RE2 = (r"[\t\n\x0b\x0c\r\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}"
+          r"\x{202f}\x{205f}\x{3000}]")
+
+
+def strip_sql(c: str) -> str:
+    return f"regexp_replace({c}, '^{WS_RE2}+|{WS_RE2}+$', '', 'g')"
+
+
+EMPLOYEE_LOOKUP_SQL = (
+    f"{_BASE} SELECT line_no, employee_id, employee_name, department, total_score, reward_points, badge_earned, "
+    "needs_manager_review FROM flagged WHERE upper(employee_id) = upper('emp00000042') ORDER BY line_no LIMIT 1"
+)
+DISPLAY_FORMATS_SQL = (
+    f"{_PEERS} SELECT line_no, printf('%.1f', attendance_component) AS attendance_component_text, "
+    "printf('%.1f', performance_component) AS performance_component_text, "
+    "printf('%.1f', feedback_component) AS feedback_component_text, printf('%.1f', total_score) AS total_score_text, "
+    "printf('%.2f', cluster_average_score) AS peer_mean_text, "
+    "(CASE WHEN score_vs_peer_group >= 0 THEN '+' ELSE '-' END) || printf('%.2f', abs(score_vs_peer_group)) "
+    "AS delta_text, '40% / 40% / 20%' AS weights_text FROM compared"
+)
+NAME_INITIALS_SQL = (
+    "SELECT line_no, CASE WHEN employee_name IS NULL OR employee_name = '' THEN 'U' ELSE upper(array_to_string("
+    f"list_transform(list_slice(list_filter(regexp_split_to_array({strip_sql('employee_name')}, '{WS_RE2}+'), "
+    "lambda x: x <> ''), 1, 2), lambda x: substring(x, 1, 1)), '')) END AS initials FROM staff_metrics"
+)

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 
+import numpy as np
+
 import duckdb
 import pandas as pd
 
@@ -20,8 +23,14 @@ def duckdb_result(tables_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NaT or v is pd.NA:
         return None
+    if isinstance(v, np.generic):
+        v = v.item()
+    if isinstance(v, datetime.datetime):
+        v = pd.Timestamp(v)
+    elif isinstance(v, datetime.date):
+        v = pd.Timestamp(v)
     if isinstance(v, float):
         if math.isnan(v):
             return None
