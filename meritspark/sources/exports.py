@@ -52,6 +52,15 @@ def write_csv(df: DataFrame, path: str) -> None:
     csv_ready(df).write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
 
 
+_EMPTY_MARK = "\u0000"
+
+
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read such a CSV folder back with every value as text (empty field -> null)."""
-    return spark.read.options(**CSV_READ_OPTIONS).csv(path)
+    """Read such a CSV folder back with every value as text.
+
+    An empty unquoted field is null and a quoted empty field ("") is the empty text, as
+    written. The reader marks quoted empties so they are not folded into nulls.
+    """
+    df = spark.read.options(**CSV_READ_OPTIONS).option("emptyValue", _EMPTY_MARK).csv(path)
+    return df.select([F.when(F.col(c) == _EMPTY_MARK, F.lit("")).otherwise(F.col(c)).alias(c)
+                      for c in df.columns])
