@@ -123,7 +123,7 @@ def single_group(df: DataFrame) -> DataFrame:
 
 
 def fit_kmeans(points: DataFrame, rules: RewardPolicy = DEFAULT_POLICY,
-               line_count: int | None = None) -> PeerModel | None:
+               line_count: int | None = None, persist_points: bool = True) -> PeerModel | None:
     """Best of several k-means starts on the standardized features of the whole roster.
 
     Every row of `points` (which must carry the s_* columns) is a point, repeated lines
@@ -138,7 +138,9 @@ def fit_kmeans(points: DataFrame, rules: RewardPolicy = DEFAULT_POLICY,
     """
     from pyspark import StorageLevel
 
-    pts = points.select(*S_COLS).persist(StorageLevel.MEMORY_AND_DISK)
+    pts = points.select(*S_COLS)
+    if persist_points:
+        pts = pts.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         n = line_count if line_count is not None else pts.count()
         if n < 2:
@@ -148,7 +150,8 @@ def fit_kmeans(points: DataFrame, rules: RewardPolicy = DEFAULT_POLICY,
         centres = _kmeans_plus_plus(pts, k, starts, rules.kmeans_seed)
         best = _lloyd(pts, centres, rules.kmeans_max_iter)
     finally:
-        pts.unpersist()
+        if persist_points:
+            pts.unpersist()
     return best
 
 

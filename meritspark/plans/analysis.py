@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +22,7 @@ from ..operators.peers import (PeerModel, assign_centres, cluster_summary, clust
 from ..operators.scoring import with_coaching, with_scores, with_tiers
 from ..policy import DEFAULT_POLICY, RewardPolicy
 from ..sources.roster import require_columns
+from ..sources.tables import spread_small
 
 ANALYSIS_COLUMNS = (
     "line_no", "employee_id", "employee_name", "department", "role",
@@ -50,11 +52,17 @@ class RosterAnalysis:
     analysis: DataFrame
     clusters: DataFrame
     model: PeerModel | None
+    cached: DataFrame | None = None
 
     @property
     def summary(self) -> DataFrame:
         return cluster_summary(self.clusters)
 
+    def release(self) -> None:
+        """Drop the materialised scored roster once the results have been written."""
+        if self.cached is not None:
+            self.cached.unpersist()
+
 
 def scored_roster(roster: DataFrame, rules: RewardPolicy = DEFAULT_POLICY) -> DataFrame:
     """Everything that does not depend on peer groups, for every line.
@@ -93,16 +101,21 @@ def analyse_roster(roster: DataFrame, rules: RewardPolicy = DEFAULT_POLICY) -> R
 
     With fewer than two lines there is no fit: every line is in the single-employee group,
     compared with its own score.
+
+    The scored roster is materialised once (memory, spilling to disk) and shared by the
+    statistics, every k-means pass, the group table and the final projection; call
+    `release()` after writing the results.
     """
-    scored = scored_roster(roster, rules)
-    model = fit_kmeans(scored, rules)
+    scored = scored_roster(spread_small(roster), rules).persist(StorageLevel.MEMORY_AND_DISK)
+    lines = scored.count()
+    model = fit_kmeans(scored, rules, line_count=lines, persist_points=False)
     if model is None:
         assigned = single_group(scored)
         clusters = cluster_table(assigned).withColumn("fairness_group", F.lit(policy.SINGLE_GROUP_NAME))
-        return RosterAnalysis(_finish(assigned.drop("fairness_group"), clusters, rules), clusters, None)
+        return RosterAnalysis(_finish(assigned.drop("fairness_group"), clusters, rules), clusters, None, scored)
     assigned = assign_centres(scored, model.centres)
     clusters = cluster_table(assigned)
-    return RosterAnalysis(_finish(assigned, clusters, rules), clusters, model)
+    return RosterAnalysis(_finish(assigned, clusters, rules), clusters, model, scored)
 
 
 def kmeans_centres_table(spark, model: PeerModel | None) -> DataFrame:

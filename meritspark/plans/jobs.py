@@ -61,6 +61,7 @@ def write_reward_analysis(roster: DataFrame, out_dir: str,
     result: RosterAnalysis = analyse_roster(roster, rules)
     analysis_path, summary_path = f"{out_dir}/analysis", f"{out_dir}/cluster_summary"
     result.analysis.write.mode("overwrite").parquet(analysis_path)
+    result.release()
     spark = roster.sparkSession
     stored = spark.read.parquet(analysis_path)
     from ..operators.peers import cluster_summary, cluster_table
