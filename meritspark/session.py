@@ -7,6 +7,7 @@ names in ``spark.checkpoint.dir``. Job outputs without an explicit path go below
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -38,15 +39,22 @@ def build_session(master: str | None = None, app_name: str = "meritspark",
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session; raises when none is configured."""
+    """The shared checkpoint folder of the session.
+
+    Taken from the context, else from `spark.checkpoint.dir`. A local-mode session runs on
+    one machine, so when neither is set it gets a fresh folder of its own; on a cluster an
+    unset folder is an error, since executors must share it.
+    """
     jsc = spark.sparkContext._jsc.sc()
     current = jsc.getCheckpointDir()
     if current.isDefined():
         return current.get()
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        configured = tempfile.mkdtemp(prefix="meritspark-checkpoints-")
     spark.sparkContext.setCheckpointDir(configured)
     return jsc.getCheckpointDir().get()
 
