@@ -153,3 +153,42 @@ def duplicate_employee_ids(roster: DataFrame, roster_columns: list[str]) -> Data
                 F.count_distinct(version).alias("_versions")))
     return agg.where(F.col("lines") >= 2).select(
         "employee_key", "lines", "first_line_no", (F.col("lines") - F.col("_versions")).alias("exact_copies"))
+
+
+def badge_movement(scored: DataFrame) -> DataFrame:
+    """Per non-null department: lines whose earned badge is above, equal to or below their
+    previous badge (badge_history), and lines whose history names no tier."""
+    ranks = {t.badge: len(policy.TIERS) - i for i, t in enumerate(policy.TIERS)}
+    rank_map = F.create_map(*[x for badge, r in ranks.items() for x in (F.lit(badge), F.lit(r))])
+    before = F.element_at(rank_map, F.col("badge_history"))
+    after = F.element_at(rank_map, F.col("badge_earned"))
+    return (scored.where(F.col("department").isNotNull()).groupBy("department").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(after > before).alias("moved_up"),
+        F.count_if(after == before).alias("unchanged"),
+        F.count_if(after < before).alias("moved_down"),
+        F.count_if(before.isNull()).alias("unranked")))
+
+
+def flag_rates_by_department(scored: DataFrame) -> DataFrame:
+    """Per exact department text (null is a group): lines, lines per anomaly rule and the
+    share of lines that need manager review."""
+    from .anomalies import feedback_mismatch, low_completion, outlier_flag, technical_issue
+    return scored.groupBy("department").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count(technical_issue()).alias("technical_issue"),
+        F.count(low_completion()).alias("low_completion"),
+        F.count(feedback_mismatch()).alias("feedback_mismatch"),
+        F.count(outlier_flag()).alias("statistical_outlier"),
+        (F.count_if(F.col("needs_manager_review")) / F.count(F.lit(1))).alias("review_rate"))
+
+
+def attendance_trend(cleaned: DataFrame) -> DataFrame:
+    """Least-squares slope of the January-April attendance series, in points per month,
+    and whether it is rising, steady or falling."""
+    jan, feb, mar, apr = (F.col(c) for c in policy.HISTORY_COLUMNS)
+    slope = ((apr - jan) * 1.5 + (mar - feb) * 0.5) / 5.0
+    return cleaned.select(
+        "line_no", "employee_id", slope.alias("attendance_slope"),
+        F.when(slope >= policy.TREND_SLOPE, "rising").when(slope <= -policy.TREND_SLOPE, "falling")
+        .otherwise("steady").alias("trend"))

@@ -445,3 +445,20 @@ def activity_sessions_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     query = start_activity_sessions(spark, tables_dir, out, cp, schema, file_glob="activity_log.parquet")
     query.awaitTermination()
     return stored_sessions(spark, out)
+
+
+# ---- further roster reports -------------------------------------------------------------
+
+def badge_movement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many lines per department moved up, stayed or moved down from their past badge."""
+    return reports.badge_movement(_scored(spark, tables_dir))
+
+
+def flag_rates_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Anomaly rule counts and review share per department, to spot team-level tracking issues."""
+    return reports.flag_rates_by_department(_scored(spark, tables_dir))
+
+
+def attendance_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Slope of each line's monthly attendance and its direction, for coaching on drops."""
+    return reports.attendance_trend(cleaning.clean_metrics(_roster(spark, tables_dir)))

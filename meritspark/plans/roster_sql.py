@@ -277,3 +277,26 @@ NAME_INITIALS_SQL = (
     f"list_transform(list_slice(list_filter(regexp_split_to_array({strip_sql('employee_name')}, '{WS_RE2}+'), "
     "lambda x: x <> ''), 1, 2), lambda x: substring(x, 1, 1)), '')) END AS initials FROM staff_metrics"
 )
+
+_RANK = " ".join(f"WHEN '{t.badge}' THEN {len(policy.TIERS) - i}" for i, t in enumerate(policy.TIERS))
+BADGE_MOVEMENT_SQL = (
+    f"{_BASE}, r AS (SELECT department, CASE badge_history {_RANK} END AS before, "
+    f"CASE badge_earned {_RANK} END AS after FROM flagged WHERE department IS NOT NULL) "
+    "SELECT department, CAST(count(*) AS BIGINT) AS lines, CAST(count_if(after > before) AS BIGINT) AS moved_up, "
+    "CAST(count_if(after = before) AS BIGINT) AS unchanged, CAST(count_if(after < before) AS BIGINT) AS moved_down, "
+    "CAST(count_if(before IS NULL) AS BIGINT) AS unranked FROM r GROUP BY department"
+)
+FLAG_RATES_BY_DEPARTMENT_SQL = (
+    f"{_BASE} SELECT department, CAST(count(*) AS BIGINT) AS lines, "
+    f"CAST(count({TECHNICAL_EXPR}) AS BIGINT) AS technical_issue, "
+    f"CAST(count({LOW_COMPLETION_EXPR}) AS BIGINT) AS low_completion, "
+    f"CAST(count({MISMATCH_EXPR}) AS BIGINT) AS feedback_mismatch, "
+    f"CAST(count({OUTLIER_EXPR}) AS BIGINT) AS statistical_outlier, "
+    "count_if(needs_manager_review) / count(*) AS review_rate FROM flagged GROUP BY department"
+)
+_SLOPE = "((attendance_apr - attendance_jan) * 1.5 + (attendance_mar - attendance_feb) * 0.5) / 5.0"
+ATTENDANCE_TREND_SQL = (
+    f"WITH {CLEANED_CTE} SELECT line_no, employee_id, {_SLOPE} AS attendance_slope, "
+    f"CASE WHEN {_SLOPE} >= {policy.TREND_SLOPE} THEN 'rising' WHEN {_SLOPE} <= -{policy.TREND_SLOPE} "
+    "THEN 'falling' ELSE 'steady' END AS trend FROM cleaned"
+)

@@ -139,3 +139,7 @@ class RewardPolicy:
 
 
 DEFAULT_POLICY = RewardPolicy()
+
+# Attendance trend: least-squares slope (points per month) beyond which a series counts as
+# rising or falling.
+TREND_SLOPE = 2.0

@@ -61,6 +61,9 @@ CASES = {
                                     ["snapshot_id", "department"]),
     "tier_transitions": (q.tier_transitions, acs.TIER_TRANSITIONS_SQL, ["snapshot_id", "from_badge", "to_badge"]),
     "repeat_review_cases": (q.repeat_review_cases, acs.REPEAT_REVIEW_CASES_SQL, ["employee_key"]),
+    "badge_movement": (q.badge_movement, rs.BADGE_MOVEMENT_SQL, ["department"]),
+    "flag_rates_by_department": (q.flag_rates_by_department, rs.FLAG_RATES_BY_DEPARTMENT_SQL, ["department"]),
+    "attendance_trend": (q.attendance_trend, rs.ATTENDANCE_TREND_SQL, ["line_no"]),
     "snapshot_headcount_changes": (q.snapshot_headcount_changes, acs.SNAPSHOT_HEADCOUNT_CHANGES_SQL,
                                    ["snapshot_id"]),
 }
