@@ -3,18 +3,22 @@
 Events may arrive hours late and may be delivered twice, so a session can grow, merge or
 split long after it was first seen. Each micro-batch therefore:
 
-1. keeps only events whose event_id was not stored by an earlier batch (anti join against
-   the event store, pruned to the batch's user buckets) and stores them under its own
-   batch id, overwriting that folder, so a repeated batch after a restart stores the same
-   events again and nothing is counted twice;
-2. recomputes the sessions of the users it touched from their stored events, with the
-   skew-safe batch sessionisation;
-3. rewrites only the session-table buckets of those users (dynamic partition overwrite),
-   keeping the other users' sessions of those buckets unchanged. That is the upsert: a
-   session changed by a late event replaces its earlier version.
+1. keeps only events whose event_id no earlier batch stored. Repeated deliveries are
+   identical rows, so a copy has the same UTC day: the anti join reads only the stored
+   days that occur in the batch. The new events are stored under the batch's own id
+   (overwriting that folder), so a batch repeated after a restart stores the same events
+   and nothing is counted twice;
+2. finds, per touched user, the affected window: the span of the new events widened to
+   every stored session that lies within the idle gap of it. Sessions outside the window
+   cannot change, and every session touching the window lies inside it;
+3. recomputes the sessions inside each window from the stored events of those days, with
+   the skew-safe batch sessionisation, and rewrites only the session-table buckets of the
+   touched users (dynamic partition overwrite), keeping all other sessions. That is the
+   upsert: a session changed by a late event replaces its earlier version.
 
 Rewritten content is checkpointed before the overwrite, because it is derived from the
-very folders being replaced.
+very folders being replaced. Small per-batch tables (touched days, user windows) are
+broadcast only after a count proves them small.
 """
 
 from __future__ import annotations
@@ -28,12 +32,19 @@ from ..policy import SESSION_IDLE_SECONDS
 from ..session import checkpoint_dir
 
 SESSION_COLUMNS = ("user_id", "session_start", "session_expiry", "events")
+MICROS = 1_000_000
+DAY_US = 86_400 * MICROS
+BROADCAST_ROW_LIMIT = 100_000
 
 
 def _bucket(col: str, buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
 
 
+def _small(df: DataFrame) -> DataFrame:
+    return F.broadcast(df) if df.count() <= BROADCAST_ROW_LIMIT else df
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -45,36 +56,60 @@ def process_activity_batch(batch: DataFrame, batch_id: int, out_dir: str, bucket
                            idle_seconds: int = SESSION_IDLE_SECONDS) -> None:
     spark = batch.sparkSession
     checkpoint_dir(spark)
+    gap = idle_seconds * MICROS
     events_dir, sessions_dir = f"{out_dir}/events", f"{out_dir}/sessions"
     incoming = (batch.where(F.col("user_id").isNotNull())
                 .select("user_id", "event_id", F.unix_micros("event_ts").alias("ts_us"))
                 .dropDuplicates(["event_id"])
-                .withColumn("ub", _bucket("user_id", buckets))
+                .withColumn("day", F.floor(F.col("ts_us") / DAY_US).cast("long"))
                 .persist(StorageLevel.MEMORY_AND_DISK))
     try:
-        touched = [r["ub"] for r in incoming.select("ub").distinct().collect()]
-        if not touched:
+        if incoming.isEmpty():
             return
         have_store = _exists(spark, events_dir)
         if have_store:
-            stored = spark.read.parquet(events_dir).where(
-                (F.col("batch") < batch_id) & F.col("ub").isin(touched))
+            days = _small(incoming.select("day").distinct())
+            stored = (spark.read.parquet(events_dir).where(F.col("batch") < batch_id)
+                      .join(days, "day", "left_semi"))
             fresh = incoming.join(stored.select("event_id"), "event_id", "left_anti")
         else:
             fresh = incoming
-        (fresh.select("user_id", "event_id", "ts_us", "ub")
-         .write.mode("overwrite").partitionBy("ub").parquet(f"{events_dir}/batch={batch_id}"))
-
-        all_events = spark.read.parquet(events_dir).where(
-            (F.col("batch") <= batch_id) & F.col("ub").isin(touched))
-        users = incoming.select("user_id").distinct()
-        user_events = all_events.join(users, "user_id", "left_semi").select("user_id", "event_id", "ts_us")
-        recomputed = session_table(sessions_from_events(user_events, idle_seconds), idle_seconds)
+        (fresh.select("user_id", "event_id", "ts_us", "day").sortWithinPartitions("day", "user_id", "ts_us")
+         .write.mode("overwrite").partitionBy("day").parquet(f"{events_dir}/batch={batch_id}"))
+
+        # Affected window per touched user: new events, widened by nearby stored sessions.
+        spans = incoming.groupBy("user_id").agg(F.min("ts_us").alias("lo"), F.max("ts_us").alias("hi"))
+        have_sessions = _exists(spark, sessions_dir)
+        touched = [r["ub"] for r in spans.select(_bucket("user_id", buckets).alias("ub")).distinct().collect()]
+        if have_sessions:
+            old = (spark.read.parquet(sessions_dir).where(F.col("ub").isin(touched))
+                   .select("user_id", "ub", F.unix_micros("session_start").alias("s_us"),
+                           (F.unix_micros("session_expiry") - gap).alias("l_us"),
+                           "session_start", "session_expiry", "events"))
+            near = (old.join(spans, "user_id")
+                    .where((F.col("s_us") <= F.col("hi") + gap) & (F.col("l_us") >= F.col("lo") - gap)))
+            widened = near.groupBy("user_id").agg(F.min("s_us").alias("ns"), F.max("l_us").alias("nl"))
+            windows = (spans.join(widened, "user_id", "left")
+                       .select("user_id", F.least("lo", F.coalesce("ns", "lo")).alias("lo"),
+                               F.greatest("hi", F.coalesce("nl", "hi")).alias("hi")))
+        else:
+            windows = spans
+        windows = windows.withColumns({"d0": F.floor(F.col("lo") / DAY_US).cast("long"),
+                                       "d1": F.floor(F.col("hi") / DAY_US).cast("long")}).checkpoint(eager=True)
+        window_days = _small(windows.select(F.explode(F.sequence("d0", "d1")).alias("day")).distinct())
+        in_window = (spark.read.parquet(events_dir).where(F.col("batch") <= batch_id)
+                     .join(window_days, "day", "left_semi")
+                     .join(_small(windows.select("user_id", "lo", "hi")), "user_id")
+                     .where((F.col("ts_us") >= F.col("lo")) & (F.col("ts_us") <= F.col("hi")))
+                     .select("user_id", "event_id", "ts_us"))
+        recomputed = session_table(sessions_from_events(in_window, idle_seconds), idle_seconds)
         recomputed = recomputed.withColumn("ub", _bucket("user_id", buckets))
-        if _exists(spark, sessions_dir):
-            kept = (spark.read.parquet(sessions_dir).where(F.col("ub").isin(touched))
-                    .join(users, "user_id", "left_anti"))
-            new_buckets = kept.select(*SESSION_COLUMNS, "ub").unionByName(recomputed)
+        if have_sessions:
+            inside = (old.join(windows.select("user_id", "lo", "hi"), "user_id")
+                      .where((F.col("s_us") >= F.col("lo")) & (F.col("l_us") <= F.col("hi")))
+                      .select("user_id", "s_us"))
+            kept = old.join(inside, ["user_id", "s_us"], "left_anti").select(*SESSION_COLUMNS, "ub")
+            new_buckets = kept.unionByName(recomputed)
         else:
             new_buckets = recomputed
         new_buckets = new_buckets.checkpoint(eager=True)

@@ -58,3 +58,31 @@ def test_snapshot_refresh_keeps_latest_snapshot(spark, scratch_dir):
         sorted(tuple(r) for r in expected.select(*cols).collect())
     assert got.select("snapshot_id").distinct().collect()[0][0] == ids[-1]
     assert got.select("fairness_group").distinct().count() == 3
+
+
+def test_late_event_merges_stored_sessions(spark, scratch_dir):
+    import datetime as dt
+
+    t0 = dt.datetime(2026, 2, 1, 23, 30)
+
+    def minutes(m):
+        return t0 + dt.timedelta(minutes=m)
+
+    schema = "event_id long, user_id string, event_ts timestamp, received_ts timestamp"
+    deliveries = [
+        [(1, "u1", minutes(0), minutes(0)), (2, "u1", minutes(80), minutes(80)), (3, "u2", minutes(5), minutes(5))],
+        # late event between the two sessions of u1, 40 minutes from both: they merge
+        [(4, "u1", minutes(40), minutes(600))],
+        # a repeated delivery of event 1 and a new session much later
+        [(1, "u1", minutes(0), minutes(0)), (5, "u1", minutes(2000), minutes(2000))],
+    ]
+    source, out, progress = f"{scratch_dir}/in", f"{scratch_dir}/out", f"{scratch_dir}/progress"
+    for i, rows in enumerate(deliveries):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{source}/d{i}")
+        q = start_activity_sessions(spark, f"{source}/*", out, progress,
+                                    spark.createDataFrame([], schema).schema, max_files_per_trigger=1)
+        q.awaitTermination()
+    got = sorted((r["user_id"], r["session_start"], r["events"]) for r in stored_sessions(spark, out).collect())
+    assert got == [("u1", minutes(0), 3), ("u1", minutes(2000), 1), ("u2", minutes(5), 1)]
+    everything = spark.createDataFrame([r for rows in deliveries for r in rows], schema)
+    assert _session_rows(stored_sessions(spark, out)) == _session_rows(activity_sessions(everything))
