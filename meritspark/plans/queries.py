@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import policy
-from ..functions.numbers import clamp, parse_number
 from ..functions.text import initials
 from ..operators import accounts as acc
 from ..operators import activity, anomalies, cleaning, peers, reports, scoring, snapshots

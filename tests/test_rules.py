@@ -1,7 +1,6 @@
 """Edge cases of cleaning, scoring, tiers, flags, notes, initials and formatting on small
 rows built by the tests (names and ids are invented)."""
 
-import math
 import random
 from fractions import Fraction
 
