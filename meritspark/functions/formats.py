@@ -32,16 +32,20 @@ def rounded_scaled(col: Column, places: int) -> Column:
     return (n + adjust).cast("long")
 
 
-def fixed(col: Column, places: int) -> Column:
-    """Plain decimal text with exactly `places` places, no grouping, '-' for negatives."""
-    n = rounded_scaled(col, places)
+def fixed(col: Column, places: int, scaled: Column | None = None) -> Column:
+    """Plain decimal text with exactly `places` places, no grouping, '-' for negatives.
+
+    `scaled` may pass `rounded_scaled(col, places)` already computed as a column, so the
+    rounding is evaluated once per row.
+    """
+    n = rounded_scaled(col, places) if scaled is None else scaled
     body = _body(n, places)
     return F.when(col.isNull(), F.lit(None)).when((col < 0) & (n > 0), F.concat(F.lit("-"), body)).otherwise(body)
 
 
-def signed(col: Column, places: int) -> Column:
+def signed(col: Column, places: int, scaled: Column | None = None) -> Column:
     """Like `fixed`, with a leading '+' for values >= 0 and '-' otherwise."""
-    n = rounded_scaled(col, places)
+    n = rounded_scaled(col, places) if scaled is None else scaled
     body = _body(n, places)
     return F.when(col.isNull(), F.lit(None)).otherwise(
         F.concat(F.when(col >= 0, F.lit("+")).otherwise(F.lit("-")), body))

@@ -18,21 +18,34 @@ NUMBER_PATTERN = "^" + _WS + r"([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)
 INFINITY_PATTERN = "(?i)^" + _WS + r"([+-]?)(inf|infinity)" + _WS + "$"
 
 
+_TRIM = " \t\n\r\f\x0b"
+_INFINITIES = ("inf", "+inf", "infinity", "+infinity")
+_NEG_INFINITIES = ("-inf", "-infinity")
+
+
 def parse_number(col: Column | str) -> Column:
     """Text to double; anything that is not a plain decimal number or infinity becomes 0.
 
-    Null, empty text, NaN, percentages, hex floats, Java type suffixes ('12d') and decimal
-    commas all count as 0, as does any other text.
+    Accepted, after trimming ASCII white space: an optional sign, digits with an optional
+    decimal point and fraction (or a point and fraction alone), an optional exponent; or
+    'inf'/'infinity' in any case with an optional sign (the grammar of NUMBER_PATTERN and
+    INFINITY_PATTERN). Null, empty text, NaN, percentages, hex floats, Java type suffixes
+    ('12d') and decimal commas all count as 0, as does any other text.
+
+    A decimal text consisting only of digits, signs, points and e/E parses as a double
+    exactly when it follows that grammar, so the check is a character filter plus a cast:
+    far cheaper than a regular expression, which matters because later steps reuse the
+    cleaned values many times.
     """
     c = F.col(col) if isinstance(col, str) else col
-    text = c.cast("string")
-    # One regex pass on the common path: '' when the text is not a plain number.
-    numeric = F.regexp_extract(text, NUMBER_PATTERN, 1)
-    sign = F.regexp_extract(text, INFINITY_PATTERN, 1)
+    text = F.trim(c.cast("string"), F.lit(_TRIM))
+    value = text.try_cast("double")
+    only_number_chars = F.translate(text, "0123456789+-.eE", "") == F.lit("")
+    lowered = F.lower(text)
     return (
-        F.when(numeric != F.lit(""), numeric.try_cast("double"))
-        .when(text.rlike(INFINITY_PATTERN),
-              F.when(sign == "-", F.lit(float("-inf"))).otherwise(F.lit(float("inf"))))
+        F.when(only_number_chars & value.isNotNull(), value)
+        .when(lowered.isin(*_INFINITIES), F.lit(float("inf")))
+        .when(lowered.isin(*_NEG_INFINITIES), F.lit(float("-inf")))
         .otherwise(F.lit(0.0))
     )
 

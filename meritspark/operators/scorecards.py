@@ -30,45 +30,55 @@ SCORECARD_LINE_COLUMNS = (
 )
 
 
-def display_texts(df: DataFrame) -> dict[str, Column]:
-    return {
-        "attendance_component_text": formats.fixed(F.col("attendance_component"), 1),
-        "performance_component_text": formats.fixed(F.col("performance_component"), 1),
-        "feedback_component_text": formats.fixed(F.col("feedback_component"), 1),
-        "total_score_text": formats.fixed(F.col("total_score"), 1),
-        "peer_mean_text": formats.fixed(F.col("cluster_average_score"), 2),
-        "delta_text": formats.signed(F.col("score_vs_peer_group"), 2),
-        "weights_text": F.lit(WEIGHTS_TEXT),
-    }
+_TEXT_SOURCES = {
+    "attendance_component_text": ("attendance_component", 1, formats.fixed),
+    "performance_component_text": ("performance_component", 1, formats.fixed),
+    "feedback_component_text": ("feedback_component", 1, formats.fixed),
+    "total_score_text": ("total_score", 1, formats.fixed),
+    "peer_mean_text": ("cluster_average_score", 2, formats.fixed),
+    "delta_text": ("score_vs_peer_group", 2, formats.signed),
+}
+
+
+def with_display_texts(df: DataFrame) -> DataFrame:
+    """Add the display texts. Each rounded value is its own column first, so the exact
+    rounding runs once per value and row rather than once per use."""
+    scaled = {f"_scaled_{name}": formats.rounded_scaled(F.col(src), places)
+              for name, (src, places, _) in _TEXT_SOURCES.items()}
+    texts = {name: fn(F.col(src), places, F.col(f"_scaled_{name}"))
+             for name, (src, places, fn) in _TEXT_SOURCES.items()}
+    texts["weights_text"] = F.lit(WEIGHTS_TEXT)
+    return df.withColumns(scaled).withColumns(texts).drop(*scaled)
+
+
+DISPLAY_TEXT_COLUMNS = tuple(_TEXT_SOURCES) + ("weights_text",)
 
 
 def display_formats(analysis: DataFrame) -> DataFrame:
-    texts = display_texts(analysis)
-    return analysis.select("line_no", *[v.alias(k) for k, v in texts.items()])
+    return with_display_texts(analysis).select("line_no", *DISPLAY_TEXT_COLUMNS)
 
 
 def scorecards(accounts: DataFrame, analysis: DataFrame, display_date: Column | None = None) -> DataFrame:
     """One scorecard per employee account with a matching roster line (the first one)."""
-    paired = account_rewards(accounts, analysis, SCORECARD_LINE_COLUMNS)
-    texts = display_texts(paired)
+    paired = with_display_texts(account_rewards(accounts, analysis, SCORECARD_LINE_COLUMNS))
     date = display_date if display_date is not None else F.date_format(F.current_date(), "dd MMM yyyy")
     review = F.col("needs_manager_review")
     return paired.select(
         "user_id", "line_no", "employee_name",
         initials("employee_name").alias("avatar_initials"),
         "role", "email", "badge_earned", "reward_action",
-        texts["total_score_text"].alias("total_score_text"),
+        "total_score_text",
         "motivation_trigger", "fairness_group", "fairness_note",
-        texts["peer_mean_text"].alias("peer_mean_text"),
-        texts["delta_text"].alias("delta_text"),
+        "peer_mean_text",
+        "delta_text",
         F.when(F.col("score_vs_peer_group") >= 0, "up").otherwise("down").alias("direction"),
         F.when(review, "anomaly-warn").otherwise("anomaly-ok").alias("anomaly_status"),
         F.when(review, F.col("anomaly_flags")).otherwise(F.lit(policy.NO_ANOMALY_TEXT)).alias("anomaly_text"),
         date.alias("display_date"),
         # Extra fields used by statement templates.
-        texts["attendance_component_text"].alias("attendance_component_text"),
-        texts["performance_component_text"].alias("performance_component_text"),
-        texts["feedback_component_text"].alias("feedback_component_text"),
+        "attendance_component_text",
+        "performance_component_text",
+        "feedback_component_text",
         F.col("attendance_percent").cast("string").alias("attendance_percent_text"),
         F.col("project_completion_rate").cast("string").alias("project_completion_rate_text"),
         F.col("peer_feedback_score").cast("string").alias("peer_feedback_score_text"),
