@@ -116,7 +116,6 @@ PLACEHOLDERS = {
     "anomaly_class": "anomaly_status",
 }
 _PLACEHOLDER = re.compile(r"\{([A-Za-z_][A-Za-z0-9_]*)\}")
-MAX_TEMPLATES_PER_PASS = 500
 
 
 def template_parts(body: str) -> list[tuple[bool, str]]:
@@ -152,30 +151,48 @@ def fill_expression(body: str, channel: str) -> Column:
     return F.concat(*pieces) if pieces else F.lit("")
 
 
-def statements(cards: DataFrame, templates: DataFrame) -> DataFrame:
+MAX_DRIVER_TEMPLATES = 1000
+_TOKEN_SPLIT = r"(?=\{)|(?<=\})"
+
+
+def statements(cards: DataFrame, templates: DataFrame, max_driver_templates: int = MAX_DRIVER_TEMPLATES
+               ) -> DataFrame:
     """One statement per scorecard and template: (user_id, template_id, locale, channel, statement).
 
-    Templates are read in bounded batches; each batch becomes a per-row generator over the
-    scorecards, and the batches are unioned.
+    A template table whose row count is at most `max_driver_templates` is compiled on the
+    driver into one generator over the scorecards (no join). A larger one is filled
+    entirely in Spark: each template is cut into tokens at brace boundaries and every
+    (scorecard, template) pair, which is the output itself, substitutes known placeholder
+    tokens.
     """
-    batches, batch = [], []
-    for row in templates.select("template_id", "locale", "channel", "body") \
-            .orderBy("template_id").toLocalIterator():
-        batch.append(row)
-        if len(batch) >= MAX_TEMPLATES_PER_PASS:
-            batches.append(batch)
-            batch = []
-    if batch:
-        batches.append(batch)
+    if templates.count() > max_driver_templates:
+        return _statements_in_spark(cards, templates)
+    rows = templates.select("template_id", "locale", "channel", "body").orderBy("template_id").collect()
     schema = "user_id string, template_id long, locale string, channel string, statement string"
-    result = None
-    for rows in batches:
-        structs = [F.struct(F.lit(r["template_id"]).cast("long").alias("template_id"),
-                            F.lit(r["locale"]).alias("locale"), F.lit(r["channel"]).alias("channel"),
-                            fill_expression(r["body"], r["channel"]).alias("statement"))
-                   for r in rows]
-        part = cards.select("user_id", F.inline(F.array(*structs)))
-        result = part if result is None else result.unionByName(part)
-    if result is None:
+    if not rows:
         return cards.sparkSession.createDataFrame([], schema)
-    return result
+    structs = [F.struct(F.lit(r["template_id"]).cast("long").alias("template_id"),
+                        F.lit(r["locale"]).alias("locale"), F.lit(r["channel"]).alias("channel"),
+                        fill_expression(r["body"], r["channel"]).alias("statement"))
+               for r in rows]
+    return cards.select("user_id", F.inline(F.array(*structs)))
+
+
+def _statements_in_spark(cards: DataFrame, templates: DataFrame) -> DataFrame:
+    tokens = templates.select(F.col("template_id").cast("long").alias("template_id"), "locale", "channel",
+                              F.split("body", _TOKEN_SPLIT).alias("_tokens"))
+    pairs = cards.join(tokens, how="cross")
+
+    available = {name: col for name, col in PLACEHOLDERS.items() if col in cards.columns}
+
+    def fill(token: Column) -> Column:
+        expr = None
+        for name, col in available.items():
+            value = F.coalesce(F.col(col).cast("string"), F.lit(""))
+            value = F.when(F.col("channel") == "html", html_escape(value)).otherwise(value)
+            cond = token == F.lit("{" + name + "}")
+            expr = F.when(cond, value) if expr is None else expr.when(cond, value)
+        return expr.otherwise(token)
+
+    return pairs.select("user_id", "template_id", "locale", "channel",
+                        F.array_join(F.transform("_tokens", fill), "").alias("statement"))
