@@ -1,0 +1 @@
+"""DataFrame operators: cleaning, scoring, anomalies, peer groups, reports, accounts, activity, snapshots."""

@@ -1,0 +1 @@
+"""Sources and sinks: roster, account store, tables folder, CSV exports."""
