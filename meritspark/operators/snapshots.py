@@ -101,3 +101,15 @@ def headcount_changes(snapshots: DataFrame) -> DataFrame:
     return (prev.select("snapshot_id").join(counts, "snapshot_id", "left")
             .select("snapshot_id",
                     *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("employees", "joiners", "leavers")]))
+
+
+def tier_mix(scored: DataFrame) -> DataFrame:
+    """Per snapshot, non-null department and earned badge: lines and their share of the
+    department's lines in that snapshot."""
+    counts = (scored.where(F.col("department").isNotNull())
+              .groupBy("snapshot_id", "department", "badge_earned")
+              .agg(F.count(F.lit(1)).alias("lines")))
+    totals = counts.groupBy("snapshot_id", "department").agg(F.sum("lines").alias("_total"))
+    return (counts.join(totals, ["snapshot_id", "department"])
+            .select("snapshot_id", "department", "badge_earned", "lines",
+                    (F.col("lines") / F.col("_total")).alias("share")))

@@ -148,3 +148,9 @@ APPROX_DAILY_ACTIVE_USERS_EXACT_SQL = (
     "SELECT CAST(event_ts AS DATE) AS day, CAST(count(DISTINCT user_id) AS BIGINT) AS active_users "
     "FROM activity_log WHERE user_id IS NOT NULL GROUP BY 1"
 )
+SNAPSHOT_TIER_MIX_SQL = (
+    f"{_SNAP_BASE}, c AS (SELECT snapshot_id, department, badge_earned, CAST(count(*) AS BIGINT) AS lines "
+    "FROM flagged WHERE department IS NOT NULL GROUP BY 1, 2, 3) "
+    "SELECT snapshot_id, department, badge_earned, lines, "
+    "lines / sum(lines) OVER (PARTITION BY snapshot_id, department) AS share FROM c"
+)

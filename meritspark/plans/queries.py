@@ -461,3 +461,9 @@ def flag_rates_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
 def attendance_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Slope of each line's monthly attendance and its direction, for coaching on drops."""
     return reports.attendance_trend(cleaning.clean_metrics(_roster(spark, tables_dir)))
+
+
+def snapshot_tier_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each reward tier per department in every roster snapshot, to follow tier
+    inflation from one delivery to the next."""
+    return snapshots.tier_mix(snapshots.scored_snapshots(_snapshots(spark, tables_dir)))

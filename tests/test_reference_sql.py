@@ -64,6 +64,7 @@ CASES = {
     "badge_movement": (q.badge_movement, rs.BADGE_MOVEMENT_SQL, ["department"]),
     "flag_rates_by_department": (q.flag_rates_by_department, rs.FLAG_RATES_BY_DEPARTMENT_SQL, ["department"]),
     "attendance_trend": (q.attendance_trend, rs.ATTENDANCE_TREND_SQL, ["line_no"]),
+    "snapshot_tier_mix": (q.snapshot_tier_mix, acs.SNAPSHOT_TIER_MIX_SQL, ["snapshot_id", "department", "badge_earned"]),
     "snapshot_headcount_changes": (q.snapshot_headcount_changes, acs.SNAPSHOT_HEADCOUNT_CHANGES_SQL,
                                    ["snapshot_id"]),
 }
