@@ -41,15 +41,19 @@ def squared_distance(centre) -> Column:
 def assign_centres(df: DataFrame, centres) -> DataFrame:
     """Nearest centre by squared Euclidean distance, ties to the lowest id.
 
-    Adds fairness_cluster (int) and distance (double). Needs the s_* columns.
+    Adds fairness_cluster (int) and distance (double). Needs the s_* columns. Each centre's
+    distance is a column of its own, the minimum is `least`, and the id is the first centre
+    reaching it, so the choice is plain arithmetic and comparisons.
     """
-    candidates = [F.struct(squared_distance(c).alias("d"), F.lit(i).alias("id"))
-                  for i, c in enumerate(centres)]
-    best = F.array_min(F.array(*candidates)) if len(candidates) > 1 else candidates[0]
-    return (df.withColumn("_nearest", best)
-            .withColumn("fairness_cluster", F.col("_nearest.id").cast("int"))
-            .withColumn("distance", F.col("_nearest.d"))
-            .drop("_nearest"))
+    dists = {f"_d{i}": squared_distance(c) for i, c in enumerate(centres)}
+    names = list(dists)
+    nearest = F.least(*[F.col(n) for n in names]) if len(names) > 1 else F.col(names[0])
+    out = df.withColumns(dists).withColumn("distance", nearest)
+    cluster = None
+    for i, name in enumerate(names):
+        cond = F.col(name) == F.col("distance")
+        cluster = F.when(cond, F.lit(i)) if cluster is None else cluster.when(cond, F.lit(i))
+    return out.withColumn("fairness_cluster", cluster.cast("int")).drop(*names)
 
 
 def group_name(rank: Column) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from .. import policy
 from ..functions.text import employee_id_key
 from ..policy import DEFAULT_POLICY, RewardPolicy
+from .boundary import boundary
 from .anomalies import STAT_NAMES, Z_COLUMNS, with_anomaly_flags, with_standardized
 from .cleaning import clean_metrics
 from .scoring import with_coaching, with_scores, with_tiers
@@ -45,10 +46,10 @@ def grouped_zscores(cleaned: DataFrame, group: list[str]) -> DataFrame:
 
 def scored_snapshots(snapshots: DataFrame, rules: RewardPolicy = DEFAULT_POLICY) -> DataFrame:
     """Scores, tiers, coaching and flags for every snapshot line, flags per snapshot."""
-    cleaned = clean_metrics(snapshots)
+    cleaned = boundary(clean_metrics(snapshots))
     z = grouped_zscores(cleaned, ["snapshot_id"])
     scored = with_coaching(with_tiers(with_scores(z, rules), rules))
-    return with_standardized(with_anomaly_flags(scored, rules))
+    return with_standardized(boundary(with_anomaly_flags(scored, rules)))
 
 
 def snapshot_keys(df: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .. import policy
+from ..operators.boundary import boundary
 from ..operators.anomalies import Z_COLUMNS, with_anomaly_flags, with_standardized, with_zscores
 from ..operators.cleaning import clean_metrics
 from ..operators.peers import (PeerModel, assign_centres, cluster_summary, cluster_table,
@@ -76,9 +77,10 @@ def scored_roster(roster: DataFrame, rules: RewardPolicy = DEFAULT_POLICY) -> Da
     for col in ("employee_id", "employee_name", "department", "role", "badge_history"):
         if col not in cleaned.columns:
             cleaned = cleaned.withColumn(col, F.lit(None).cast("string"))
+    cleaned = boundary(cleaned)
     with_z = with_zscores(cleaned)
     scored = with_coaching(with_tiers(with_scores(with_z, rules), rules))
-    return with_standardized(with_anomaly_flags(scored, rules))
+    return with_standardized(boundary(with_anomaly_flags(scored, rules)))
 
 
 def _finish(assigned: DataFrame, clusters: DataFrame, rules: RewardPolicy) -> DataFrame:
