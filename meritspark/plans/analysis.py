@@ -65,22 +65,26 @@ class RosterAnalysis:
             self.cached.unpersist()
 
 
-def scored_roster(roster: DataFrame, rules: RewardPolicy = DEFAULT_POLICY) -> DataFrame:
+def scored_roster(roster: DataFrame, rules: RewardPolicy = DEFAULT_POLICY,
+                  boundaries: bool = False) -> DataFrame:
     """Everything that does not depend on peer groups, for every line.
 
     Checks the required columns first (reading no rows), then cleans, scores, assigns tiers
     and coaching messages, and flags anomalies against the statistics of the whole roster.
-    Keeps the z_* and s_* columns for later steps.
+    Keeps the z_* and s_* columns for later steps. With `boundaries`, cleaned values and
+    flags are kept as attributes for the peer-group steps, whose group aggregate would
+    otherwise carry every inlined rule expression (see `operators.boundary`).
     """
     require_columns(roster)
     cleaned = clean_metrics(roster)
     for col in ("employee_id", "employee_name", "department", "role", "badge_history"):
         if col not in cleaned.columns:
             cleaned = cleaned.withColumn(col, F.lit(None).cast("string"))
-    cleaned = boundary(cleaned)
+    fence = boundary if boundaries else (lambda df: df)
+    cleaned = fence(cleaned)
     with_z = with_zscores(cleaned)
     scored = with_coaching(with_tiers(with_scores(with_z, rules), rules))
-    return with_standardized(boundary(with_anomaly_flags(scored, rules)))
+    return with_standardized(fence(with_anomaly_flags(scored, rules)))
 
 
 def _finish(assigned: DataFrame, clusters: DataFrame, rules: RewardPolicy) -> DataFrame:
@@ -91,7 +95,7 @@ def _finish(assigned: DataFrame, clusters: DataFrame, rules: RewardPolicy) -> Da
 def analyse_with_centres(roster: DataFrame, centres=policy.DEFAULT_CENTRES,
                          rules: RewardPolicy = DEFAULT_POLICY) -> RosterAnalysis:
     """Analysis with peer groups from given centres; fully lazy, no driver round trip."""
-    scored = scored_roster(roster, rules)
+    scored = scored_roster(roster, rules, boundaries=True)
     assigned = assign_centres(scored, centres)
     clusters = cluster_table(assigned)
     return RosterAnalysis(_finish(assigned, clusters, rules), clusters,
@@ -108,7 +112,7 @@ def analyse_roster(roster: DataFrame, rules: RewardPolicy = DEFAULT_POLICY) -> R
     statistics, every k-means pass, the group table and the final projection; call
     `release()` after writing the results.
     """
-    scored = scored_roster(spread_small(roster), rules).persist(StorageLevel.MEMORY_AND_DISK)
+    scored = scored_roster(spread_small(roster), rules, boundaries=True).persist(StorageLevel.MEMORY_AND_DISK)
     lines = scored.count()
     model = fit_kmeans(scored, rules, line_count=lines, persist_points=False)
     if model is None:
