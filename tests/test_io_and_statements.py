@@ -46,3 +46,22 @@ def test_statements_fill_and_escape(spark):
         got = {r["template_id"]: r["statement"] for r in statements(cards, templates, limit).collect()}
         assert got[1] == "<p>Ann &lt;b&gt;&amp;&lt;/b&gt;: 91.0</p>{literal}"
         assert got[2] == "Ann <b>&</b> ann@example.com {Ann <b>&</b>}"
+
+
+def test_role_scoped_rows_per_viewer_role(spark):
+    from meritspark.operators.accounts import role_scoped_rows
+
+    # Invented accounts and lines.
+    accounts = spark.createDataFrame(
+        [("m1", "manager", None), ("e1", "employee", "emp01"), ("x1", "Manager", None), ("a1", "auditor", "EMP01"),
+         ("e2", "employee", None)],
+        "user_id string, role string, employee_id string")
+    rows = spark.createDataFrame([(2, "EMP01"), (3, "emp01"), (4, " EMP01"), (5, "EMP02"), (6, None)],
+                                 "line_no long, employee_id string")
+
+    def seen(viewer):
+        return sorted(r["line_no"] for r in role_scoped_rows(accounts, rows, viewer).collect())
+
+    assert seen("m1") == [2, 3, 4, 5, 6]
+    assert seen("e1") == [2, 3]
+    assert seen("x1") == [] and seen("a1") == [] and seen("e2") == [] and seen("nobody") == []
