@@ -75,3 +75,31 @@ def test_manager_report_writes_dashboard_tables(spark, scratch_dir):
                  "review_queue", "department_summary"):
         assert spark.read.parquet(f"{out}/{name}").count() >= 0
     assert spark.read.parquet(f"{out}/reward_decisions").count() == 12
+
+
+def test_signup_batch_outcomes_and_store(spark, scratch_dir):
+    # Invented accounts and signup requests.
+    accounts = spark.createDataFrame(
+        [("u1", "Old One", "EMP-1", "old@example.com", "Sales", "employee", True, False, "2025-01-01T00:00:00+00:00")],
+        "user_id string, full_name string, employee_id string, email string, department string, role string, "
+        "role_locked boolean, admin_created boolean, created_at string")
+    requests = spark.createDataFrame(
+        [(1, "A", "EMP-9", "new@example.com", "Sales"),          # invalid name, claims nothing
+         (2, "Ann Lee", "EMP-9", "new@example.com", "Sales"),    # accepted
+         (3, "Bo Ray", "emp-1", "bo@example.com", "HR"),         # id taken by an account
+         (4, " Cy Dee ", "EMP-10", " NEW@example.com", "HR"),    # email taken by request 2
+         (5, "Di Fox", "EMP-11", "di@example.com", "Legal")],    # invalid department
+        "request_seq long, full_name string, employee_id string, email string, department string")
+    run = jobs.process_signups(requests, accounts, f"{scratch_dir}/store")
+    got = {r["request_seq"]: (r["accepted"], r["message"]) for r in run.outcomes.collect()}
+    assert got[1] == (False, policy.ERROR_NAME)
+    assert got[2] == (True, policy.SIGNUP_OK)
+    assert got[3] == (False, policy.CONFLICT_ID)
+    assert got[4] == (False, policy.CONFLICT_EMAIL)
+    assert got[5] == (False, policy.ERROR_DEPARTMENT)
+    store = spark.read.json(f"{scratch_dir}/store").collect()
+    assert sorted(r["email"] for r in store) == ["new@example.com", "old@example.com"]
+    new = [r for r in store if r["email"] == "new@example.com"][0]
+    assert new["role"] == "employee" and new["role_locked"] is True and new["admin_created"] is False
+    assert new["created_at"].endswith("+00:00") and new["user_id"] != "u1"
+    assert accounts.count() == 1
