@@ -183,3 +183,19 @@ def test_rounded_ratio_is_exact(spark):
     df = spark.createDataFrame(pairs, "n long, d long")
     for r in df.select("n", "d", rounded_ratio(F.col("n"), F.col("d")).alias("q")).collect():
         assert r["q"] == round(Fraction(r["n"], r["d"])), (r["n"], r["d"])
+
+
+def test_score_bounds_and_monotonicity(spark):
+    rnd = random.Random(9)
+    rows = []
+    for i in range(400):
+        base = [round(rnd.uniform(-20, 120), 1) for _ in range(3)]
+        which = rnd.randrange(3)
+        raised = list(base)
+        raised[which] = round(raised[which] + rnd.uniform(0, 30), 1)
+        rows.append((2 * i + 2, *[str(v) for v in base]))
+        rows.append((2 * i + 3, *[str(v) for v in raised]))
+    df = roster(spark, [(a, c, f) for _, a, c, f in rows])
+    scores = [r["total_score"] for r in scored_roster(df).orderBy("line_no").collect()]
+    assert all(0.0 <= s <= 100.0 for s in scores)
+    assert all(scores[i] <= scores[i + 1] for i in range(0, len(scores), 2))
