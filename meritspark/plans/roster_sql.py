@@ -282,9 +282,11 @@ _RANK = " ".join(f"WHEN '{t.badge}' THEN {len(policy.TIERS) - i}" for i, t in en
 BADGE_MOVEMENT_SQL = (
     f"{_BASE}, r AS (SELECT department, CASE badge_history {_RANK} END AS before, "
     f"CASE badge_earned {_RANK} END AS after FROM flagged WHERE department IS NOT NULL) "
-    "SELECT department, CAST(count(*) AS BIGINT) AS lines, CAST(count_if(after > before) AS BIGINT) AS moved_up, "
-    "CAST(count_if(after = before) AS BIGINT) AS unchanged, CAST(count_if(after < before) AS BIGINT) AS moved_down, "
-    "CAST(count_if(before IS NULL) AS BIGINT) AS unranked FROM r GROUP BY department"
+    "SELECT department, CAST(count(*) AS BIGINT) AS lines, "
+    "CAST(count(*) FILTER (WHERE after > before) AS BIGINT) AS moved_up, "
+    "CAST(count(*) FILTER (WHERE after = before) AS BIGINT) AS unchanged, "
+    "CAST(count(*) FILTER (WHERE after < before) AS BIGINT) AS moved_down, "
+    "CAST(count(*) FILTER (WHERE before IS NULL) AS BIGINT) AS unranked FROM r GROUP BY department"
 )
 FLAG_RATES_BY_DEPARTMENT_SQL = (
     f"{_BASE} SELECT department, CAST(count(*) AS BIGINT) AS lines, "
