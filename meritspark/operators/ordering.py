@@ -1,9 +1,10 @@
 """Global positions (1, 2, 3, ...) in a total order, without a single-partition window.
 
 `row_number()` over an unpartitioned window moves every row into one task. Instead the rows
-are range-partitioned on the order, sorted inside each partition and numbered there; a
-partition's offset is the number of rows in all earlier partitions. Only one count per
-partition reaches the driver. The numbered rows are checkpointed so ids stay fixed.
+are range-partitioned on the order, sorted inside each partition and written to the shared
+folder with their partition and their place in it, so that both stay fixed. A partition's
+offset is the number of rows in all earlier partitions; only one count per partition reaches
+the driver.
 """
 
 from __future__ import annotations
@@ -13,38 +14,23 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_dir
+from ..session import new_output_path
 
-_SHIFT = 33
-_MASK = (1 << _SHIFT) - 1
+_PLACE_BITS = 33
 
 
-def with_position(df: DataFrame, order: list[Column], name: str = "position",
-                  small_rows: int | None = None) -> DataFrame:
-    """Add a 1-based position column following `order`, which must be a total order.
-
-    When `small_rows` bounds the input (for example a k-row group table), a plain window is
-    used instead, since it is proven small.
-    """
-    if small_rows is not None and small_rows <= 10_000:
-        from pyspark.sql import Window
-        return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("long"))
+def with_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
+    """Add a 1-based position column following `order`, which must be a total order."""
     spark = df.sparkSession
-    checkpoint_dir(spark)
+    path = new_output_path(spark, "positions")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    numbered = (df.repartitionByRange(parts, *order)
-                .sortWithinPartitions(*order)
-                .withColumn("_mid", F.monotonically_increasing_id())
-                .checkpoint(eager=True))
-    counts = (numbered.groupBy(F.shiftright(F.col("_mid"), _SHIFT).alias("pid"))
-              .count().collect())
-    counts = sorted((int(r["pid"]), int(r["count"])) for r in counts)
-    offsets = [0] + list(accumulate(c for _, c in counts))[:-1]
-    if counts:
-        mapping = F.create_map(*[x for (pid, _), off in zip(counts, offsets)
-                                 for x in (F.lit(pid), F.lit(off))])
-        base = F.element_at(mapping, F.shiftright(F.col("_mid"), _SHIFT))
-    else:
-        base = F.lit(0)
-    position = (base + F.col("_mid").bitwiseAND(F.lit(_MASK)) + 1).cast("long")
-    return numbered.withColumn(name, position).drop("_mid")
+    place = F.monotonically_increasing_id()
+    (df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+     .withColumn("_part", F.shiftright(place, _PLACE_BITS).cast("int"))
+     .withColumn("_place", place.bitwiseAND(F.lit((1 << _PLACE_BITS) - 1)))
+     .write.parquet(path))
+    numbered = spark.read.parquet(path)
+    rows = {r["_part"]: r["count"] for r in numbered.groupBy("_part").count().collect()}
+    before = list(accumulate((rows.get(p, 0) for p in range(max(rows, default=0))), initial=0))
+    offset = F.get(F.array(*[F.lit(n).cast("long") for n in before]), F.col("_part"))
+    return numbered.withColumn(name, offset + F.col("_place") + 1).drop("_part", "_place")

@@ -6,7 +6,7 @@ so a department or badge holding a large share of the lines does not overload on
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import policy
@@ -53,8 +53,8 @@ def badge_distribution(analysis: DataFrame) -> DataFrame:
     """Lines per earned badge, most frequent first; ties by badge name."""
     counts = analysis.groupBy(F.col("badge_earned").alias("Badge")).agg(F.count(F.lit(1)).alias("Count"))
     # At most one row per reward tier, so the ranking window is bounded.
-    return with_position(counts, [F.col("Count").desc(), F.col("Badge").asc()],
-                         small_rows=len(policy.TIERS)).withColumn("position", F.col("position").cast("int"))
+    order = Window.orderBy(F.col("Count").desc(), F.col("Badge").asc())
+    return counts.withColumn("position", F.row_number().over(order))
 
 
 def department_ranking(analysis: DataFrame) -> DataFrame:
