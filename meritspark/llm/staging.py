@@ -1,0 +1,18 @@
+"""Intermediate tables in the cluster's shared folder.
+
+A staged table cuts a plan in two: later steps read files that every executor can reach, so
+a lost executor costs only its running tasks, and nothing is computed twice.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from ..session import new_output_path
+
+
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """Write the rows to a fresh shared folder and return them as read back."""
+    path = new_output_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
