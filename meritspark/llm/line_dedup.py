@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .staging import stage
-from .text import BLANKS, fold_case, text_or_empty
+from .text import BLANKS, bind, fold_case, text_or_empty
 
 _HASH = ["hash_a", "hash_b"]
 
@@ -51,9 +51,12 @@ class LineRuns:
             self.levels[depth] = []
 
     def repeated(self) -> DataFrame:
-        """Hashes of lines in at least `min_docs` documents, with the `keep_id` that keeps them."""
+        """Hashes of lines in at least `min_docs` documents, with the `keep_id` that keeps them.
+
+        Stored as a table of its own: a join with it can then split a very common line."""
         runs = [run for level in self.levels for run in level]
-        return self._merged(runs).filter(F.col("docs") >= self.min_docs).drop("docs")
+        return stage(self._merged(runs).filter(F.col("docs") >= self.min_docs).drop("docs"),
+                     "repeated-lines")
 
 
 def _line_keys(text: Column) -> Column:
@@ -100,11 +103,14 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 3, min_chars: int = 20,
                .select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "dropped"))
     joined = rows.join(dropped, F.col("doc_id").eqNullSafe(F.col("_id"))
                        & (F.col("text_hash") == F.col("_hash")), "left")
-    split = F.split("text", "\n")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(split) - 1), F.col("dropped"))
+
+    def without_dropped(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("dropped"))
+        return F.array_join(F.transform(kept, lambda at: F.get(lines, at)), "\n")
+
     return joined.select(
         "doc_id",
         F.when(F.col("dropped").isNull(), F.col("text")).otherwise(
-            F.array_join(F.transform(kept, lambda at: F.get(split, at)), "\n")).alias("text"),
-        F.size(split).cast("long").alias("n_lines"),
+            bind(F.split("text", "\n"), without_dropped)).alias("text"),
+        (F.regexp_count("text", F.lit("\n")) + 1).cast("long").alias("n_lines"),
         F.coalesce(F.size("dropped"), F.lit(0)).cast("long").alias("n_dropped"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..session import new_output_path
 from ..sources.tables import read_table
-from . import exact_dedup, line_dedup, mixing, secrets, sharding
+from . import exact_dedup, line_dedup, mixing, near_dedup, secrets, sharding
 from .text import text_or_empty
 
 
@@ -60,3 +60,9 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", of("assign").alias("n_assign"), of("access").alias("n_access"),
         of("hex").alias("n_hex"), F.sha2(listed(base), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"))
+
+
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint and near-duplicate group of each document."""
+    groups = near_dedup.near_duplicate_groups(read_table(spark, tables_dir, "documents"))
+    return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))

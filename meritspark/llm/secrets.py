@@ -61,9 +61,11 @@ def _found(text: Column, rank: int) -> Column:
         if pattern.group else matches
     counts = F.transform(judged, lambda m: (F.char_length(m) >= pattern.chars)
                          & (m.rlike(pattern.needs) if pattern.needs else F.lit(True)))
-    rows = F.transform(F.arrays_zip(matches.alias("m"), counts.alias("ok")), lambda x, at: F.struct(
-        F.lit(rank).alias("rank"), at.alias("nth"),
-        F.char_length(F.get(between, at)).alias("gap"),
+    # There is one stretch more than there are matches; the last one follows no match.
+    zipped = F.filter(F.arrays_zip(matches.alias("m"), counts.alias("ok"), between.alias("before")),
+                      lambda x: x["m"].isNotNull())
+    rows = F.transform(zipped, lambda x, at: F.struct(
+        F.lit(rank).alias("rank"), at.alias("nth"), F.char_length(x["before"]).alias("gap"),
         F.char_length(x["m"]).alias("length"), x["ok"].alias("ok")))
     return F.when(text.rlike(pattern.regex), rows)
 

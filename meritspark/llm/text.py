@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -41,3 +42,12 @@ def uniform(*columns: Column) -> Column:
     """A number in [0, 1) that depends only on the columns' values."""
     bits = F.xxhash64(*columns)
     return F.shiftrightunsigned(bits, 11) / F.lit(float(1 << 53))
+
+
+def bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body` of a value that is computed once per row.
+
+    A function applied to each element of an array recomputes whatever it takes from outside
+    the array; binding that first keeps long texts from costing the square of their length.
+    """
+    return F.get(F.transform(F.array(value), body), F.lit(0))
