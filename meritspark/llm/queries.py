@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..session import new_output_path
 from ..sources.tables import read_table
-from . import exact_dedup, line_dedup, mixing, near_dedup, secrets, sharding
+from . import decontamination, exact_dedup, line_dedup, mixing, near_dedup, secrets, sharding
 from .text import text_or_empty
 
 
@@ -66,3 +66,10 @@ def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of each document."""
     groups = near_dedup.near_duplicate_groups(read_table(spark, tables_dir, "documents"))
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The benchmark items that each document holds, if any."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    marked = decontamination.mark_contaminated(docs, read_table(spark, tables_dir, "benchmark"))
+    return marked.select("doc_id", (F.size("item_ids") > 0).alias("contaminated"), "item_ids")
