@@ -174,7 +174,8 @@ def benchmark_passages(docs: DataFrame, items: DataFrame, similarity: float = 0.
 
     Similarity is the weighted overlap ratio of five-word shingles, each weighing as often as
     it occurs. Letter case and punctuation don't matter. Items and documents of fewer than
-    five words have no shingle and never match, null texts neither. Other columns are ignored.
+    five words have no shingle and never match, null texts neither; nor do items without an id.
+    Several texts may share an item_id. Other columns are ignored.
     """
     spark, item_ids = docs.sparkSession, _word_ids(items, "item_id")
     indexed = stage(item_ids.mapInArrow(_item_prints, _FOUND).withColumnRenamed("doc_id", "item_id")
@@ -187,14 +188,19 @@ def benchmark_passages(docs: DataFrame, items: DataFrame, similarity: float = 0.
                     .withColumn("window", F.xxhash64("shingles")), "benchmark-windows")
 
     # A passage that many documents share is looked up once.
-    different = windows.groupBy("window", "length", "fingerprint").agg(F.first("shingles").alias("shingles"))
-    looked_up = different.select("window", "length", "fingerprint", "shingles", _blocks(vary=False))
-    index = indexed.select("item_id", "length", F.col("fingerprint").alias("item_print"),
-                           F.col("shingles").alias("item_shingles"), _blocks(vary=True))
+    different = stage(windows.groupBy("window", "length", "fingerprint")
+                      .agg(F.first("shingles").alias("shingles")), "different-windows")
+    looked_up = different.select("window", "length", "fingerprint", _blocks(vary=False))
+    # Stored, so that Spark knows how large the index is before it decides to broadcast it.
+    index = stage(indexed.select("item_id", "length", F.col("fingerprint").alias("item_print"),
+                                 _blocks(vary=True)), "benchmark-blocks")
+    close = (looked_up.join(index, ["length", "block", "value"])
+             .filter(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_print"))) <= DISTANCE)
+             .select("window", "length", "item_id").distinct())
     common = F.size(F.array_intersect("shingles", "item_shingles"))
     matched = stage(
-        looked_up.join(index, ["length", "block", "value"])
-        .filter(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_print"))) <= DISTANCE)
+        close.join(different.select("window", "shingles"), "window")
+        .join(indexed.select("item_id", "length", F.col("shingles").alias("item_shingles")), ["item_id", "length"])
         .withColumn("similarity", common / (2 * F.col("length") - common))
         .filter(F.col("similarity") >= similarity)
         .select("window", "item_id", "similarity").distinct(), "benchmark-matches")

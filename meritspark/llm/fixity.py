@@ -12,6 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .staging import stage
+
 _KEY = ["file_group", "file", "range"]
 #: Bytes of a file under one lowest node, ranges under the next, and file groups.
 _SPAN, _FAN, _GROUPS = 1 << 20, 64, 4096
@@ -89,25 +91,26 @@ def _differing(left: DataFrame, right: DataFrame, key: list[str]) -> DataFrame:
 def damaged_records(left: HashTree, right: HashTree) -> DataFrame:
     """Where two replicas differ: record_id, file, offset, `problem` and both hashes.
 
-    `problem` is 'changed' when both hold the record at that offset with different content or
-    a different number of times, 'missing' when only the left one holds it, 'extra' when only the right one does.
+    `problem` is 'changed' when both hold the record at that offset but with other content or
+    another number of times, 'missing' when only the left one holds it, 'extra' when only the
+    right one does.
     """
     suspects = _differing(left.nodes(_TOP), right.nodes(_TOP), _KEY)
     for level in range(_TOP - 1, -1, -1):
-        # The tree's own files answer again cheaply, so the descent stays one lazy plan.
-        above = suspects.select(*[F.col(c).alias(f"_{c}") for c in _KEY])
+        # Both replicas use the nodes found so far; stored, they aren't searched for again.
+        above = stage(suspects.select(*[F.col(c).alias(f"_{c}") for c in _KEY]), "differing-nodes")
         parent = {c: F.col(c) for c in _KEY} | _parent(level + 1)
         inside = F.lit(True)
         for c in _KEY:
             inside = inside & (parent[c] == F.col(f"_{c}"))
         suspects = _differing(*[side.nodes(level).join(above, inside, "left_semi") for side in (left, right)], _KEY)
-    place = [*_KEY, "offset", "record_id"]
+    place, ranges = [*_KEY, "offset", "record_id"], stage(suspects.select(*_KEY), "differing-nodes")
 
-    def held(tree: HashTree, name: str) -> DataFrame:
-        return (tree.records.join(suspects.select(*_KEY), _KEY, "left_semi").groupBy(*place)
+    def held(tree: HashTree) -> DataFrame:
+        return (tree.records.join(ranges, _KEY, "left_semi").groupBy(*place)
                 .agg(F.array_join(F.sort_array(F.collect_list(F.concat_ws("*", "hash", "copies"))), ",").alias("hash")))
 
-    found = _differing(held(left, "left"), held(right, "right"), place)
+    found = _differing(held(left), held(right), place)
     problem = F.when(F.col("right_hash").isNull(), "missing").when(F.col("left_hash").isNull(), "extra")
     return found.select("record_id", "file", F.col("offset"), problem.otherwise("changed").alias("problem"),
                         "left_hash", "right_hash")
