@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from ..session import new_output_path
 from ..sources.tables import read_table
-from . import decontamination, exact_dedup, line_dedup, mixing, near_dedup, secrets, sharding
+from . import (
+    decontamination, exact_dedup, line_dedup, mixing, near_dedup, secrets, sharding, toxicity)
 from .text import text_or_empty
 
 
@@ -73,3 +74,16 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     marked = decontamination.mark_contaminated(docs, read_table(spark, tables_dir, "benchmark"))
     return marked.select("doc_id", (F.size("item_ids") > 0).alias("contaminated"), "item_ids")
+
+
+def _fold(folds: int = 5) -> Column:
+    """A document's fold, by a checksum of its id, for holding rows out of training."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % folds
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of each document, learned from the labels of four folds in five."""
+    docs = read_table(spark, tables_dir, "documents")
+    model = toxicity.fit(docs, read_table(spark, tables_dir, "labels").filter(_fold() != 0))
+    return toxicity.score(docs, model).select(
+        "doc_id", (_fold() == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
