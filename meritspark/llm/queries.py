@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from ..session import new_output_path
 from ..sources.tables import read_table
 from . import (
-    decontamination, exact_dedup, line_dedup, mixing, near_dedup, secrets, sharding, toxicity)
-from .text import text_or_empty
+    decontamination, exact_dedup, language_model, line_dedup, mixing, near_dedup, secrets, sharding,
+    toxicity)
+from .text import fold, text_or_empty
 
 
 def line_dedup_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -76,14 +77,22 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marked.select("doc_id", (F.size("item_ids") > 0).alias("contaminated"), "item_ids")
 
 
-def _fold(folds: int = 5) -> Column:
-    """A document's fold, by a checksum of its id, for holding rows out of training."""
-    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % folds
-
-
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of each document, learned from the labels of four folds in five."""
     docs = read_table(spark, tables_dir, "documents")
-    model = toxicity.fit(docs, read_table(spark, tables_dir, "labels").filter(_fold() != 0))
+    model = toxicity.fit(docs, read_table(spark, tables_dir, "labels").filter(fold(F.col("doc_id")) != 0))
     return toxicity.score(docs, model).select(
-        "doc_id", (_fold() == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+        "doc_id", (fold(F.col("doc_id")) == 0).alias("held_out"), F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Likelihood of each document under a language model trained on four folds in five."""
+    docs = read_table(spark, tables_dir, "documents")
+    training = docs.filter(fold(F.col("doc_id")) != 1)
+    counts = language_model.count_tokens(training)
+    vocabulary = language_model.read_vocabulary(counts)
+    network = language_model.fit(training, vocabulary)
+    return language_model.score(docs, counts, vocabulary, network).select(
+        "doc_id", (fold(F.col("doc_id")) == 1).alias("held_out"), "n_tokens", "n_known",
+        F.lit(vocabulary.total).cast("long").alias("train_tokens"), "base_score", "score")

@@ -44,6 +44,11 @@ def uniform(*columns: Column) -> Column:
     return F.shiftrightunsigned(bits, 11) / F.lit(float(1 << 53))
 
 
+def fold(doc_id: Column, folds: int = 5) -> Column:
+    """A document's fold, by a checksum of its id as text, for holding rows out of training."""
+    return F.crc32(text_or_empty(doc_id.cast("string"))) % folds
+
+
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body` of a value that is computed once per row.
 

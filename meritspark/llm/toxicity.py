@@ -9,13 +9,14 @@ toxic. A linear classifier learns those likelihoods from the terms, and scores e
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from .text import text_or_empty
 
@@ -160,20 +161,22 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = 10_000) -> Toxici
     return ToxicityModel(*_linear_fit(row[telling], slots[telling], share[telling], posterior_labels(votes, toxic)))
 
 
-def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """doc_id and toxicity `score` (0 to 1) of each row of `docs` (doc_id, text).
+def score(docs: DataFrame, model: ToxicityModel, carried: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The `carried` columns of each row of `docs` and the `toxicity` (0 to 1) of its text.
 
-    Null and empty texts get the score of a text without telling terms. Other columns are
-    ignored."""
+    Null and empty texts get the toxicity of a text without telling terms. A carried column
+    named `toxicity` is replaced."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    carried = [name for name in carried if name != "toxicity"]
+    words, stems = _terms(F.col("text"))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, wanted = shared.value.weights, shared.value.weights != 0
         for batch in batches:
-            row, slots, share = _uses(batch.column(1), batch.column(2), wanted)
+            row, slots, share = _uses(batch.column(0), batch.column(1), wanted)
             total = np.bincount(row, weights[slots] * share, batch.num_rows) + shared.value.bias
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(1 / (1 + np.exp(-np.clip(total, -30, 30))))], ["doc_id", "score"])
+            likely = pa.array(1 / (1 + np.exp(-np.clip(total, -30, 30))))
+            yield pa.RecordBatch.from_arrays([*batch.columns[2:], likely], [*carried, "toxicity"])
 
-    words, stems = _terms(F.col("text"))
-    return docs.select(F.col("doc_id").cast("long"), words, stems).mapInArrow(scored, "doc_id bigint, score double")
+    kinds = StructType([docs.schema[name] for name in carried]).add("toxicity", "double")
+    return docs.select(words, stems, *carried).mapInArrow(scored, kinds)
