@@ -134,38 +134,45 @@ class Network:
         return new + keep * (state - new), (state, symbols, keep, reset, new, kept[:, 2 * HIDDEN:])
 
 
-def _log_softmax(logits: np.ndarray) -> np.ndarray:
-    logits = logits - logits.max(axis=1, keepdims=True)
-    return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
+def _log_chances(logits: np.ndarray, chosen: np.ndarray, with_error: bool) -> tuple[np.ndarray, np.ndarray | None]:
+    """Per row the log chance of the chosen column; also the gradient of its negation if asked.
+
+    The weights stay small, so the exponentials can't overflow. Overwrites the logits."""
+    at = np.arange(len(chosen))
+    picked = logits[at, chosen]
+    np.exp(logits, out=logits)
+    total = logits @ np.ones(logits.shape[1], np.float32)
+    if with_error:
+        logits /= total[:, None]
+        logits[at, chosen] -= 1
+    return picked - np.log(total), logits if with_error else None
 
 
 def _log_likelihood(network: Network, states: np.ndarray, symbols: np.ndarray,
                     slope: tuple[Network, np.ndarray] | None = None) -> np.ndarray:
     """Natural log of the chance of each symbol given the state before it. With `slope`, also
     adds the gradients of the negated sum for the weights and the states."""
-    at = np.arange(len(symbols))
-    chosen = np.where(symbols < HEAD, symbols // CLASS_SIZE, symbols - HEAD + HEAD_CLASSES)
-    logs = _log_softmax(states @ network.classes + network.class_bias)
-    result = logs[at, chosen]
+    chosen = np.where(symbols < HEAD, symbols // CLASS_SIZE, symbols - (HEAD - HEAD_CLASSES)).astype(np.uint8)
+    logits = states @ network.classes
+    logits += network.class_bias
+    result, error = _log_chances(logits, chosen, bool(slope))
     if slope:
-        error = np.exp(logs)
-        error[at, chosen] -= 1
         slope[0].classes += states.T @ error
         slope[0].class_bias += error.sum(axis=0)
         slope[1][:] += error @ network.classes.T
     by_class = np.argsort(chosen, kind="stable")
-    bounds = np.searchsorted(chosen[by_class], np.arange(HEAD_CLASSES + 1))
+    bounds = np.concatenate(([0], np.cumsum(np.bincount(chosen, minlength=HEAD_CLASSES)[:HEAD_CLASSES])))
     for group, (lo, hi) in enumerate(zip(bounds, bounds[1:])):
         if lo == hi:
             continue
         rows = by_class[lo:hi]
-        member = symbols[rows] % CLASS_SIZE
-        logs = _log_softmax(states[rows] @ network.members[group] + network.member_bias[group])
-        result[rows] += logs[np.arange(len(rows)), member]
+        known = states[rows]
+        logits = known @ network.members[group]
+        logits += network.member_bias[group]
+        logs, error = _log_chances(logits, symbols[rows] % CLASS_SIZE, bool(slope))
+        result[rows] += logs
         if slope:
-            error = np.exp(logs)
-            error[np.arange(len(rows)), member] -= 1
-            slope[0].members[group] += states[rows].T @ error
+            slope[0].members[group] += known.T @ error
             slope[0].member_bias[group] += error.sum(axis=0)
             slope[1][rows] += error @ network.members[group].T
     return result
@@ -226,11 +233,27 @@ def _sorted_groups(batch_lists: pa.ListArray, size: int) -> Iterator[tuple[np.nd
         yield rows, begins[rows], sizes[rows]
 
 
+def _places(ordered: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where each wanted token stands, or would stand, among the ordered ones.
+
+    Tokens are hashes, so few share their leading bits: from the first of those, a few steps
+    reach the place, much faster than a binary search over all."""
+    def leading(tokens: np.ndarray) -> np.ndarray:
+        return (tokens >> 44) + (1 << 19)
+
+    sharing = np.bincount(leading(ordered), minlength=1 << 20)
+    at = (np.cumsum(sharing) - sharing)[leading(wanted)]
+    padded = np.append(ordered, np.iinfo(np.int64).max)
+    for _ in range(sharing.max()):
+        at += padded[at] < wanted
+    return at
+
+
 def _symbols(vocabulary: Vocabulary, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each token's symbol, and its corpus count if it is common, else 0."""
     if not len(vocabulary.tokens):
-        return HEAD + tokens % TAIL_CLASSES, np.zeros(len(tokens))
-    at = np.minimum(np.searchsorted(vocabulary.tokens, tokens), len(vocabulary.tokens) - 1)
+        return HEAD + tokens % TAIL_CLASSES, np.zeros(len(tokens), np.int64)
+    at = np.minimum(_places(vocabulary.tokens, tokens), len(vocabulary.tokens) - 1)
     common = vocabulary.tokens[at] == tokens
     return (np.where(common, vocabulary.symbols[at], HEAD + tokens % TAIL_CLASSES),
             np.where(common, vocabulary.counts[at], 0))
@@ -294,7 +317,7 @@ def score(docs: DataFrame, counts: DataFrame, vocabulary: Vocabulary, network: N
             base = np.bincount(doc, own, len(sizes)) - sizes * np.log10(known.smoothed_total)
             tail = symbols >= HEAD
             total = np.bincount(doc[tail], (own[tail] - np.log10(known.tail_sizes[symbols[tail] - HEAD])), len(sizes))
-            for rows, begins, lengths in _sorted_groups(lists, 1024):
+            for rows, begins, lengths in _sorted_groups(lists, 512):
                 state = np.zeros((len(rows), HIDDEN), np.float32)
                 for window, real in _windows(symbols, begins, lengths):
                     state, states = state[:window.shape[1]], []
