@@ -59,7 +59,9 @@ class TextIndex:
 
     @property
     def entries(self) -> DataFrame:
-        return self.spark.read.parquet(self.path)
+        return self.spark.read.schema(
+            "text_key long, text_sha256 string, keep_id long, group_size long, depth int, bucket long"
+        ).parquet(self.path)
 
 
 def build_index(docs: DataFrame, path: str, bucket_rows: int = 1_000_000) -> TextIndex:

@@ -316,7 +316,8 @@ def score(docs: DataFrame, counts: DataFrame, vocabulary: Vocabulary, network: N
             own = np.where(uses > 0, np.log10(uses + 0.5), 0)
             base = np.bincount(doc, own, len(sizes)) - sizes * np.log10(known.smoothed_total)
             tail = symbols >= HEAD
-            total = np.bincount(doc[tail], (own[tail] - np.log10(known.tail_sizes[symbols[tail] - HEAD])), len(sizes))
+            total = np.zeros(len(sizes))
+            total += np.bincount(doc[tail], own[tail] - np.log10(known.tail_sizes[symbols[tail] - HEAD]), len(sizes))
             for rows, begins, lengths in _sorted_groups(lists, 512):
                 state = np.zeros((len(rows), HIDDEN), np.float32)
                 for window, real in _windows(symbols, begins, lengths):
