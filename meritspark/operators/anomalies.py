@@ -20,11 +20,19 @@ Z_COLUMNS = {A: "z_attendance", C: "z_completion", FB: "z_feedback"}
 S_COLUMNS = {A: "s_attendance", C: "s_completion", FB: "s_feedback"}
 
 
+def mean_and_spread(feature: str) -> tuple[Column, Column]:
+    """Mean and population standard deviation. Merging partial results leaves rounding noise,
+    so a constant feature is recognised by its extremes: its mean is the value, its spread 0."""
+    constant = F.min(feature) == F.max(feature)
+    return (F.when(constant, F.min(feature)).otherwise(F.avg(feature)),
+            F.when(constant, F.lit(0.0)).otherwise(F.stddev_pop(feature)))
+
+
 def feature_stats(cleaned: DataFrame) -> DataFrame:
     """One row: line count, mean and population standard deviation of A, C and F."""
     aggs = [F.count(F.lit(1)).alias("rows")]
-    aggs += [F.avg(c).alias(f"mean_{STAT_NAMES[c]}") for c in policy.FEATURES]
-    aggs += [F.stddev_pop(c).alias(f"std_{STAT_NAMES[c]}") for c in policy.FEATURES]
+    for at, name in enumerate(("mean", "std")):
+        aggs += [mean_and_spread(c)[at].alias(f"{name}_{STAT_NAMES[c]}") for c in policy.FEATURES]
     return cleaned.agg(*aggs)
 
 

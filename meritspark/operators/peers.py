@@ -7,8 +7,11 @@ size is bounded by the number of centres.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +20,9 @@ from ..functions.numbers import exact_mean_2places, hundredths, round2, rounded_
 from ..policy import DEFAULT_POLICY, RewardPolicy
 from .anomalies import S_COLUMNS
 
+#: k-means starts whose jobs share the cluster.
+_STARTS_AT_ONCE = 5
+
 S_COLS = tuple(S_COLUMNS[c] for c in policy.FEATURES)
 
 
@@ -126,190 +132,52 @@ def single_group(df: DataFrame) -> DataFrame:
                            "fairness_group": F.lit(policy.SINGLE_GROUP_NAME)})
 
 
-def fit_kmeans(points: DataFrame, rules: RewardPolicy = DEFAULT_POLICY,
-               line_count: int | None = None, persist_points: bool = True) -> PeerModel | None:
+def fit_kmeans(points: DataFrame, rules: RewardPolicy = DEFAULT_POLICY) -> PeerModel | None:
     """Best of several k-means starts on the standardized features of the whole roster.
 
     Every row of `points` (which must carry the s_* columns) is a point, repeated lines
-    included. All starts advance together: each Lloyd iteration is one pass over the
-    persisted points that assigns every point to its nearest centre under every start and
-    sums coordinates per (start, centre) in a single global aggregate, so only
-    starts x k centres reach the driver. Starts are seeded by k-means++ (D^2 sampling, one
-    pass per centre for all starts at once). A start stops when its centres no longer move;
-    centres are then the exact means of their members (nearest centre, lower id on ties).
-    The start with the lowest total squared distance wins; empty centres are dropped.
-    Returns None when there are fewer than two points.
+    included. The starts share one persisted vector column and run a few at a time; the one
+    with the lowest total squared distance is settled so that its centres are the means of
+    their members. Returns None when there are fewer than two points.
     """
-    from pyspark import StorageLevel
-
-    pts = points.select(*S_COLS)
-    if persist_points:
-        pts = pts.persist(StorageLevel.MEMORY_AND_DISK)
+    coordinates = points.select(*S_COLS, array_to_vector(F.array(*S_COLS)).alias("features")).persist()
     try:
-        n = line_count if line_count is not None else pts.count()
-        if n < 2:
+        lines = coordinates.count()
+        if lines < 2:
             return None
-        k = min(rules.n_clusters, n)
-        starts = list(range(rules.kmeans_starts))
-        centres = _kmeans_plus_plus(pts, k, starts, rules.kmeans_seed)
-        best = _lloyd(pts, centres, rules.kmeans_max_iter)
-    finally:
-        if persist_points:
-            pts.unpersist()
-    return best
+        k = min(rules.n_clusters, lines)
+        if k == 1:
+            return settle_centres(coordinates, [(0.0, 0.0, 0.0)], k)
 
+        def start(number: int):
+            return KMeans(k=k, seed=rules.kmeans_seed + number, maxIter=rules.kmeans_max_iter).fit(coordinates)
 
-_DIRECT_PARTIALS = 64
-_PARTIAL_SCHEMA = "start int, centre int, members long, x0 double, x1 double, x2 double, cost double"
-_SEED_SCHEMA = "start int, key double, x0 double, x1 double, x2 double"
-
+        with ThreadPoolExecutor(_STARTS_AT_ONCE) as pool:
+            best = min(pool.map(start, range(rules.kmeans_starts)), key=lambda m: m.summary.trainingCost)
+        return settle_centres(coordinates, [tuple(map(float, c)) for c in best.clusterCenters()], k)
+    finally:
+        coordinates.unpersist()
 
-def _lloyd_partials(pts: DataFrame, centres: dict[int, list]) -> dict:
-    """Per (start, centre): member count, coordinate sums and the start's cost, in one pass.
 
-    Each task reduces its points to starts x k partial sums with NumPy; a grouped sum
-    combines the partials of all tasks. The task function is self-contained (it is shipped
-    by value), and sums squared distances in feature order like `squared_distance`.
-    """
-    table = {s: [tuple(c) for c in cs] for s, cs in centres.items()}
-    cols = list(S_COLS)
-
-    def partials(batches):
-        import numpy as np
-        import pandas as pd
-
-        def distances(x, cs):
-            c = np.asarray(cs, dtype="float64")
-            d0 = x[:, 0:1] - c[None, :, 0]
-            d1 = x[:, 1:2] - c[None, :, 1]
-            d2 = x[:, 2:3] - c[None, :, 2]
-            return (d0 * d0 + d1 * d1) + d2 * d2
-
-        acc = {s: [np.zeros(len(cs)), np.zeros((len(cs), 3)), 0.0] for s, cs in table.items()}
-        for pdf in batches:
-            x = pdf[cols].to_numpy(dtype="float64")
-            if not len(x):
-                continue
-            for s, cs in table.items():
-                d = distances(x, cs)
-                label = d.argmin(axis=1)
-                a = acc[s]
-                a[0] += np.bincount(label, minlength=len(cs))
-                for i in range(3):
-                    a[1][:, i] += np.bincount(label, weights=x[:, i], minlength=len(cs))
-                a[2] += float(d[np.arange(len(x)), label].sum())
-        rows = [(s, j, int(a[0][j]), *a[1][j], a[2]) for s, a in acc.items() for j in range(len(a[0]))]
-        yield pd.DataFrame(rows, columns=["start", "centre", "members", "x0", "x1", "x2", "cost"])
-
-    per_task = pts.mapInPandas(partials, _PARTIAL_SCHEMA)
-    if pts.rdd.getNumPartitions() <= _DIRECT_PARTIALS:
-        # Few tasks: their partials (tasks x starts x k rows) are summed on the driver.
-        out: dict = {}
-        for r in per_task.collect():
-            key = (r["start"], r["centre"])
-            prev = out.get(key)
-            out[key] = r.asDict() if prev is None else {
-                f: (prev[f] + r[f] if f in ("members", "x0", "x1", "x2", "cost") else prev[f]) for f in prev}
-        return out
-    rows = (per_task.groupBy("start", "centre")
-            .agg(F.sum("members").alias("members"), F.sum("x0").alias("x0"), F.sum("x1").alias("x1"),
-                 F.sum("x2").alias("x2"), F.sum("cost").alias("cost"))
-            .collect())
-    return {(r["start"], r["centre"]): r for r in rows}
-
-
-def _kmeans_plus_plus(pts: DataFrame, k: int, starts: list[int], seed: int) -> dict[int, list]:
-    """k-means++ seeds for all starts, one pass over the points per centre.
-
-    D^2 sampling uses exponential keys (log u / weight, largest wins), so each task proposes
-    one candidate per start and the global maximum is an exact weighted draw.
-    """
-    cols = list(S_COLS)
-    centres: dict[int, list] = {s: [] for s in starts}
-    for step in range(k):
-        table = {s: list(cs) for s, cs in centres.items() if len(cs) == step}
-
-        def propose(batches, step=step, table=table):
-            import numpy as np
-            import pandas as pd
-            from pyspark import TaskContext
-
-            part = TaskContext.get().partitionId()
-            best, offset = {}, 0
-            for pdf in batches:
-                x = pdf[cols].to_numpy(dtype="float64")
-                if not len(x):
-                    continue
-                for s, cs in table.items():
-                    u = np.random.default_rng([seed, s, step, part, offset]).random(len(x))
-                    if not cs:
-                        key = np.log(u)
-                    else:
-                        c = np.asarray(cs, dtype="float64")
-                        d0 = x[:, 0:1] - c[None, :, 0]
-                        d1 = x[:, 1:2] - c[None, :, 1]
-                        d2 = x[:, 2:3] - c[None, :, 2]
-                        w = ((d0 * d0 + d1 * d1) + d2 * d2).min(axis=1)
-                        safe = np.where(w > 0, w, 1.0)
-                        key = np.where(w > 0, np.log(u) / safe, -np.inf)
-                    i = int(key.argmax())
-                    if np.isfinite(key[i]) and (s not in best or key[i] > best[s][0]):
-                        best[s] = (float(key[i]), *x[i])
-                offset += len(x)
-            yield pd.DataFrame([(s, *v) for s, v in best.items()],
-                               columns=["start", "key", "x0", "x1", "x2"])
-
-        rows = (pts.mapInPandas(propose, _SEED_SCHEMA)
-                .groupBy("start").agg(F.max_by(F.struct("x0", "x1", "x2"), F.col("key")).alias("c"))
-                .collect())
-        for r in rows:
-            centres[r["start"]].append(tuple(r["c"]))
-    return centres
-
-
-def _lloyd(pts: DataFrame, centres: dict[int, list], max_iter: int) -> PeerModel:
-    active = {s: cs for s, cs in centres.items() if cs}
-    done: dict[int, tuple] = {}
-    for _ in range(max_iter):
-        if not active:
-            break
-        partial = _lloyd_partials(pts, active)
-        for s, cs in list(active.items()):
-            stats = [partial.get((s, j)) for j in range(len(cs))]
-            counts = [int(r["members"]) if r else 0 for r in stats]
-            moved = [tuple(r[f"x{i}"] / r["members"] for i in range(3)) if r and r["members"] else tuple(c)
-                     for r, c in zip(stats, cs)]
-            if all(a == tuple(b) for a, b in zip(moved, cs)):
-                cost = sum(r["cost"] for r in stats if r) / max(1, len([r for r in stats if r]))
-                done[s] = (stats[0]["cost"] if stats[0] else cost, cs, counts)
-                del active[s]
-            else:
-                active[s] = moved
-    for s, cs in active.items():  # not converged within max_iter: settled exactly below
-        done[s] = (float("inf"), cs, None)
-    best_start = min(done, key=lambda s: (done[s][0], s))
-    cost, cs, counts = done[best_start]
-    if counts is None or not all(counts):
-        return settle_centres(pts, [c for j, c in enumerate(cs) if counts is None or counts[j]])
-    return PeerModel(tuple(tuple(c) for c in cs), tuple(counts), float(cost))
-
-
-def settle_centres(points: DataFrame, centres, max_steps: int = 100) -> PeerModel:
-    """Exact Lloyd steps until every centre is the mean of the lines nearest to it."""
-    sums = [F.sum(c).alias(c) for c in S_COLS]
-    stats = None
+def settle_centres(points: DataFrame, centres, k: int, tolerance: float = 1e-10, max_steps: int = 1000) -> PeerModel:
+    """Move centres to the mean of the lines nearest to them until none moves further than
+    `tolerance`. A group that is empty, while there are fewer than k, starts anew at the line
+    farthest from its centre. Centres that never settle are an error."""
     for _ in range(max_steps):
-        assigned = assign_centres(points.select(*S_COLS), centres)
-        rows = (assigned.groupBy("fairness_cluster")
-                .agg(F.count(F.lit(1)).alias("members"), F.sum("distance").alias("cost"), *sums)
-                .collect())
-        stats = sorted(rows, key=lambda r: r["fairness_cluster"])
-        means = [tuple(r[c] / r["members"] for c in S_COLS) for r in stats]
-        current = [centres[r["fairness_cluster"]] for r in stats]
-        if len(stats) == len(centres) and all(
-                abs(a - b) <= 1e-12 for m, c in zip(means, current) for a, b in zip(m, c)):
-            break
+        groups = (assign_centres(points.select(*S_COLS), centres).groupBy("fairness_cluster")
+                  .agg(F.count(F.lit(1)).alias("members"), F.sum("distance").alias("cost"),
+                       F.max("distance").alias("farthest"), F.max_by(F.struct(*S_COLS), "distance").alias("line"),
+                       *[F.avg(c).alias(c) for c in S_COLS])
+                  .orderBy("fairness_cluster").collect())
+        means = [tuple(r[c] for c in S_COLS) for r in groups]
+        if len(groups) < k:
+            far = max(groups, key=lambda r: r["farthest"])
+            if far["farthest"] > 0:
+                centres = [*means, tuple(far["line"])]
+                continue
+        if len(groups) == len(centres) and all(
+                abs(a - b) <= tolerance for mean, c in zip(means, centres) for a, b in zip(mean, c)):
+            return PeerModel(tuple(map(tuple, centres)), tuple(r["members"] for r in groups),
+                             float(sum(r["cost"] for r in groups)))
         centres = means
-    members = tuple(int(r["members"]) for r in stats)
-    cost = float(sum(r["cost"] for r in stats))
-    return PeerModel(tuple(tuple(c) for c in centres), members, cost)
+    raise RuntimeError(f"peer-group centres did not settle in {max_steps} steps")

@@ -1,7 +1,9 @@
 """Roster snapshots: each delivery analysed as its own population, and changes between them.
 
 Per-snapshot statistics are one grouped aggregate keyed by snapshot_id (one row per
-delivery) joined back on that key, so every snapshot is analysed in the same pass.
+delivery) joined back on that key, so every snapshot is analysed in the same pass. Tables of
+one row per delivery are always broadcast: a roster has at most a few thousand deliveries, and
+a shuffle by snapshot would put each snapshot's lines into a single task.
 """
 
 from __future__ import annotations
@@ -12,31 +14,19 @@ from pyspark.sql import functions as F
 from .. import policy
 from ..functions.text import employee_id_key
 from ..policy import DEFAULT_POLICY, RewardPolicy
-from .anomalies import STAT_NAMES, Z_COLUMNS, with_anomaly_flags, with_standardized
+from .anomalies import STAT_NAMES, Z_COLUMNS, mean_and_spread, with_anomaly_flags, with_standardized
 from .cleaning import clean_metrics
 from .scoring import with_coaching, with_scores, with_tiers
 
 
-BROADCAST_ROW_LIMIT = 100_000
-
-
-def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast `df` when a count proves it small; otherwise leave the join to a shuffle.
-
-    Tables keyed by snapshot_id have one row per delivery; joined back by shuffle they would
-    put each snapshot's lines into a single task, so they are broadcast whenever the count
-    allows.
-    """
-    return F.broadcast(df) if df.count() <= limit else df
-
-
 def grouped_zscores(cleaned: DataFrame, group: list[str]) -> DataFrame:
     """z-scores of A, C, F against the statistics of each group's own rows."""
     aggs = []
     for c in policy.FEATURES:
-        aggs += [F.avg(c).alias(f"_mean_{STAT_NAMES[c]}"), F.stddev_pop(c).alias(f"_std_{STAT_NAMES[c]}")]
+        mean, spread = mean_and_spread(c)
+        aggs += [mean.alias(f"_mean_{STAT_NAMES[c]}"), spread.alias(f"_std_{STAT_NAMES[c]}")]
     stats = cleaned.groupBy(*group).agg(*aggs)
-    joined = cleaned.join(small_side(stats), group)
+    joined = cleaned.join(F.broadcast(stats), group)
     for c in policy.FEATURES:
         n = STAT_NAMES[c]
         joined = joined.withColumn(Z_COLUMNS[c], F.try_divide(F.col(c) - F.col(f"_mean_{n}"), F.col(f"_std_{n}")))
@@ -66,7 +56,7 @@ def previous_snapshot(snapshots: DataFrame) -> DataFrame:
 def tier_transitions(scored: DataFrame) -> DataFrame:
     first = (snapshot_keys(scored).groupBy("snapshot_id", "employee_key")
              .agg(F.min_by("badge_earned", "line_no").alias("badge")))
-    prev = small_side(previous_snapshot(scored).where(F.col("previous_id").isNotNull()))
+    prev = F.broadcast(previous_snapshot(scored).where(F.col("previous_id").isNotNull()))
     cur = first.join(prev, "snapshot_id")
     before = first.select(F.col("snapshot_id").alias("previous_id"), "employee_key",
                           F.col("badge").alias("from_badge"))
@@ -88,7 +78,7 @@ def repeat_review_cases(scored: DataFrame) -> DataFrame:
 def headcount_changes(snapshots: DataFrame) -> DataFrame:
     keys = snapshot_keys(snapshots).select("snapshot_id", "employee_key").distinct()
     prev = previous_snapshot(snapshots)
-    nxt = small_side(prev.where(F.col("previous_id").isNotNull()).select(
+    nxt = F.broadcast(prev.where(F.col("previous_id").isNotNull()).select(
         F.col("previous_id").alias("_p"), F.col("snapshot_id").alias("_s")))
     carried = keys.join(nxt, keys.snapshot_id == nxt._p).select(
         F.col("_s").alias("snapshot_id"), "employee_key", F.lit(True).alias("_before"))

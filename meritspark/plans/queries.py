@@ -8,6 +8,8 @@ output folder (see `meritspark.session`).
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ from ..operators import scorecards as cards
 from ..session import checkpoint_dir, new_output_path
 from ..sources.accounts import scan_accounts
 from ..sources.roster import missing_columns, missing_columns_message
-from ..sources.tables import read_table
+from ..sources.tables import read_table, table_path
 from . import jobs
 from .analysis import analyse_roster, analyse_with_centres, kmeans_centres_table, scored_roster
 
@@ -124,9 +126,9 @@ def _fixed(spark, tables_dir):
     return analyse_with_centres(_roster(spark, tables_dir))
 
 
-def cluster_assignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+def cluster_assignment(spark: SparkSession, tables_dir: str, centres=policy.DEFAULT_CENTRES) -> DataFrame:
     z = anomalies.with_standardized(anomalies.with_zscores(cleaning.clean_metrics(_roster(spark, tables_dir))))
-    return peers.assign_centres(z, policy.DEFAULT_CENTRES).select("line_no", "fairness_cluster", "distance")
+    return peers.assign_centres(z, centres).select("line_no", "fairness_cluster", "distance")
 
 
 def cluster_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -205,9 +207,9 @@ def duplicate_employee_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---- fitted peer groups -----------------------------------------------------------------
 
-def kmeans_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    scored = _scored(spark, tables_dir)
-    return kmeans_centres_table(spark, peers.fit_kmeans(scored))
+def kmeans_fit(spark: SparkSession, tables_dir: str, k: int = 3, starts: int = 10) -> DataFrame:
+    rules = replace(policy.DEFAULT_POLICY, n_clusters=k, kmeans_starts=starts)
+    return kmeans_centres_table(spark, peers.fit_kmeans(_scored(spark, tables_dir), rules))
 
 
 def peer_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -427,7 +429,7 @@ def snapshot_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     checkpoint_dir(spark)
     schema = read_table(spark, tables_dir, "roster_snapshots", spread=False).schema
     out, cp = new_output_path(spark, "snapshot_refresh"), new_output_path(spark, "snapshot_refresh_progress")
-    query = start_snapshot_refresh(spark, tables_dir, out, cp, schema, file_glob="roster_snapshots.parquet")
+    query = start_snapshot_refresh(spark, table_path(tables_dir, "roster_snapshots"), out, cp, schema)
     query.awaitTermination()
     return latest_analysis(spark, out).select(
         "snapshot_id", "line_no", "employee_id", "total_score", "reward_points", "badge_earned",
@@ -441,7 +443,7 @@ def activity_sessions_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     checkpoint_dir(spark)
     schema = read_table(spark, tables_dir, "activity_log", spread=False).schema
     out, cp = new_output_path(spark, "activity_sessions"), new_output_path(spark, "activity_sessions_progress")
-    query = start_activity_sessions(spark, tables_dir, out, cp, schema, file_glob="activity_log.parquet")
+    query = start_activity_sessions(spark, table_path(tables_dir, "activity_log"), out, cp, schema)
     query.awaitTermination()
     return stored_sessions(spark, out)
 

@@ -46,8 +46,12 @@ def scan_accounts(df: DataFrame) -> DataFrame:
 
 
 def read_account_store(spark: SparkSession, path: str, fmt: str = "json") -> DataFrame:
+    """Accounts from JSON Lines, from one JSON array over any number of lines, or from Parquet.
+    Text that isn't JSON is an error."""
     if fmt == "json":
-        return spark.read.schema(STORE_SCHEMA).json(path)
+        start = spark.read.text(path).filter(F.trim("value") != "").first()
+        is_array = start is not None and start["value"].lstrip("\ufeff ").startswith("[")
+        return spark.read.schema(STORE_SCHEMA).option("mode", "FAILFAST").json(path, multiLine=is_array)
     return with_store_schema(spark.read.parquet(path))
 
 

@@ -17,8 +17,7 @@ split long after it was first seen. Each micro-batch therefore:
    upsert: a session changed by a late event replaces its earlier version.
 
 Rewritten content is checkpointed before the overwrite, because it is derived from the
-very folders being replaced. Small per-batch tables (touched days, user windows) are
-broadcast only after a count proves them small.
+very folders being replaced. Lists of days are broadcast: they have one row per day at most.
 """
 
 from __future__ import annotations
@@ -34,17 +33,12 @@ from ..session import checkpoint_dir
 SESSION_COLUMNS = ("user_id", "session_start", "session_expiry", "events")
 MICROS = 1_000_000
 DAY_US = 86_400 * MICROS
-BROADCAST_ROW_LIMIT = 100_000
 
 
 def _bucket(col: str, buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
 
 
-def _small(df: DataFrame) -> DataFrame:
-    return F.broadcast(df) if df.count() <= BROADCAST_ROW_LIMIT else df
-
-
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -68,7 +62,7 @@ def process_activity_batch(batch: DataFrame, batch_id: int, out_dir: str, bucket
             return
         have_store = _exists(spark, events_dir)
         if have_store:
-            days = _small(incoming.select("day").distinct())
+            days = F.broadcast(incoming.select("day").distinct())
             stored = (spark.read.parquet(events_dir).where(F.col("batch") < batch_id)
                       .join(days, "day", "left_semi"))
             fresh = incoming.join(stored.select("event_id"), "event_id", "left_anti")
@@ -96,10 +90,10 @@ def process_activity_batch(batch: DataFrame, batch_id: int, out_dir: str, bucket
             windows = spans
         windows = windows.withColumns({"d0": F.floor(F.col("lo") / DAY_US).cast("long"),
                                        "d1": F.floor(F.col("hi") / DAY_US).cast("long")}).checkpoint(eager=True)
-        window_days = _small(windows.select(F.explode(F.sequence("d0", "d1")).alias("day")).distinct())
+        window_days = F.broadcast(windows.select(F.explode(F.sequence("d0", "d1")).alias("day")).distinct())
         in_window = (spark.read.parquet(events_dir).where(F.col("batch") <= batch_id)
                      .join(window_days, "day", "left_semi")
-                     .join(_small(windows.select("user_id", "lo", "hi")), "user_id")
+                     .join(windows.select("user_id", "lo", "hi"), "user_id")
                      .where((F.col("ts_us") >= F.col("lo")) & (F.col("ts_us") <= F.col("hi")))
                      .select("user_id", "event_id", "ts_us"))
         recomputed = session_table(sessions_from_events(in_window, idle_seconds), idle_seconds)
@@ -121,13 +115,10 @@ def process_activity_batch(batch: DataFrame, batch_id: int, out_dir: str, bucket
 
 def start_activity_sessions(spark: SparkSession, source_path: str, out_dir: str, checkpoint: str,
                             schema, available_now: bool = True, max_files_per_trigger: int | None = None,
-                            file_glob: str | None = None,
                             buckets: int = 64):
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     stream = reader.parquet(source_path)
     writer = (stream.writeStream
               .foreachBatch(lambda df, batch_id: process_activity_batch(df, batch_id, out_dir, buckets))

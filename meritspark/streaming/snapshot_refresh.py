@@ -9,7 +9,6 @@ one simply overwrites its folder again.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,35 +18,38 @@ from ..policy import DEFAULT_POLICY, RewardPolicy
 REFRESH_COLUMNS = ("snapshot_id",) + ANALYSIS_COLUMNS
 
 
-def analyse_snapshot_batch(batch: DataFrame, out_dir: str, rules: RewardPolicy = DEFAULT_POLICY) -> list[int]:
-    """Analyse and write every snapshot present in a micro-batch; returns their ids."""
-    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        ids = sorted(r["snapshot_id"] for r in batch.select("snapshot_id").distinct().collect())
-        for sid in ids:
-            rows = batch.where(F.col("snapshot_id") == sid).drop("snapshot_id", "delivered_at")
-            analysis = analyse_roster(rows, rules).analysis
-            (analysis.withColumn("snapshot_id", F.lit(sid).cast("long"))
-             .select(*REFRESH_COLUMNS)
+def analyse_snapshot_batch(batch: DataFrame, batch_id: int, out_dir: str,
+                           rules: RewardPolicy = DEFAULT_POLICY) -> list[int]:
+    """Store a micro-batch, then analyse and write every snapshot that it adds to.
+
+    A delivery can span several files and micro-batches, so a snapshot is always analysed from
+    all of its stored rows. Rows are stored under the batch's id: a repeated batch replaces
+    its own rows. Returns the snapshots' ids."""
+    spark, stored = batch.sparkSession, f"{out_dir}-deliveries"
+    batch.write.mode("overwrite").parquet(f"{stored}/batch={batch_id}")
+    ids = sorted(r["snapshot_id"] for r in spark.read.schema(batch.schema).parquet(f"{stored}/batch={batch_id}")
+                 .select("snapshot_id").distinct().collect())
+    for sid in ids:
+        rows = spark.read.schema(batch.schema).parquet(stored).where(F.col("snapshot_id") == sid)
+        result = analyse_roster(rows.drop("snapshot_id", "delivered_at", "batch"), rules)
+        try:
+            (result.analysis.withColumn("snapshot_id", F.lit(sid).cast("long")).select(*REFRESH_COLUMNS)
              .write.mode("overwrite").parquet(f"{out_dir}/snapshot_id={sid}"))
-        return ids
-    finally:
-        batch.unpersist()
+        finally:
+            result.release()
+    return ids
 
 
 def start_snapshot_refresh(spark: SparkSession, source_path: str, out_dir: str, checkpoint: str,
                            schema, available_now: bool = True, max_files_per_trigger: int | None = None,
-                           file_glob: str | None = None,
                            rules: RewardPolicy = DEFAULT_POLICY):
     """Start the refresh stream over Parquet deliveries found at `source_path`."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     stream = reader.parquet(source_path)
     writer = (stream.writeStream
-              .foreachBatch(lambda df, batch_id: analyse_snapshot_batch(df, out_dir, rules))
+              .foreachBatch(lambda df, batch_id: analyse_snapshot_batch(df, batch_id, out_dir, rules))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -55,6 +57,6 @@ def start_snapshot_refresh(spark: SparkSession, source_path: str, out_dir: str,
 
 def latest_analysis(spark: SparkSession, out_dir: str) -> DataFrame:
     """The stored analysis of the greatest snapshot_id written so far."""
-    stored = spark.read.parquet(out_dir)
+    stored = spark.read.parquet(out_dir).withColumn("snapshot_id", F.col("snapshot_id").cast("long"))
     latest = stored.agg(F.max("snapshot_id")).collect()[0][0]
     return stored.where(F.col("snapshot_id") == latest).select(*REFRESH_COLUMNS)
