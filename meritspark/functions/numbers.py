@@ -24,13 +24,18 @@ _NEG_INFINITIES = ("-inf", "-infinity")
 
 
 def parse_number(col: Column | str) -> Column:
-    """Text to double; anything that is not a plain decimal number or infinity becomes 0.
+    """Text to double; anything that `read_number` doesn't read becomes 0."""
+    return F.coalesce(read_number(col), F.lit(0.0))
+
+
+def read_number(col: Column | str) -> Column:
+    """Text to double; null for anything that is not a plain decimal number or infinity.
 
     Accepted, after trimming ASCII white space: an optional sign, digits with an optional
     decimal point and fraction (or a point and fraction alone), an optional exponent; or
     'inf'/'infinity' in any case with an optional sign (the grammar of NUMBER_PATTERN and
     INFINITY_PATTERN). Null, empty text, NaN, percentages, hex floats, Java type suffixes
-    ('12d') and decimal commas all count as 0, as does any other text.
+    ('12d') and decimal commas all give null, as does any other text.
 
     A decimal text consisting only of digits, signs, points and e/E parses as a double
     exactly when it follows that grammar, so the check is a character filter plus a cast:
@@ -46,7 +51,6 @@ def parse_number(col: Column | str) -> Column:
         F.when(only_number_chars & value.isNotNull(), value)
         .when(lowered.isin(*_INFINITIES), F.lit(float("inf")))
         .when(lowered.isin(*_NEG_INFINITIES), F.lit(float("-inf")))
-        .otherwise(F.lit(0.0))
     )
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from .. import policy
 from ..functions.text import initials
 from ..operators import accounts as acc
-from ..operators import activity, anomalies, cleaning, peers, reports, scoring, snapshots
+from ..operators import activity, anomalies, audits, cleaning, peers, reports, scoring, snapshots
 from ..operators import scorecards as cards
 from ..session import checkpoint_dir, new_output_path
 from ..sources.accounts import scan_accounts
@@ -469,3 +469,26 @@ def snapshot_tier_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of each reward tier per department in every roster snapshot, to follow tier
     inflation from one delivery to the next."""
     return snapshots.tier_mix(snapshots.scored_snapshots(_snapshots(spark, tables_dir)))
+
+
+# ---- audits -----------------------------------------------------------------------------
+
+def roster_value_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every roster value that cleaning replaces or clamps, so HR can correct it at the source."""
+    return audits.value_corrections(_roster(spark, tables_dir))
+
+
+def reward_policy_comparison(spark: SparkSession, tables_dir: str,
+                             proposals: dict = audits.WEIGHT_PROPOSALS) -> DataFrame:
+    """What other score weights would do to badges and points."""
+    return audits.compare_weights(_roster(spark, tables_dir), proposals)
+
+
+def employee_job_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Who held which role in which department, from when to when."""
+    return audits.job_history(_snapshots(spark, tables_dir))
+
+
+def route_guard_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Who tried pages that their role may not open, how often and when."""
+    return audits.refused_pages(read_table(spark, tables_dir, "activity_log"), read_table(spark, tables_dir, "accounts"))
