@@ -73,7 +73,8 @@ def test_manager_report_writes_dashboard_tables(spark, scratch_dir):
     assert kpis[0]["employees_analysed"] == 12
     for name in ("badge_distribution", "department_ranking", "cluster_summary", "reward_decisions",
                  "review_queue", "department_summary"):
-        assert spark.read.parquet(f"{out}/{name}").count() >= 0
+        rows = spark.read.parquet(f"{out}/{name}").count()
+        assert rows == kpis[0]["review_count"] if name == "review_queue" else rows > 0
     assert spark.read.parquet(f"{out}/reward_decisions").count() == 12
 
 
