@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from .. import policy
 from ..functions.text import email_key, employee_id_key, strip_ws, valid_email, valid_employee_id
+from ..session import discard, new_output_path
 from ..sources.accounts import PUBLIC_FIELDS, parse_instant, with_store_schema
 
 
@@ -134,31 +135,33 @@ def resolve_signup_conflicts(valid_requests: DataFrame, accounts: DataFrame) ->
     first among the undecided requests on both of its keys is accepted (no earlier request
     can take its keys any more), and undecided requests sharing a key with a newly accepted
     one are rejected. Each round accepts at least the earliest undecided request. Reasons
-    are settled at the end against accounts and earlier accepted requests. Each round's
-    state is checkpointed, which cuts the lineage of the loop.
+    are settled at the end against accounts and earlier accepted requests. Each round adds its
+    accepted requests to one stored table and replaces the table of undecided ones, so neither
+    the plan nor the storage grows with the number of rounds.
     """
     req = valid_requests.select("request_seq", email_key("email").alias("_ek"),
                                 employee_id_key("employee_id").alias("_ik"))
     taken_e = accounts.select(email_key("email").alias("_ek")).where(F.col("_ek").isNotNull()).distinct()
     taken_i = accounts.select(F.upper("employee_id").alias("_ik")).where(F.col("_ik").isNotNull()).distinct()
-    remaining = req.join(taken_e, "_ek", "left_anti").join(taken_i, "_ik", "left_anti").checkpoint()
-    accepted_rounds = []
-    while not remaining.isEmpty():
+    spark, rounds = valid_requests.sparkSession, new_output_path(valid_requests.sparkSession, "signup-rounds")
+
+    def stored(rows: DataFrame, folder: str) -> DataFrame:
+        rows.write.parquet(f"{rounds}/{folder}")
+        return spark.read.schema(rows.schema).parquet(f"{rounds}/{folder}")
+
+    turn = 0
+    remaining = stored(req.join(taken_e, "_ek", "left_anti").join(taken_i, "_ik", "left_anti"), "undecided-0")
+    while turn == 0 or not remaining.isEmpty():
         first_e = remaining.groupBy("_ek").agg(F.min("request_seq").alias("_me"))
         first_i = remaining.groupBy("_ik").agg(F.min("request_seq").alias("_mi"))
-        accepted = (remaining.join(first_e, "_ek").join(first_i, "_ik")
-                    .where((F.col("request_seq") == F.col("_me")) & (F.col("request_seq") == F.col("_mi")))
-                    .select("request_seq", "_ek", "_ik").checkpoint())
-        accepted_rounds.append(accepted)
-        remaining = (remaining.join(accepted.select("_ek"), "_ek", "left_anti")
-                     .join(accepted.select("_ik"), "_ik", "left_anti").checkpoint())
-    spark = valid_requests.sparkSession
-    if accepted_rounds:
-        accepted_all = accepted_rounds[0]
-        for part in accepted_rounds[1:]:
-            accepted_all = accepted_all.unionByName(part)
-    else:
-        accepted_all = spark.createDataFrame([], "request_seq long, _ek string, _ik string")
+        accepted = stored(remaining.join(first_e, "_ek").join(first_i, "_ik")
+                          .where((F.col("request_seq") == F.col("_me")) & (F.col("request_seq") == F.col("_mi")))
+                          .select("request_seq", "_ek", "_ik"), f"accepted/round={turn}")
+        turn += 1
+        remaining = stored(remaining.join(accepted.select("_ek"), "_ek", "left_anti")
+                           .join(accepted.select("_ik"), "_ik", "left_anti"), f"undecided-{turn}")
+        discard(spark, f"{rounds}/undecided-{turn - 1}")
+    accepted_all = spark.read.schema(accepted.schema).parquet(f"{rounds}/accepted")
     by_email = accepted_all.select(F.col("_ek"), F.col("request_seq").alias("_seq_e"))
     by_id = accepted_all.select(F.col("_ik"), F.col("request_seq").alias("_seq_i"))
     te = taken_e.withColumn("_acc_e", F.lit(True))

@@ -2,10 +2,9 @@
 
 Sessionisation must not put a whole user's history in one task: one shared kiosk account
 can own a large share of all events. Events are therefore cut into (user, time bucket)
-pieces. Sessions are first found inside each piece with a window; only the first and last
-session of each piece can continue into a neighbouring bucket, so just those boundary
-sessions (at most two per user and bucket) are merged across buckets in a second, much
-smaller window. Interior sessions are final as they are.
+pieces. Sessions are first found inside each piece with a window. Their ends can continue in
+a neighbouring bucket, so they are then merged per user in a second window, which has a few
+rows per user and hour however many events there are.
 """
 
 from __future__ import annotations
@@ -49,20 +48,21 @@ def sessions_from_events(events: DataFrame, idle_seconds: int = SESSION_IDLE_SEC
     pieces = (local.groupBy(*piece, "_sid")
               .agg(F.min("ts_us").alias("start_us"), F.max("ts_us").alias("last_us"),
                    F.count(F.lit(1)).alias("events")))
-    last_sid = F.max("_sid").over(Window.partitionBy(*piece))
-    pieces = pieces.withColumn("_edge", (F.col("_sid") == 1) | (F.col("_sid") == last_sid))
-    interior = pieces.where(~F.col("_edge")).select("user_id", "start_us", "last_us", "events")
-    edges = pieces.where(F.col("_edge"))
-    we = Window.partitionBy("user_id").orderBy("start_us", "_bucket", "_sid")
-    prev_last = F.lag("last_us").over(we)
-    edges = edges.withColumn("_new", F.when(prev_last.isNull() | (F.col("start_us") - prev_last > gap), 1)
-                             .otherwise(0))
-    edges = edges.withColumn("_chain", F.sum("_new").over(we.rowsBetween(Window.unboundedPreceding, 0)))
-    merged = (edges.groupBy("user_id", "_chain")
-              .agg(F.min("start_us").alias("start_us"), F.max("last_us").alias("last_us"),
-                   F.sum("events").alias("events"))
-              .select("user_id", "start_us", "last_us", "events"))
-    return interior.unionByName(merged)
+    return merge_sessions(pieces.select("user_id", "start_us", "last_us", "events"), idle_seconds)
+
+
+def merge_sessions(pieces: DataFrame, idle_seconds: int = SESSION_IDLE_SECONDS) -> DataFrame:
+    """Join a user's pieces of sessions (user_id, start_us, last_us, events) that overlap or lie
+    at most `idle_seconds` apart. The pieces must not share events."""
+    in_order = Window.partitionBy("user_id").orderBy("start_us", "last_us")
+    reached = F.max("last_us").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    starts = reached.isNull() | (F.col("start_us") - reached > idle_seconds * MICROS)
+    chained = pieces.withColumn("_new", starts.cast("int")).withColumn(
+        "_chain", F.sum("_new").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    return (chained.groupBy("user_id", "_chain")
+            .agg(F.min("start_us").alias("start_us"), F.max("last_us").alias("last_us"),
+                 F.sum("events").alias("events"))
+            .drop("_chain"))
 
 
 def session_table(sessions_us: DataFrame, idle_seconds: int = SESSION_IDLE_SECONDS) -> DataFrame:

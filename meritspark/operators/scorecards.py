@@ -2,7 +2,7 @@
 
 Scorecards pair each employee account with its first analysed roster line. Statements fill
 caller-supplied templates: each template is split into literal text and `{placeholder}`
-names once, on the driver (templates are a small configuration table whose size is checked),
+names once, on the driver (templates are a small configuration table),
 and becomes one `concat` expression, so filling runs natively over every scorecard with no
 join. Unknown or differently-cased placeholders and other braces stay as written.
 """
@@ -151,22 +151,12 @@ def fill_expression(body: str, channel: str) -> Column:
     return F.concat(*pieces) if pieces else F.lit("")
 
 
-MAX_DRIVER_TEMPLATES = 1000
-_TOKEN_SPLIT = r"(?=\{)|(?<=\})"
-
-
-def statements(cards: DataFrame, templates: DataFrame, max_driver_templates: int = MAX_DRIVER_TEMPLATES
-               ) -> DataFrame:
+def statements(cards: DataFrame, templates: DataFrame) -> DataFrame:
     """One statement per scorecard and template: (user_id, template_id, locale, channel, statement).
 
-    A template table whose row count is at most `max_driver_templates` is compiled on the
-    driver into one generator over the scorecards (no join). A larger one is filled
-    entirely in Spark: each template is cut into tokens at brace boundaries and every
-    (scorecard, template) pair, which is the output itself, substitutes known placeholder
-    tokens.
+    The templates are configuration, a few rows whatever the number of employees. They become
+    one generator over the scorecards, so no join is needed.
     """
-    if templates.count() > max_driver_templates:
-        return _statements_in_spark(cards, templates)
     rows = templates.select("template_id", "locale", "channel", "body").orderBy("template_id").collect()
     schema = "user_id string, template_id long, locale string, channel string, statement string"
     if not rows:
@@ -176,23 +166,3 @@ def statements(cards: DataFrame, templates: DataFrame, max_driver_templates: int
                         fill_expression(r["body"], r["channel"]).alias("statement"))
                for r in rows]
     return cards.select("user_id", F.inline(F.array(*structs)))
-
-
-def _statements_in_spark(cards: DataFrame, templates: DataFrame) -> DataFrame:
-    tokens = templates.select(F.col("template_id").cast("long").alias("template_id"), "locale", "channel",
-                              F.split("body", _TOKEN_SPLIT).alias("_tokens"))
-    pairs = cards.join(tokens, how="cross")
-
-    available = {name: col for name, col in PLACEHOLDERS.items() if col in cards.columns}
-
-    def fill(token: Column) -> Column:
-        expr = None
-        for name, col in available.items():
-            value = F.coalesce(F.col(col).cast("string"), F.lit(""))
-            value = F.when(F.col("channel") == "html", html_escape(value)).otherwise(value)
-            cond = token == F.lit("{" + name + "}")
-            expr = F.when(cond, value) if expr is None else expr.when(cond, value)
-        return expr.otherwise(token)
-
-    return pairs.select("user_id", "template_id", "locale", "channel",
-                        F.array_join(F.transform("_tokens", fill), "").alias("statement"))

@@ -70,3 +70,9 @@ def output_root(spark: SparkSession) -> str:
 def new_output_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique output folder for one run of the named job."""
     return f"{output_root(spark)}/{name}/{uuid.uuid4().hex}"
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Remove a folder below `new_output_path` that the calling job wrote and no longer reads."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)

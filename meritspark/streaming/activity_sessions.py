@@ -1,131 +1,133 @@
 """Streaming sessionisation of the activity log, correct under late and repeated events.
 
-Events may arrive hours late and may be delivered twice, so a session can grow, merge or
-split long after it was first seen. Each micro-batch therefore:
+Events may arrive hours late and may be delivered twice, so a session can grow or merge with
+another long after it was first seen. Each micro-batch therefore:
 
 1. keeps only events whose event_id no earlier batch stored. Repeated deliveries are
-   identical rows, so a copy has the same UTC day: the anti join reads only the stored
-   days that occur in the batch. The new events are stored under the batch's own id
-   (overwriting that folder), so a batch repeated after a restart stores the same events
-   and nothing is counted twice;
-2. finds, per touched user, the affected window: the span of the new events widened to
-   every stored session that lies within the idle gap of it. Sessions outside the window
-   cannot change, and every session touching the window lies inside it;
-3. recomputes the sessions inside each window from the stored events of those days, with
-   the skew-safe batch sessionisation, and rewrites only the session-table buckets of the
-   touched users (dynamic partition overwrite), keeping all other sessions. That is the
-   upsert: a session changed by a late event replaces its earlier version.
-
-Rewritten content is checkpointed before the overwrite, because it is derived from the
-very folders being replaced. Lists of days are broadcast: they have one row per day at most.
+   identical rows, so a copy has the same UTC day, and only the stored days that occur in the
+   batch are read;
+2. finds the sessions of the new events alone and merges them with the stored sessions of the
+   days that they can touch. Only those days are written again.
+
+A batch writes into folders of its own and then publishes a version: the list of folders that
+make up events and sessions from now on. A batch that fails before that changes nothing, and
+its repetition starts from the version before it; one that was published isn't repeated.
+Readers see one version or the next, never a mixture. A day whose events have spread over many
+folders is merged into one, so the number of folders read doesn't grow with the stream's age.
+Folders that newer versions no longer list stay on disk, for readers that still use them.
+
+The driver handles one entry per calendar day and folder, never events or sessions.
 """
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.activity import session_table, sessions_from_events
+from ..operators.activity import MICROS, distinct_user_events, merge_sessions, session_table, sessions_from_events
 from ..policy import SESSION_IDLE_SECONDS
-from ..session import checkpoint_dir
 
-SESSION_COLUMNS = ("user_id", "session_start", "session_expiry", "events")
-MICROS = 1_000_000
-DAY_US = 86_400 * MICROS
+SESSIONS_SCHEMA = "user_id string, start_us long, last_us long, events long"
+#: `kind` is events or sessions; `last_day` is the latest day that anything in the part reaches.
+PARTS_SCHEMA = "kind string, folder string, day long, last_day long"
+
+
+def _day(micros: Column) -> Column:
+    return F.floor(micros / F.lit(86_400 * MICROS)).cast("long")
+
+
+def _published(spark: SparkSession, out_dir: str, batch: int | str) -> list[int]:
+    """Published versions among those that `batch`, an id or *, stands for."""
+    marks = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{out_dir}/versions/{batch}/_SUCCESS")
+    files = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marks)
+    return [int(file.getPath().getParent().getName()) for file in files or []]
+
+
+def version_parts(spark: SparkSession, out_dir: str, version: int) -> list[Row]:
+    """The folders that make up a published version."""
+    return spark.read.schema(PARTS_SCHEMA).parquet(f"{out_dir}/versions/{version}").collect()
 
 
-def _bucket(col: str, buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+def _publish(spark: SparkSession, out_dir: str, version: int, parts: list[Row]) -> None:
+    (spark.createDataFrame([tuple(part) for part in parts], PARTS_SCHEMA).coalesce(1)
+     .write.mode("overwrite").parquet(f"{out_dir}/versions/{version}"))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+def _read(spark: SparkSession, out_dir: str, parts: list[Row], schema) -> DataFrame:
+    if not parts:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[f"{out_dir}/{p.folder}/day={p.day}" for p in parts])
 
 
-def process_activity_batch(batch: DataFrame, batch_id: int, out_dir: str, buckets: int = 64,
-                           idle_seconds: int = SESSION_IDLE_SECONDS) -> None:
+def _write(rows: DataFrame, out_dir: str, kind: str, folder: str, first: str, last: str) -> list[Row]:
+    """Write rows by the day of `first`; returns the parts, which reach to the day of `last`."""
+    spark, path = rows.sparkSession, f"{out_dir}/{folder}"
+    (rows.withColumn("day", _day(F.col(first))).repartitionByRange("day", "user_id")
+     .write.mode("overwrite").partitionBy("day").parquet(path))
+    written = spark.read.schema(rows.schema.add("day", "long")).parquet(path)
+    return (written.groupBy("day").agg(_day(F.max(last)).alias("last_day"))
+            .select(F.lit(kind).alias("kind"), F.lit(folder).alias("folder"), "day", "last_day").collect())
+
+
+def process_activity_batch(batch: DataFrame, batch_id: int, out_dir: str,
+                           idle_seconds: int = SESSION_IDLE_SECONDS, most_folders: int = 24) -> None:
+    """Add a micro-batch of the activity log to the sessions below `out_dir`.
+
+    Batches are numbered from 0 without gaps, as a stream's checkpoint does; `out_dir` belongs
+    to one checkpoint. A day's events are merged once they lie in more than `most_folders`.
+    """
     spark = batch.sparkSession
-    checkpoint_dir(spark)
-    gap = idle_seconds * MICROS
-    events_dir, sessions_dir = f"{out_dir}/events", f"{out_dir}/sessions"
-    incoming = (batch.where(F.col("user_id").isNotNull())
-                .select("user_id", "event_id", F.unix_micros("event_ts").alias("ts_us"))
-                .dropDuplicates(["event_id"])
-                .withColumn("day", F.floor(F.col("ts_us") / DAY_US).cast("long"))
+    if _published(spark, out_dir, batch_id):
+        return
+    before = version_parts(spark, out_dir, batch_id - 1) if batch_id else []
+    incoming = (distinct_user_events(batch).dropDuplicates(["event_id"])
                 .persist(StorageLevel.MEMORY_AND_DISK))
+    schema = incoming.schema
     try:
-        if incoming.isEmpty():
-            return
-        have_store = _exists(spark, events_dir)
-        if have_store:
-            days = F.broadcast(incoming.select("day").distinct())
-            stored = (spark.read.parquet(events_dir).where(F.col("batch") < batch_id)
-                      .join(days, "day", "left_semi"))
-            fresh = incoming.join(stored.select("event_id"), "event_id", "left_anti")
-        else:
-            fresh = incoming
-        (fresh.select("user_id", "event_id", "ts_us", "day").sortWithinPartitions("day", "user_id", "ts_us")
-         .write.mode("overwrite").partitionBy("day").parquet(f"{events_dir}/batch={batch_id}"))
-
-        # Affected window per touched user: new events, widened by nearby stored sessions.
-        spans = incoming.groupBy("user_id").agg(F.min("ts_us").alias("lo"), F.max("ts_us").alias("hi"))
-        have_sessions = _exists(spark, sessions_dir)
-        touched = [r["ub"] for r in spans.select(_bucket("user_id", buckets).alias("ub")).distinct().collect()]
-        if have_sessions:
-            old = (spark.read.parquet(sessions_dir).where(F.col("ub").isin(touched))
-                   .select("user_id", "ub", F.unix_micros("session_start").alias("s_us"),
-                           (F.unix_micros("session_expiry") - gap).alias("l_us"),
-                           "session_start", "session_expiry", "events"))
-            near = (old.join(spans, "user_id")
-                    .where((F.col("s_us") <= F.col("hi") + gap) & (F.col("l_us") >= F.col("lo") - gap)))
-            widened = near.groupBy("user_id").agg(F.min("s_us").alias("ns"), F.max("l_us").alias("nl"))
-            windows = (spans.join(widened, "user_id", "left")
-                       .select("user_id", F.least("lo", F.coalesce("ns", "lo")).alias("lo"),
-                               F.greatest("hi", F.coalesce("nl", "hi")).alias("hi")))
-        else:
-            windows = spans
-        windows = windows.withColumns({"d0": F.floor(F.col("lo") / DAY_US).cast("long"),
-                                       "d1": F.floor(F.col("hi") / DAY_US).cast("long")}).checkpoint(eager=True)
-        window_days = F.broadcast(windows.select(F.explode(F.sequence("d0", "d1")).alias("day")).distinct())
-        in_window = (spark.read.parquet(events_dir).where(F.col("batch") <= batch_id)
-                     .join(window_days, "day", "left_semi")
-                     .join(windows.select("user_id", "lo", "hi"), "user_id")
-                     .where((F.col("ts_us") >= F.col("lo")) & (F.col("ts_us") <= F.col("hi")))
-                     .select("user_id", "event_id", "ts_us"))
-        recomputed = session_table(sessions_from_events(in_window, idle_seconds), idle_seconds)
-        recomputed = recomputed.withColumn("ub", _bucket("user_id", buckets))
-        if have_sessions:
-            inside = (old.join(windows.select("user_id", "lo", "hi"), "user_id")
-                      .where((F.col("s_us") >= F.col("lo")) & (F.col("l_us") <= F.col("hi")))
-                      .select("user_id", "s_us"))
-            kept = old.join(inside, ["user_id", "s_us"], "left_anti").select(*SESSION_COLUMNS, "ub")
-            new_buckets = kept.unionByName(recomputed)
-        else:
-            new_buckets = recomputed
-        new_buckets = new_buckets.checkpoint(eager=True)
-        (new_buckets.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("ub").parquet(sessions_dir))
+        days = {r["day"] for r in incoming.select(_day(F.col("ts_us")).alias("day")).distinct().collect()}
+        stored = [p for p in before if p.kind == "events" and p.day in days]
+        fresh = incoming.join(_read(spark, out_dir, stored, schema).select("event_id"), "event_id", "left_anti")
+        added = _write(fresh.select(*schema.names), out_dir, "events", f"events/{batch_id}", "ts_us", "ts_us")
     finally:
         incoming.unpersist()
 
+    gap = idle_seconds * MICROS
+    new = sessions_from_events(_read(spark, out_dir, added, schema), idle_seconds)
+    near = {r["day"] for r in new.select(F.explode(F.sequence(
+        _day(F.col("start_us") - gap), _day(F.col("last_us") + gap))).alias("day")).distinct().collect()}
+    touched = [p for p in before if p.kind == "sessions" and any(p.day <= day <= p.last_day for day in near)]
+    merged = merge_sessions(new.unionByName(_read(spark, out_dir, touched, SESSIONS_SCHEMA)), idle_seconds)
+    sessions = _write(merged, out_dir, "sessions", f"sessions/{batch_id}", "start_us", "last_us")
+
+    parts = [p for p in before if p not in touched] + added + sessions
+    folders = Counter(p.day for p in parts if p.kind == "events")
+    spread = [p for p in parts if p.kind == "events" and folders[p.day] > most_folders]
+    if spread:
+        parts = [p for p in parts if p not in spread] + _write(
+            _read(spark, out_dir, spread, schema), out_dir, "events", f"events/{batch_id}-merged", "ts_us", "ts_us")
+    _publish(spark, out_dir, batch_id, parts)
+
 
 def start_activity_sessions(spark: SparkSession, source_path: str, out_dir: str, checkpoint: str,
-                            schema, available_now: bool = True, max_files_per_trigger: int | None = None,
-                            buckets: int = 64):
+                            schema, available_now: bool = True, max_files_per_trigger: int | None = None):
+    """Start the stream over Parquet files of the activity log found at `source_path`."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(source_path)
     writer = (stream.writeStream
-              .foreachBatch(lambda df, batch_id: process_activity_batch(df, batch_id, out_dir, buckets))
+              .foreachBatch(lambda df, batch_id: process_activity_batch(df, batch_id, out_dir))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def stored_sessions(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/sessions").select(*SESSION_COLUMNS)
+def stored_sessions(spark: SparkSession, out_dir: str, idle_seconds: int = SESSION_IDLE_SECONDS) -> DataFrame:
+    """The sessions of the latest published version; none before the first."""
+    versions = _published(spark, out_dir, "*")
+    parts = version_parts(spark, out_dir, max(versions)) if versions else []
+    return session_table(_read(spark, out_dir, [p for p in parts if p.kind == "sessions"], SESSIONS_SCHEMA),
+                         idle_seconds)

@@ -62,6 +62,20 @@ def test_conflicts_equal_sequential_loop(spark, seed):
     assert {r["request_seq"]: r["outcome"] for r in got} == sequential_outcomes(reqs, accounts)
 
 
+def test_plan_does_not_grow_with_conflict_chain(spark):
+    def chain(length):
+        # Request n shares its email with the one before it and its id with the one after, or
+        # the other way round, so each is decided only once the one before it is.
+        reqs = [{"request_seq": n, "full_name": "Test Name", "employee_id": f"ID-{n // 2:03d}",
+                 "email": f"user{(n + 1) // 2}@example.com", "department": "Sales"} for n in range(length)]
+        outcome = acc.resolve_signup_conflicts(
+            spark.createDataFrame(reqs), spark.createDataFrame([], "email string, employee_id string"))
+        assert {r["request_seq"]: r["outcome"] for r in outcome.collect()} == sequential_outcomes(reqs, [])
+        return outcome._jdf.queryExecution().optimizedPlan().toString().count("\n")
+
+    assert chain(30) == chain(3)
+
+
 def brute_sessions(events, gap=policy.SESSION_IDLE_SECONDS):
     by_user = {}
     for user, eid, ts in {(u, e, t) for u, e, t in events if u is not None}:

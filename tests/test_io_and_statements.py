@@ -42,10 +42,10 @@ def test_statements_fill_and_escape(spark):
         [(1, "en", "html", "<p>{employee_name}: {total_score}</p>{literal}"),
          (2, "en", "text", "{employee_name} {email} {{employee_name}}")],
         "template_id long, locale string, channel string, body string")
-    for limit in (1000, 0):  # compiled on the driver, and filled entirely in Spark
-        got = {r["template_id"]: r["statement"] for r in statements(cards, templates, limit).collect()}
-        assert got[1] == "<p>Ann &lt;b&gt;&amp;&lt;/b&gt;: 91.0</p>{literal}"
-        assert got[2] == "Ann <b>&</b> ann@example.com {Ann <b>&</b>}"
+    got = {r["template_id"]: r["statement"] for r in statements(cards, templates).collect()}
+    assert got[1] == "<p>Ann &lt;b&gt;&amp;&lt;/b&gt;: 91.0</p>{literal}"
+    assert got[2] == "Ann <b>&</b> ann@example.com {Ann <b>&</b>}"
+    assert statements(cards, templates.limit(0)).collect() == []
 
 
 def test_role_scoped_rows_per_viewer_role(spark):

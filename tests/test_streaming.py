@@ -1,10 +1,14 @@
 """Streaming jobs equal their batch counterparts, also across a stop and restart."""
 
+import datetime as dt
+
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import tables
 from meritspark.operators.activity import activity_sessions
 from meritspark.plans.analysis import scored_roster
+from meritspark.streaming import activity_sessions as stream
 from meritspark.streaming.activity_sessions import start_activity_sessions, stored_sessions
 from meritspark.streaming.snapshot_refresh import latest_analysis, start_snapshot_refresh
 
@@ -61,8 +65,6 @@ def test_snapshot_refresh_keeps_latest_snapshot(spark, scratch_dir):
 
 
 def test_late_event_merges_stored_sessions(spark, scratch_dir):
-    import datetime as dt
-
     t0 = dt.datetime(2026, 2, 1, 23, 30)
 
     def minutes(m):
@@ -86,3 +88,51 @@ def test_late_event_merges_stored_sessions(spark, scratch_dir):
     assert got == [("u1", minutes(0), 3), ("u1", minutes(2000), 1), ("u2", minutes(5), 1)]
     everything = spark.createDataFrame([r for rows in deliveries for r in rows], schema)
     assert _session_rows(stored_sessions(spark, out)) == _session_rows(activity_sessions(everything))
+
+
+LOG = "event_id long, user_id string, event_ts timestamp, received_ts timestamp"
+
+
+def _log(spark, *events):
+    """Events (event_id, user_id, hours since 1 February), received at once."""
+    times = [(e, u, dt.datetime(2026, 2, 1) + dt.timedelta(hours=h)) for e, u, h in events]
+    return spark.createDataFrame([(e, u, t, t) for e, u, t in times], LOG)
+
+
+def test_batch_rewrites_only_days_it_touches(spark, scratch_dir):
+    first = _log(spark, (1, "u1", 10), (2, "u1", 23.8), (3, "u2", 60), (4, "u2", 100))
+    late = _log(spark, (5, "u1", 24.2), (3, "u2", 60))  # goes on past midnight; a repeated event
+    stream.process_activity_batch(first, 0, scratch_dir)
+    stream.process_activity_batch(late, 1, scratch_dir)
+    day = (dt.date(2026, 2, 1) - dt.date(1970, 1, 1)).days
+    held = {p.day - day: p.folder for p in stream.version_parts(spark, scratch_dir, 1) if p.kind == "sessions"}
+    assert held == {0: "sessions/1", 2: "sessions/0", 4: "sessions/0"}
+    assert _session_rows(stored_sessions(spark, scratch_dir)) == _session_rows(
+        activity_sessions(first.unionByName(late)))
+
+
+def test_failed_batch_loses_nothing(spark, scratch_dir, monkeypatch):
+    first, second = _log(spark, (1, "u1", 1), (2, "u2", 30)), _log(spark, (3, "u1", 1.5), (4, "u3", 31))
+    stream.process_activity_batch(first, 0, scratch_dir)
+
+    def fail(*args):
+        raise OSError("storage went away")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(stream, "_publish", fail)
+        with pytest.raises(OSError):
+            stream.process_activity_batch(second, 1, scratch_dir)
+    assert _session_rows(stored_sessions(spark, scratch_dir)) == _session_rows(activity_sessions(first))
+    for _ in range(2):  # the restart repeats the batch; repeating a published one changes nothing
+        stream.process_activity_batch(second, 1, scratch_dir)
+        assert _session_rows(stored_sessions(spark, scratch_dir)) == _session_rows(
+            activity_sessions(first.unionByName(second)))
+
+
+def test_events_of_a_day_are_merged_into_one_folder(spark, scratch_dir):
+    batches = [_log(spark, (n, "u1", n), (1, "u1", 1)) for n in range(1, 5)]
+    for number, batch in enumerate(batches):
+        stream.process_activity_batch(batch, number, scratch_dir, most_folders=2)
+    events = [p.folder for p in stream.version_parts(spark, scratch_dir, 3) if p.kind == "events"]
+    assert sorted(events) == ["events/2-merged", "events/3"]
+    assert sum(r["events"] for r in stored_sessions(spark, scratch_dir).collect()) == 4
