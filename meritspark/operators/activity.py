@@ -91,6 +91,66 @@ def session_summary_by_role(sessions: DataFrame, accounts: DataFrame,
                  F.avg(length).alias("avg_session_seconds")))
 
 
+def session_routes(activity: DataFrame, accounts: DataFrame,
+                   idle_seconds: int = SESSION_IDLE_SECONDS, bucket_seconds: int = 3600) -> DataFrame:
+    """The steps of each session: unbroken runs of events on one route, counted from 1.
+
+    A shared account's session can hold a large share of all events, so steps are counted
+    within (user, time bucket) pieces. A second window over one row per piece tells how many
+    steps came before each piece and which session was open when it began.
+    """
+    piece = ["user_id", "_bucket"]
+    events = (activity.where(F.col("user_id").isNotNull())
+              .select("user_id", "event_id", "route", F.unix_micros("event_ts").alias("ts_us"))
+              .withColumn("_bucket", F.floor(F.col("ts_us") / F.lit(bucket_seconds * MICROS)).cast("long"))
+              .repartition(*piece).dropDuplicates([*piece, "event_id"]))
+    in_piece = Window.partitionBy(*piece).orderBy("ts_us", "event_id")
+    so_far = in_piece.rowsBetween(Window.unboundedPreceding, 0)
+    pieces = Window.partitionBy("user_id").orderBy("_bucket")
+    earlier = pieces.rowsBetween(Window.unboundedPreceding, -1)
+
+    event = F.struct("ts_us", "event_id", "route")
+    ends = (events.groupBy(*piece).agg(F.max(event).alias("_end"))
+            .select(*piece, F.lag("_end").over(pieces).alias("_before")))
+    opens = F.col("_prev").isNull() | (F.col("ts_us") - F.col("_prev.ts_us") > idle_seconds * MICROS)
+    moves = opens | ~F.col("route").eqNullSafe(F.col("_prev.route"))
+    session = F.struct(F.col("_step").alias("step"), F.col("ts_us").alias("start_us"))
+    runs = (events.join(ends, piece)
+            .withColumn("_prev", F.coalesce(F.lag(event).over(in_piece), F.col("_before")))
+            .withColumn("_moves", moves.cast("int"))
+            .withColumn("_step", F.sum("_moves").over(so_far))
+            .withColumn("_session", F.last(F.when(opens, session), ignorenulls=True).over(so_far))
+            .groupBy(*piece, "_step", "_session")
+            .agg(F.first("route").alias("route"), F.min("ts_us").alias("ts_us"), F.count(F.lit(1)).alias("events")))
+
+    def moved(session: Column) -> Column:
+        return F.when(session.isNotNull(), F.struct(
+            (session["step"] + F.col("_offset")).alias("step"), session["start_us"].alias("start_us")))
+
+    offsets = (runs.groupBy(*piece).agg(F.max("_step").alias("_steps"), F.max("_session").alias("_latest"))
+               .withColumn("_offset", F.coalesce(F.sum("_steps").over(earlier), F.lit(0)))
+               .withColumn("_latest", moved(F.col("_latest")))
+               .select(*piece, "_offset", F.last("_latest", ignorenulls=True).over(earlier).alias("_open")))
+    steps = (runs.join(offsets, piece)
+             .withColumn("_session", F.coalesce(moved(F.col("_session")), F.col("_open")))
+             .groupBy("user_id", F.col("_session.start_us").alias("start_us"),
+                      (F.col("_step") + F.col("_offset") - F.col("_session.step") + 1).alias("step"))
+             .agg(F.first("route").alias("route"), F.min("ts_us").alias("ts_us"), F.sum("events").alias("events")))
+    return steps.join(accounts.select("user_id", "role"), "user_id", "left").select(
+        "user_id", F.timestamp_micros("start_us").alias("session_start"), "step", "role", "route",
+        F.timestamp_micros("ts_us").alias("entered_at"), "events")
+
+
+def scorecard_reach(rewarded: DataFrame, activity: DataFrame) -> DataFrame:
+    """Per earned badge, how many of the `rewarded` accounts (user_id, badge_earned) opened
+    their scorecard and how often. Repeated deliveries of an event count once."""
+    views = (activity.where(F.col("event_type") == "scorecard_view").groupBy("user_id")
+             .agg(F.count_distinct("event_id").alias("_views")))
+    return (rewarded.join(views, "user_id", "left").groupBy("badge_earned")
+            .agg(F.count(F.lit(1)).alias("accounts"), F.count_if(F.col("_views") > 0).alias("viewers"),
+                 F.coalesce(F.sum("_views"), F.lit(0)).cast("long").alias("views")))
+
+
 def route_daily_usage(activity: DataFrame) -> DataFrame:
     """Distinct events and distinct known users per UTC day, route and event type."""
     return (activity.groupBy(utc_date(F.col("event_ts")).alias("day"), "route", "event_type")

@@ -154,3 +154,22 @@ SNAPSHOT_TIER_MIX_SQL = (
     "SELECT snapshot_id, department, badge_earned, lines, "
     "lines / sum(lines) OVER (PARTITION BY snapshot_id, department) AS share FROM c"
 )
+
+SESSION_ROUTE_PATHS_SQL = """
+WITH events AS (
+  SELECT DISTINCT user_id, event_id, event_ts, route FROM activity_log WHERE user_id IS NOT NULL),
+opened AS (
+  SELECT *, coalesce(event_ts - lag(event_ts) OVER w > INTERVAL 45 MINUTE, true) AS opens
+  FROM events WINDOW w AS (PARTITION BY user_id ORDER BY event_ts, event_id)),
+sessions AS (
+  SELECT *, count_if(opens) OVER (PARTITION BY user_id ORDER BY event_ts, event_id) AS session FROM opened),
+moved AS (
+  SELECT *, opens OR route IS DISTINCT FROM lag(route) OVER w AS moves, min(event_ts) OVER w AS session_start
+  FROM sessions WINDOW w AS (PARTITION BY user_id, session ORDER BY event_ts, event_id)),
+steps AS (
+  SELECT *, count_if(moves) OVER (PARTITION BY user_id, session ORDER BY event_ts, event_id) AS step FROM moved)
+SELECT s.user_id, s.session_start, s.step::BIGINT AS step, a.role, s.route,
+       min(s.event_ts) AS entered_at, count(*) AS events
+FROM steps s LEFT JOIN accounts a ON a.user_id = s.user_id
+GROUP BY ALL
+"""

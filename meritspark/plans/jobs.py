@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import policy
@@ -18,8 +18,8 @@ from ..operators.cleaning import CLEANED_COLUMNS, clean_metrics
 from ..policy import DEFAULT_POLICY, RewardPolicy
 from ..sources.accounts import PUBLIC_FIELDS, read_account_store, write_account_store
 from ..sources.exports import read_csv_text, write_csv
-from ..sources.roster import require_columns
-from .analysis import ANALYSIS_COLUMNS, EXPORT_COLUMNS, RosterAnalysis, analyse_roster
+from ..sources.roster import read_roster, require_columns
+from .analysis import ANALYSIS_COLUMNS, EXPORT_COLUMNS, RosterAnalysis, analyse_roster, scored_roster
 
 INGEST_COLUMNS = ("line_no", "employee_id", "employee_name", "department", "role") + \
     CLEANED_COLUMNS + ("badge_history",)
@@ -145,3 +145,14 @@ def seed_account_store(accounts: DataFrame, store_path: str, mode: str = "overwr
     """Overwrite the store with `accounts`, or seed it only when none exists; read it back."""
     write_account_store(accounts, store_path, mode)
     return read_account_store(accounts.sparkSession, store_path).select(*PUBLIC_FIELDS)
+
+
+def analyse_roster_file(spark: SparkSession, path: str) -> DataFrame:
+    """Scores, badges and review flags of a plain CSV roster, by the records' position from 1.
+
+    A file without a required column stops the job with an error that names all such columns."""
+    roster = require_columns(read_roster(spark, path, "csv"))
+    # Lines are counted with the header, records without it.
+    return scored_roster(roster).select(
+        (F.col("line_no") - 1).alias("record_no"), "employee_id", "employee_name", "department", "total_score",
+        "reward_points", "badge_earned", "anomaly_flags", "needs_manager_review")

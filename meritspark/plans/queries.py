@@ -321,6 +321,16 @@ def activity_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.activity_sessions(_activity(spark, tables_dir))
 
 
+def session_route_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The routes visited in each session, in order, to see how people move between pages."""
+    return activity.session_routes(_activity(spark, tables_dir), _accounts(spark, tables_dir))
+
+
+def scorecard_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many employees with each badge have opened their scorecard, to find unseen rewards."""
+    return activity.scorecard_reach(account_rewards(spark, tables_dir), _activity(spark, tables_dir))
+
+
 def session_summary_by_role(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.session_summary_by_role(activity.activity_sessions(_activity(spark, tables_dir)),
                                             _accounts(spark, tables_dir))

@@ -51,3 +51,33 @@ def test_refused_pages(spark):
     assert sorted((str(r.user_id), r.message.split()[0], r.role, r.attempts, r.first_attempt, r.last_attempt) for r in got) == [
         ("None", "Please", None, 1, at[2], at[2]), ("u1", "Manager", "employee", 2, at[0], at[3]),
         ("u2", "Employee", "manager", 1, at[4], at[4])]
+
+
+def test_scorecard_reach_counts_repeated_views_once(spark):
+    from meritspark.operators.activity import scorecard_reach
+
+    # Invented accounts and events.
+    rewarded = spark.createDataFrame([("u1", "Gold"), ("u2", "Gold"), ("u3", "None yet")], "user_id string, badge_earned string")
+    log = spark.createDataFrame(
+        [(1, "u1", "scorecard_view"), (1, "u1", "scorecard_view"), (2, "u1", "scorecard_view"), (3, "u2", "login"),
+         (4, None, "scorecard_view")], "event_id long, user_id string, event_type string")
+    assert sorted(map(tuple, scorecard_reach(rewarded, log).collect())) == [("Gold", 2, 1, 2), ("None yet", 1, 0, 0)]
+
+
+def test_routes_of_a_session_across_hours(spark):
+    import datetime as dt
+
+    from meritspark.operators.activity import session_routes
+
+    def at(minute):
+        return dt.datetime(2026, 2, 1, 8) + dt.timedelta(minutes=minute)
+
+    # Invented visits: one session over three hours, then another after a long pause.
+    visits = [(1, "/a", 50), (2, "/a", 65), (3, "/b", 70), (4, "/b", 110), (5, "/b", 130), (6, "/a", 131),
+              (6, "/a", 131), (7, "/a", 300), (8, None, 301)]
+    log = spark.createDataFrame([(e, "u1", r, at(m)) for e, r, m in visits],
+                                "event_id long, user_id string, route string, event_ts timestamp")
+    accounts = spark.createDataFrame([("u1", "manager")], "user_id string, role string")
+    got = sorted((r.session_start, r.step, r.route, r.entered_at, r.events) for r in session_routes(log, accounts).collect())
+    assert got == [(at(50), 1, "/a", at(50), 2), (at(50), 2, "/b", at(70), 3), (at(50), 3, "/a", at(131), 1),
+                   (at(300), 1, "/a", at(300), 1), (at(300), 2, None, at(301), 1)]

@@ -53,6 +53,7 @@ CASES = {
                                       ["line_no"]),
     "role_scoped_rows": (q.role_scoped_rows, acs.ROLE_SCOPED_ROWS_SQL, ["line_no"]),
     "signup_validation": (q.signup_validation, acs.SIGNUP_VALIDATION_SQL, ["request_seq"]),
+    "session_route_paths": (q.session_route_paths, acs.SESSION_ROUTE_PATHS_SQL, ["user_id", "session_start", "step"]),
     "activity_sessions": (q.activity_sessions, acs.ACTIVITY_SESSIONS_SQL, ["user_id", "session_start"]),
     "session_summary_by_role": (q.session_summary_by_role, acs.SESSION_SUMMARY_BY_ROLE_SQL, ["role"]),
     "route_daily_usage": (q.route_daily_usage, acs.ROUTE_DAILY_USAGE_SQL, ["day", "route", "event_type"]),
