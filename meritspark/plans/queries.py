@@ -21,7 +21,7 @@ from ..operators import scorecards as cards
 from ..session import checkpoint_dir, new_output_path
 from ..sources.accounts import scan_accounts
 from ..sources.roster import missing_columns, missing_columns_message
-from ..sources.tables import read_table, table_path
+from ..sources.tables import read_table, stream_path
 from . import jobs
 from .analysis import analyse_roster, analyse_with_centres, kmeans_centres_table, scored_roster
 
@@ -439,7 +439,7 @@ def snapshot_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     checkpoint_dir(spark)
     schema = read_table(spark, tables_dir, "roster_snapshots", spread=False).schema
     out, cp = new_output_path(spark, "snapshot_refresh"), new_output_path(spark, "snapshot_refresh_progress")
-    query = start_snapshot_refresh(spark, table_path(tables_dir, "roster_snapshots"), out, cp, schema)
+    query = start_snapshot_refresh(spark, stream_path(tables_dir, "roster_snapshots"), out, cp, schema)
     query.awaitTermination()
     return latest_analysis(spark, out).select(
         "snapshot_id", "line_no", "employee_id", "total_score", "reward_points", "badge_earned",
@@ -453,7 +453,7 @@ def activity_sessions_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     checkpoint_dir(spark)
     schema = read_table(spark, tables_dir, "activity_log", spread=False).schema
     out, cp = new_output_path(spark, "activity_sessions"), new_output_path(spark, "activity_sessions_progress")
-    query = start_activity_sessions(spark, table_path(tables_dir, "activity_log"), out, cp, schema)
+    query = start_activity_sessions(spark, stream_path(tables_dir, "activity_log"), out, cp, schema)
     query.awaitTermination()
     return stored_sessions(spark, out)
 

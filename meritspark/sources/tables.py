@@ -9,6 +9,11 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(tables_dir: str, name: str) -> str:
+    """A table's path for a stream: as a pattern, it may be one file or a folder of files."""
+    return f"{tables_dir.rstrip('/')}/{name}.parque[t]"
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = False) -> DataFrame:
     """Read one table with its scan partitioning.
 
