@@ -99,7 +99,7 @@ def with_copies(docs: DataFrame, rates: DataFrame) -> DataFrame:
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1),
                 most_repeats: float = 3) -> DataFrame:
-    """The mixed corpus: each document as often as the mix takes it, columns as they came."""
-    taken = with_copies(docs, source_rates(docs, weights, most_repeats)).filter("copies > 0")
-    return (taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-            .select(*docs.columns))
+    """The mixed corpus: each document as often as the mix takes it, all columns as they came."""
+    whole = docs.select("doc_id", "text", "source", F.struct("*").alias("row"))
+    taken = with_copies(whole, source_rates(docs, weights, most_repeats)).filter("copies > 0")
+    return taken.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
