@@ -8,7 +8,7 @@ size is bounded by the number of centres.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -181,3 +181,30 @@ def settle_centres(points: DataFrame, centres, k: int, tolerance: float = 1e-10,
                              float(sum(r["cost"] for r in groups)))
         centres = means
     raise RuntimeError(f"peer-group centres did not settle in {max_steps} steps")
+
+
+def mean_separation(points: DataFrame, centres) -> float:
+    """How clearly lines belong to their group, from 0 to 1: the mean over all lines of how much
+    nearer the nearest centre is than the second-nearest, as a share of the latter."""
+    nearest = F.array_sort(F.array(*[F.sqrt(squared_distance(c)) for c in centres]))
+    first, second = F.get(nearest, F.lit(0)), F.get(nearest, F.lit(1))
+    return points.select(F.avg((second - first) / second)).first()[0]
+
+
+def compare_group_counts(points: DataFrame, counts: range = range(2, 9), rules: RewardPolicy = DEFAULT_POLICY
+                         ) -> dict[int, tuple[PeerModel, float]]:
+    """For each number of groups up to that of different points, the fitted model and its
+    separation. More groups never fit worse: where all starts did, the groups of the model
+    before are kept and one more is split off."""
+    points = points.select(*S_COLS).persist()
+    try:
+        different = points.distinct().limit(max(counts)).count()
+        models, before = {}, None
+        for k in (k for k in counts if k <= different):
+            model = fit_kmeans(points, replace(rules, n_clusters=k))
+            if before and model.cost > before.cost:
+                model = settle_centres(points, before.centres, k)
+            models[k], before = (model, mean_separation(points, model.centres)), model
+        return models
+    finally:
+        points.unpersist()

@@ -212,6 +212,20 @@ def kmeans_fit(spark: SparkSession, tables_dir: str, k: int = 3, starts: int = 1
     return kmeans_centres_table(spark, peers.fit_kmeans(_scored(spark, tables_dir), rules))
 
 
+def peer_group_count_choice(spark: SparkSession, tables_dir: str, starts: int = 10) -> DataFrame:
+    """Fits of two to eight peer groups side by side. `chosen` marks the number of groups that
+    separates the lines most clearly, the smallest such number if several do."""
+    rules = replace(policy.DEFAULT_POLICY, kmeans_starts=starts)
+    models = peers.compare_group_counts(_scored(spark, tables_dir), rules=rules)
+    best = max(models, key=lambda k: (models[k][1], -k), default=None)
+    rows = [(k, group, *map(float, centre), members, model.cost, separation, k == best)
+            for k, (model, separation) in models.items()
+            for group, (centre, members) in enumerate(zip(model.centres, model.members))]
+    return spark.createDataFrame(
+        rows, "k int, fairness_cluster int, center_attendance double, center_completion double, "
+              "center_feedback double, members long, cost double, separation double, chosen boolean")
+
+
 def peer_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analyse_roster(_roster(spark, tables_dir)).analysis.select(
         "line_no", "fairness_cluster", "fairness_group")
