@@ -187,8 +187,10 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = 10_000) -> Toxici
     chosen = (labels.filter("toxic is not null and doc_id is not null").select("doc_id", "toxic")
               .orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(sample_rows))
     # The sample is bounded, so it can go to every task and the texts stay where they are.
-    texts = stage(docs.join(F.broadcast(chosen), "doc_id").select(
-        F.col("toxic").cast("int"), text_or_empty(F.col("text")).alias("text")), "labelled-texts")
+    # Rows that repeat a doc_id give one text, or a common id would outweigh the other labels.
+    text = text_or_empty(F.col("text"))
+    texts = stage(docs.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", F.col("toxic").cast("int"))
+                  .agg(F.min_by(text, F.xxhash64(text)).alias("text")).drop("doc_id"), "labelled-texts")
     sizes = {r["toxic"]: r["count"] for r in texts.groupBy("toxic").count().collect()}
     lean = _lean(texts, sizes.get(1, 0), sizes.get(0, 0))
     telling = np.abs(lean) > TELLING
