@@ -1,6 +1,7 @@
 """Finding benchmark passages in documents by SimHash over item-sized windows.
 
-A window slides over each document for each length that benchmark items have. Its 64-bit
+A window slides over each document for each length that benchmark items have; a document
+somewhat shorter than an item is one window as a whole. Its 64-bit
 fingerprint is compared with those of the items of that length: cut in blocks, any two
 fingerprints within the distance have a block in which they differ by few bits, so items are
 indexed under every such variation of their blocks and windows look up their own. The
@@ -121,8 +122,9 @@ def _is_set(table: np.ndarray, slots: np.ndarray) -> np.ndarray:
 
 def _window_finder(tables, lengths: list[int], similarity: float):
     """Windows in which enough shingles belong to items of the window's length."""
-    # Equally long texts with this overlap ratio have so large a part of their shingles in common.
-    part = 2 * similarity / (1 + similarity)
+    def least_common(size, length: int):
+        """Shingles that a window and an item of these sizes share at the required overlap ratio."""
+        return similarity * (size + length) / (1 + similarity)
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         any_item, by_length = tables.value
@@ -131,17 +133,20 @@ def _window_finder(tables, lengths: list[int], similarity: float):
             hits = np.concatenate(([0], np.cumsum(_is_set(any_item, _table_slots(shingles)))))
             last = np.minimum(np.maximum(ends[1:] - SHINGLE + 1, ends[:-1]), len(shingles))
             begin = np.minimum(ends[:-1], last)
-            for row in np.flatnonzero(hits[last] - hits[begin] >= part * lengths[0]):
+            enough = least_common(np.minimum(last - begin, lengths[0]), lengths[0])
+            for row in np.flatnonzero(hits[last] - hits[begin] >= enough):
                 own = shingles[begin[row]:last[row]]
                 near = np.concatenate(([0], np.cumsum(_is_set(any_item, _table_slots(own)))))
                 for length in lengths:
-                    if length > len(own):
+                    size = min(length, len(own))
+                    enough = least_common(size, length)
+                    if size < enough:
                         break
-                    if (near[length:] - near[:-length]).max() < part * length:
+                    if (near[size:] - near[:-size]).max() < enough:
                         continue
                     same = np.concatenate(([0], np.cumsum(_is_set(by_length, _table_slots(own, length)))))
-                    for at in np.flatnonzero(same[length:] - same[:-length] >= part * length):
-                        window = own[at:at + length]
+                    for at in np.flatnonzero(same[size:] - same[:-size] >= enough):
+                        window = own[at:at + size]
                         rows.append((keys[int(row)].as_py(), at, length, _simhash(window), _numbered(window)))
                     if len(rows) > 5_000:
                         yield _rows(rows, _SCHEMA)
@@ -197,14 +202,15 @@ def benchmark_passages(docs: DataFrame, items: DataFrame, similarity: float = 0.
     close = (looked_up.join(index, ["length", "block", "value"])
              .filter(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_print"))) <= DISTANCE)
              .select("window", "length", "item_id").distinct())
+    found, wanted = F.size("shingles"), F.size("item_shingles")
     common = F.size(F.array_intersect("shingles", "item_shingles"))
     matched = stage(
-        close.join(different.select("window", "shingles"), "window")
+        close.join(different.select("window", "length", "shingles"), ["window", "length"])
         .join(indexed.select("item_id", "length", F.col("shingles").alias("item_shingles")), ["item_id", "length"])
-        .withColumn("similarity", common / (2 * F.col("length") - common))
+        .withColumn("similarity", common / (found + wanted - common))
         .filter(F.col("similarity") >= similarity)
         .select("window", "item_id", "similarity").distinct(), "benchmark-matches")
-    best = F.max_by(F.struct("start", "length"), F.struct("similarity", -F.col("start")))
+    best = F.max_by(F.struct("start", found.alias("length")), F.struct("similarity", -F.col("start")))
     return (windows.join(matched, "window").groupBy("doc_id", "item_id")
             .agg(best.alias("at"), F.max("similarity").alias("similarity"))
             .select("doc_id", "item_id", "at.start", (F.col("at.length") + SHINGLE - 1).alias("words"),
