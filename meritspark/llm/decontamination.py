@@ -27,8 +27,8 @@ from .staging import stage
 from .text import text_or_empty
 
 SHINGLE = 5
-#: Fingerprints within this distance meet: five blocks, one with at most two differing bits.
-DISTANCE, BLOCKS = 14, 5
+#: Fingerprints within this distance meet: five blocks, one with at most three differing bits.
+DISTANCE, BLOCKS = 19, 5
 TABLE_BITS = 24
 
 _WORD_BREAK = r"[^\p{L}\p{N}]+"
