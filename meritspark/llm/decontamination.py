@@ -124,7 +124,7 @@ def _window_finder(tables, lengths: list[int], similarity: float):
     """Windows in which enough shingles belong to items of the window's length."""
     def least_common(size, length: int):
         """Shingles that a window and an item of these sizes share at the required overlap ratio."""
-        return similarity * (size + length) / (1 + similarity)
+        return np.ceil(similarity * (size + length) / (1 + similarity) - 1e-9)
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         any_item, by_length = tables.value
