@@ -259,14 +259,13 @@ def _symbols(vocabulary: Vocabulary, tokens: np.ndarray) -> tuple[np.ndarray, np
             np.where(common, vocabulary.counts[at], 0))
 
 
-def fit(docs: DataFrame, vocabulary: Vocabulary, share: float = 0.05, rounds: int = 3) -> Network:
-    """Train on the given share of the documents, chosen by a hash, which grows with the corpus.
+def fit(docs: DataFrame, vocabulary: Vocabulary, rounds: int = 1) -> Network:
+    """Train on every document, once in each round.
 
-    All documents count in the vocabulary, whose counts give the words' likelihoods within the
-    tail classes and the weights that training starts from."""
+    The vocabulary's counts give the words' likelihoods within the tail classes and the weights
+    that training starts from."""
     spark, network = docs.sparkSession, Network.untrained(vocabulary)
-    part = F.pmod(F.xxhash64(F.lit("training"), F.col("doc_id")), F.lit(10_000)) < share * 10_000
-    sample = stage(docs.filter(part).select(token_ids(F.col("text")).alias("tokens")), "training-tokens")
+    texts = docs.select(token_ids(F.col("text")).alias("tokens"))
     known = spark.sparkContext.broadcast(vocabulary)
 
     def trainer(start: np.ndarray, rate: float):
@@ -283,7 +282,7 @@ def fit(docs: DataFrame, vocabulary: Vocabulary, share: float = 0.05, rounds: in
         return train
 
     for turn in range(rounds):
-        trained = sample.mapInArrow(trainer(network.vector, 0.01 / (turn + 1)), "seen bigint, weights array<float>")
+        trained = texts.mapInArrow(trainer(network.vector, 0.01 / (turn + 1)), "seen bigint, weights array<float>")
         mean = (trained.select("seen", F.posexplode("weights").alias("at", "weight")).groupBy("at")
                 .agg((F.sum(F.col("weight") * F.col("seen")) / F.sum("seen")).alias("weight")).toArrow())
         if len(mean):
