@@ -31,6 +31,8 @@ HEAD = HEAD_CLASSES * CLASS_SIZE
 #: Most frequent words whose counts go to every task; others are looked up by a join.
 COMMON = 1 << 18
 WINDOW = 32
+#: Documents that are read in step, sorted by length.
+IN_STEP = 512
 END = 0
 
 
@@ -64,9 +66,17 @@ class Vocabulary:
         return self.total + 0.5 * (self.distinct + 1)
 
 
-def count_tokens(docs: DataFrame) -> DataFrame:
-    """How often each token occurs in all texts: `token`, `uses`."""
-    tokens = docs.select(F.explode(token_ids(F.col("text"))).alias("token"))
+def tokenize(docs: DataFrame) -> DataFrame:
+    """`doc_id` and `tokens` of each document (doc_id, text), stored for the steps that follow.
+
+    A null text has the tokens of an empty one. Other columns are ignored."""
+    return stage(docs.select(F.col("doc_id").cast("long"), token_ids(F.col("text")).alias("tokens")),
+                 "document-tokens")
+
+
+def count_tokens(texts: DataFrame) -> DataFrame:
+    """How often each token occurs in all tokenized texts: `token`, `uses`."""
+    tokens = texts.select(F.explode("tokens").alias("token"))
     return stage(tokens.groupBy("token").agg(F.count(F.lit(1)).alias("uses")), "token-counts")
 
 
@@ -131,7 +141,7 @@ class Network:
         gates = 1 / (1 + np.exp(-(fed[:, :2 * HIDDEN] + kept[:, :2 * HIDDEN])))
         keep, reset = gates[:, :HIDDEN], gates[:, HIDDEN:]
         new = np.tanh(fed[:, 2 * HIDDEN:] + reset * kept[:, 2 * HIDDEN:])
-        return new + keep * (state - new), (state, symbols, keep, reset, new, kept[:, 2 * HIDDEN:])
+        return new + keep * (state - new), (state, keep, reset, new, kept[:, 2 * HIDDEN:])
 
 
 def _log_chances(logits: np.ndarray, chosen: np.ndarray, with_error: bool) -> tuple[np.ndarray, np.ndarray | None]:
@@ -188,34 +198,47 @@ def _windows(symbols: np.ndarray, begins: np.ndarray, sizes: np.ndarray) -> Iter
         yield symbols[np.where(real, begins[:rows] + steps, begins[:rows])], real
 
 
+def _window_slope(network: Network, state: np.ndarray, window: np.ndarray,
+                  real: np.ndarray) -> tuple[Network, np.ndarray]:
+    """Gradients of the negated log-likelihood of one window's real symbols (time x documents),
+    and the state after it. What lies before the window counts as given."""
+    states, tape = [], []
+    for row in window:
+        states.append(state)
+        state, used = network.step(state, row)
+        tape.append(used)
+    slope = Network()
+    before = np.concatenate(states)
+    pull = np.zeros_like(before)
+    kept = np.flatnonzero(real.ravel())
+    pulled = np.zeros((len(kept), HIDDEN), np.float32)
+    _log_likelihood(network, before[kept], window.ravel()[kept], (slope, pulled))
+    pull[kept] = pulled
+    later = np.zeros_like(state)
+    on_inputs = np.empty((len(tape), len(state), 3 * HIDDEN), np.float32)
+    for at in range(len(tape) - 1, -1, -1):
+        old, keep, reset, new, kept_new = tape[at]
+        on_new = later * (1 - keep) * (1 - new ** 2)
+        gates = np.hstack([later * (old - new) * keep * (1 - keep), on_new * kept_new * reset * (1 - reset)])
+        on_state = np.hstack([gates, on_new * reset])
+        on_inputs[at, :, :2 * HIDDEN], on_inputs[at, :, 2 * HIDDEN:] = gates, on_new
+        slope.state += old.T @ on_state
+        later = later * keep + on_state @ network.state.T + pull[at * len(old):(at + 1) * len(old)]
+    by_symbol = np.argsort(window, axis=None, kind="stable")
+    read = window.ravel()[by_symbol]
+    first = np.flatnonzero(np.diff(read, prepend=-1))
+    slope.inputs[read[first]] = np.add.reduceat(on_inputs.reshape(-1, 3 * HIDDEN)[by_symbol], first)
+    return slope, state
+
+
 def _train(network: Network, symbols: np.ndarray, begins: np.ndarray, sizes: np.ndarray, rate: float,
            moments: np.ndarray, updates: int) -> int:
     """Truncated backpropagation over a few documents; returns the number of updates so far."""
     state = np.zeros((len(sizes), HIDDEN), np.float32)
     for window, real in _windows(symbols, begins, sizes):
-        state, states, tape = state[:window.shape[1]], [], []
-        for row in window:
-            states.append(state)
-            state, used = network.step(state, row)
-            tape.append(used)
-        slope = Network()
-        before = np.concatenate(states)
-        pull = np.zeros_like(before)
-        kept = np.flatnonzero(real.ravel())
-        pulled = np.zeros((len(kept), HIDDEN), np.float32)
-        _log_likelihood(network, before[kept], window.ravel()[kept], (slope, pulled))
-        pull[kept] = pulled
-        later = np.zeros_like(state)
-        for at in range(len(tape) - 1, -1, -1):
-            old, row, keep, reset, new, kept_new = tape[at]
-            on_new = later * (1 - keep) * (1 - new ** 2)
-            gates = np.hstack([later * (old - new) * keep * (1 - keep), on_new * kept_new * reset * (1 - reset)])
-            on_state = np.hstack([gates, on_new * reset])
-            np.add.at(slope.inputs, row, np.hstack([gates, on_new]))
-            slope.state += old.T @ on_state
-            later = later * keep + on_state @ network.state.T + pull[at * len(row):(at + 1) * len(row)]
+        slope, state = _window_slope(network, state[:window.shape[1]], window, real)
         updates += 1
-        step = slope.vector / len(kept)
+        step = slope.vector / real.sum()
         moments[0] += 0.1 * (step - moments[0])
         moments[1] += 0.01 * (step ** 2 - moments[1])
         network.vector -= rate * (moments[0] / (1 - 0.9 ** updates)) / (
@@ -259,13 +282,12 @@ def _symbols(vocabulary: Vocabulary, tokens: np.ndarray) -> tuple[np.ndarray, np
             np.where(common, vocabulary.counts[at], 0))
 
 
-def fit(docs: DataFrame, vocabulary: Vocabulary, rounds: int = 1) -> Network:
-    """Train on every document, once in each round.
+def fit(texts: DataFrame, vocabulary: Vocabulary, rounds: int = 1) -> Network:
+    """Train on every tokenized document, once in each round.
 
     The vocabulary's counts give the words' likelihoods within the tail classes and the weights
     that training starts from."""
-    spark, network = docs.sparkSession, Network.untrained(vocabulary)
-    texts = docs.select(token_ids(F.col("text")).alias("tokens"))
+    spark, network = texts.sparkSession, Network.untrained(vocabulary)
     known = spark.sparkContext.broadcast(vocabulary)
 
     def trainer(start: np.ndarray, rate: float):
@@ -274,7 +296,7 @@ def fit(docs: DataFrame, vocabulary: Vocabulary, rounds: int = 1) -> Network:
             moments = np.zeros((2, len(start)), np.float32)
             for batch in batches:
                 symbols = _symbols(known.value, batch.column(0).flatten().to_numpy())[0]
-                for _, begins, sizes in _sorted_groups(batch.column(0), WINDOW):
+                for _, begins, sizes in _sorted_groups(batch.column(0), IN_STEP):
                     updates = _train(own, symbols, begins, sizes, rate, moments, updates)
                 seen += len(symbols)
             if seen:
@@ -282,7 +304,7 @@ def fit(docs: DataFrame, vocabulary: Vocabulary, rounds: int = 1) -> Network:
         return train
 
     for turn in range(rounds):
-        trained = texts.mapInArrow(trainer(network.vector, 0.01 / (turn + 1)), "seen bigint, weights array<float>")
+        trained = texts.select("tokens").mapInArrow(trainer(network.vector, 0.01 / (turn + 1)), "seen bigint, weights array<float>")
         mean = (trained.select("seen", F.posexplode("weights").alias("at", "weight")).groupBy("at")
                 .agg((F.sum(F.col("weight") * F.col("seen")) / F.sum("seen")).alias("weight")).toArrow())
         if len(mean):
@@ -294,13 +316,13 @@ _SCORED = ("doc_id bigint, n_tokens bigint, n_known bigint, base_score double, s
            "rare array<bigint>")
 
 
-def score(docs: DataFrame, counts: DataFrame, vocabulary: Vocabulary, network: Network) -> DataFrame:
-    """Log10 likelihood of every whole text of `docs` (doc_id, text).
+def score(texts: DataFrame, counts: DataFrame, vocabulary: Vocabulary, network: Network) -> DataFrame:
+    """Log10 likelihood of every tokenized text, whole.
 
     Returns doc_id, n_tokens, n_known (tokens that the corpus has), base_score (each token by
     its smoothed corpus count alone) and score (the model's), one row per input row. An empty
-    or null text is its end alone. Other columns are ignored."""
-    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, network.vector))
+    or null text is its end alone."""
+    shared = texts.sparkSession.sparkContext.broadcast((vocabulary, network.vector))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, vector = shared.value
@@ -317,7 +339,7 @@ def score(docs: DataFrame, counts: DataFrame, vocabulary: Vocabulary, network: N
             tail = symbols >= HEAD
             total = np.zeros(len(sizes))
             total += np.bincount(doc[tail], own[tail] - np.log10(known.tail_sizes[symbols[tail] - HEAD]), len(sizes))
-            for rows, begins, lengths in _sorted_groups(lists, 512):
+            for rows, begins, lengths in _sorted_groups(lists, IN_STEP):
                 state = np.zeros((len(rows), HIDDEN), np.float32)
                 for window, real in _windows(symbols, begins, lengths):
                     state, states = state[:window.shape[1]], []
@@ -335,8 +357,7 @@ def score(docs: DataFrame, counts: DataFrame, vocabulary: Vocabulary, network: N
                  pa.ListArray.from_arrays(ends, pa.array(tokens[rare]))],
                 ["doc_id", "n_tokens", "n_known", "base_score", "score", "rare"])
 
-    ids = docs.select(F.col("doc_id").cast("long"), token_ids(F.col("text")))
-    partly = stage(ids.mapInArrow(scored, _SCORED).withColumn("row", F.monotonically_increasing_id()), "partly-scored")
+    partly = stage(texts.select("doc_id", "tokens").mapInArrow(scored, _SCORED).withColumn("row", F.monotonically_increasing_id()), "partly-scored")
     rare = (partly.select("row", F.explode("rare").alias("token")).join(counts, "token", "left")
             .groupBy("row").agg(F.sum(F.log10(F.coalesce("uses", F.lit(0)) + 0.5)).alias("more"),
                                 F.count("uses").alias("found")))

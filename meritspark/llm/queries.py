@@ -88,11 +88,11 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Likelihood of each document under a language model trained on four folds in five."""
-    docs = read_table(spark, tables_dir, "documents")
-    training = docs.filter(fold(F.col("doc_id")) != 1)
+    texts = language_model.tokenize(read_table(spark, tables_dir, "documents"))
+    training = texts.filter(fold(F.col("doc_id")) != 1)
     counts = language_model.count_tokens(training)
     vocabulary = language_model.read_vocabulary(counts)
     network = language_model.fit(training, vocabulary)
-    return language_model.score(docs, counts, vocabulary, network).select(
+    return language_model.score(texts, counts, vocabulary, network).select(
         "doc_id", (fold(F.col("doc_id")) == 1).alias("held_out"), "n_tokens", "n_known",
         F.lit(vocabulary.total).cast("long").alias("train_tokens"), "base_score", "score")
