@@ -29,9 +29,6 @@ STEM_LETTERS = 5
 #: A passage is two steps of so many words, and the next begins a step later.
 STEP = 25
 LEXICONS = 24
-#: Least standard errors by which a term's use must differ between toxic and clean texts. By
-#: chance alone hardly one of all slots gets there.
-TELLING = 5.0
 #: Repeated exclamation marks, masked words, shouted words and direct address.
 PATTERNS = (r"[!?]{2,}", r"\p{L}[*#@$%]+\p{L}", r"\b\p{Lu}{4,}\b", r"(?i)\byou(?:'re| are)\b")
 
@@ -102,6 +99,15 @@ def _lean(texts: DataFrame, toxic_texts: int, clean_texts: int) -> np.ndarray:
     return lean
 
 
+def _telling(lean: np.ndarray) -> np.ndarray:
+    """The lean of terms that tell, zero for all others.
+
+    By chance alone hardly one of the terms in use leans further than the bar, which is lower
+    for a small sample with few different terms."""
+    bar = np.sqrt(2 * np.log(max(np.count_nonzero(lean), 2)))
+    return np.where(np.abs(lean) > bar, lean, 0.0)
+
+
 def _telling_uses(wanted: np.ndarray):
     """The `wanted` slots that each text uses, with the passage of the text that does."""
     def uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,7 +147,7 @@ def _lexicon_votes(row, slots, lean: np.ndarray, rows: int) -> np.ndarray:
     and of as many that lean to clean ones. A lexicon without a term in the text abstains."""
     votes = []
     for side in (1, -1):
-        ranked = np.argsort(-side * lean)[:np.count_nonzero(side * lean > TELLING)]
+        ranked = np.argsort(-side * lean)[:np.count_nonzero(side * lean > 0)]
         lexicon = np.full(SLOTS, -1)
         lexicon[ranked] = np.arange(len(ranked)) % LEXICONS
         held = lexicon[slots] >= 0
@@ -183,7 +189,8 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = 10_000) -> Toxici
     """Learn from `labels` (doc_id, toxic 0 or 1) and their texts in `docs` (doc_id, text).
 
     Uses at most `sample_rows` labels, chosen by a hash of their doc_id, and brings only the
-    telling terms of their passages to the driver. Without any labelled text every score is one half."""
+    telling terms of their passages to the driver. Where no term tells, every text scores the share
+    of toxic labels; without any labelled text, one half."""
     chosen = (labels.filter("toxic is not null and doc_id is not null").select("doc_id", "toxic")
               .orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(sample_rows))
     # The sample is bounded, so it can go to every task and the texts stay where they are.
@@ -192,14 +199,15 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = 10_000) -> Toxici
     texts = stage(docs.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", F.col("toxic").cast("int"))
                   .agg(F.min_by(text, F.xxhash64(text)).alias("text")).drop("doc_id"), "labelled-texts")
     sizes = {r["toxic"]: r["count"] for r in texts.groupBy("toxic").count().collect()}
-    lean = _lean(texts, sizes.get(1, 0), sizes.get(0, 0))
-    telling = np.abs(lean) > TELLING
-    if not telling.any():
-        return ToxicityModel(np.zeros(SLOTS, dtype=np.float32), 0.0)
+    toxic_texts, clean_texts = sizes.get(1, 0), sizes.get(0, 0)
+    lean = _telling(_lean(texts, toxic_texts, clean_texts))
+    if not lean.any():
+        odds = (toxic_texts + 1e-3) / (clean_texts + 1e-3)
+        return ToxicityModel(np.zeros(SLOTS, dtype=np.float32), float(np.log(odds)))
 
     patterns = F.array(*[F.least(F.regexp_count("text", F.lit(p)), F.lit(3)) for p in PATTERNS])
     rows = (texts.select("toxic", patterns, *_terms(F.col("text")))
-            .mapInArrow(_telling_uses(telling), "toxic int, patterns array<int>, passages bigint, "
+            .mapInArrow(_telling_uses(lean != 0), "toxic int, patterns array<int>, passages bigint, "
                         "at array<bigint>, slots array<bigint>").toArrow().combine_chunks())
     toxic, passages = rows["toxic"].to_numpy(), rows["passages"].to_numpy()
     begins, lists = np.cumsum(passages) - passages, rows["slots"].combine_chunks()
