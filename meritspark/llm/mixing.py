@@ -2,9 +2,8 @@
 
 Each source's size and its target give a repetition rate. A document is taken floor(rate)
 times, and once more with a probability equal to the fraction. That draw comes from a hash
-of the document and a seed, so reruns take the same copies. Of a few seeds, each source uses
-the one whose draws bring it closest to its target, so that a handful of long documents
-can't push a small source off.
+of the document, so reruns take the same copies. Over many documents a source comes near its
+target; one of a few documents has the right size only on average.
 """
 
 from __future__ import annotations
@@ -18,17 +17,7 @@ from ..operators.ordering import with_position
 from .staging import stage
 from .text import text_or_empty, uniform, word_count
 
-SEEDS = 24
-
-
-def _drawable(docs: DataFrame) -> list[Column]:
-    return [word_count(F.col("text")).alias("size"),
-            F.xxhash64(F.col("doc_id"), text_or_empty(F.col("text"))).alias("draw_key")]
-
-
-def _extra_copy(seed: Column | int) -> Column:
-    """Whether the document's draw gives it one copy more than the whole part of the rate."""
-    return uniform(F.lit(seed), F.col("draw_key")) < F.col("rate") - F.floor("rate")
+SEED = 7
 
 
 def cycled_weights(weights: tuple[float, ...]) -> Column:
@@ -64,22 +53,12 @@ def fill_targets(sizes: DataFrame, weight: Column, most_repeats: float) -> DataF
 
 def source_rates(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1),
                  most_repeats: float = 3) -> DataFrame:
-    """One row per source (null is one) with `source_size` in words, `rank`, `target`, `rate`
-    and the `seed` of its draws. Weights go round the sources in code-point order, null last."""
-    slim = stage(docs.select("source", *_drawable(docs)), "document-sizes")
-    sizes = slim.groupBy("source").agg(F.sum("size").alias("source_size"))
+    """One row per source (null is one) with `source_size` in words, `rank`, `target` and `rate`.
+    Weights go round the sources in code-point order, null last."""
+    sizes = docs.groupBy("source").agg(F.sum(word_count(F.col("text"))).alias("source_size"))
     ranked = with_position(sizes, [F.col("source").asc_nulls_last()], "rank").withColumn(
         "rank", F.col("rank") - 1)
-    rates = stage(fill_targets(ranked, cycled_weights(weights), most_repeats), "source-targets")
-
-    off_target = [F.abs(F.sum(F.col("size") * (F.floor("rate") + _extra_copy(seed).cast("int")))
-                        - F.first("target")).alias(f"off_{seed}") for seed in range(SEEDS)]
-    tried = (_with_rates(slim, rates).groupBy("source").agg(*off_target)
-             .select(F.col("source").alias("_source"), F.array_min(F.array(
-                 *[F.struct(F.col(f"off_{seed}").alias("off"), F.lit(seed).alias("seed"))
-                   for seed in range(SEEDS)]))["seed"].alias("seed")))
-    return stage(rates.join(tried, F.col("source").eqNullSafe(F.col("_source"))).drop("_source"),
-                 "source-rates")
+    return stage(fill_targets(ranked, cycled_weights(weights), most_repeats), "source-rates")
 
 
 def _with_rates(docs: DataFrame, rates: DataFrame) -> DataFrame:
@@ -92,9 +71,11 @@ def with_copies(docs: DataFrame, rates: DataFrame) -> DataFrame:
     """The documents with their size in words, their source's rates and `copies`, how often
     the mix takes each. Rows that repeat a doc_id and text get equal draws; null ids, texts
     and sources take part like other values. Existing columns of these names are replaced."""
-    extra = _extra_copy(F.col("seed")).cast("int")
-    return _with_rates(docs.withColumns(dict(zip(("size", "draw_key"), _drawable(docs)))), rates
-                       ).withColumn("copies", (F.floor("rate") + extra).cast("int")).drop("draw_key")
+    size = word_count(F.col("text"))
+    draw = uniform(F.lit(SEED), F.col("doc_id"), text_or_empty(F.col("text")))
+    extra = (draw < F.col("rate") - F.floor("rate")).cast("int")
+    return _with_rates(docs.withColumn("size", size), rates).withColumn(
+        "copies", (F.floor("rate") + extra).cast("int"))
 
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1),
