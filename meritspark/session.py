@@ -72,6 +72,14 @@ def new_output_path(spark: SparkSession, name: str) -> str:
     return f"{output_root(spark)}/{name}/{uuid.uuid4().hex}"
 
 
+def one_math_thread_per_task(spark: SparkSession) -> None:
+    """Let NumPy use one thread in each task of the functions that are sent out from now on.
+
+    Tasks already fill the cores. By default every task would start as many threads as its
+    executor has cores, which doubles the processor time of small matrix products and more."""
+    spark.sparkContext.environment["OPENBLAS_NUM_THREADS"] = "1"
+
+
 def discard(spark: SparkSession, path: str) -> None:
     """Remove a folder below `new_output_path` that the calling job wrote and no longer reads."""
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
