@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import one_math_thread_per_task
 from .staging import stage
 from .text import fold_case, text_or_empty, words
 
@@ -288,6 +289,7 @@ def fit(texts: DataFrame, vocabulary: Vocabulary, rounds: int = 1) -> Network:
     The vocabulary's counts give the words' likelihoods within the tail classes and the weights
     that training starts from."""
     spark, network = texts.sparkSession, Network.untrained(vocabulary)
+    one_math_thread_per_task(spark)
     known = spark.sparkContext.broadcast(vocabulary)
 
     def trainer(start: np.ndarray, rate: float):
@@ -322,6 +324,7 @@ def score(texts: DataFrame, counts: DataFrame, vocabulary: Vocabulary, network:
     Returns doc_id, n_tokens, n_known (tokens that the corpus has), base_score (each token by
     its smoothed corpus count alone) and score (the model's), one row per input row. An empty
     or null text is its end alone."""
+    one_math_thread_per_task(texts.sparkSession)
     shared = texts.sparkSession.sparkContext.broadcast((vocabulary, network.vector))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
