@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from ..session import new_output_path
 from ..sources.tables import read_table
 from . import (
-    decontamination, exact_dedup, language_model, line_dedup, mixing, near_dedup, secrets, sharding,
-    toxicity)
+    decontamination, exact_dedup, language_model, lexical_search, line_dedup, mixing, near_dedup, secrets,
+    sharding, toxicity, vector_dedup, whitening)
 from .text import fold, text_or_empty
 
 
@@ -96,3 +96,30 @@ def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     return language_model.score(texts, counts, vocabulary, network).select(
         "doc_id", (fold(F.col("doc_id")) == 1).alias("held_out"), "n_tokens", "n_known",
         F.lit(vocabulary.total).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coordinates of each embedding on up to 16 uncorrelated components of variance one, with
+    how much each component explains and how exact the whitening is."""
+    vectors = whitening.on_grid(read_table(spark, tables_dir, "embeddings"))
+    fitted, distinct = whitening.fit(vectors)
+    explained, error, rows = [], 0.0, 0
+    if fitted:
+        explained = (fitted.variances / (fitted.total_variance or 1.0)).tolist()
+        error, rows = whitening.identity_error(distinct, fitted), fitted.rows
+    return whitening.whiten(vectors, fitted).select(
+        "vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(rows).cast("long").alias("n"), "deviation",
+        "whitened", F.get(F.array(*map(F.lit, explained)).cast("array<double>"), F.col("place")).alias("explained"),
+        F.lit(error).alias("identity_error"))
+
+
+def benchmark_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents most like each benchmark item by the terms they share."""
+    return lexical_search.rank_documents(
+        read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def near_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many other embeddings each one is nearly equal to, and the group they form."""
+    return vector_dedup.linked_embeddings(read_table(spark, tables_dir, "embeddings"))
