@@ -1,19 +1,24 @@
 """Account roster jobs: identity keys, audits, lookups, reconciliation and bulk signup.
 
 Key matching is done with semi/anti joins and grouped aggregates, never with per-row
-lookups. Batch signup resolves conflicts on two keys exactly as a one-at-a-time loop would,
-in rounds of joins (see `resolve_signup_conflicts`).
+lookups. Batch signup resolves conflicts on two keys exactly as a one-at-a-time loop would
+(see `resolve_signup_conflicts`).
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .. import policy
 from ..functions.text import email_key, employee_id_key, strip_ws, valid_email, valid_employee_id
-from ..session import discard, new_output_path
+from ..session import stage
 from ..sources.accounts import PUBLIC_FIELDS, parse_instant, with_store_schema
+from .components import component_roots
 
 
 def normalize_identity(accounts: DataFrame) -> DataFrame:
@@ -126,42 +131,35 @@ def signup_errors(requests: DataFrame) -> DataFrame:
             .withColumn("valid", F.size("errors") == 0))
 
 
+#: Rounds that settle most conflicts, before those that hang together in chains.
+_ROUNDS = 3
+
+
 def resolve_signup_conflicts(valid_requests: DataFrame, accounts: DataFrame) -> DataFrame:
     """Outcome of each valid request, equal to handling the requests one at a time in order.
 
     A request is rejected when its email key, else its id key, is taken by an existing
     account or an earlier accepted request; rejected requests take no key. Requests blocked
-    by existing accounts are set aside first. Then, in rounds, every request that comes
-    first among the undecided requests on both of its keys is accepted (no earlier request
-    can take its keys any more), and undecided requests sharing a key with a newly accepted
-    one are rejected. Each round accepts at least the earliest undecided request. Reasons
-    are settled at the end against accounts and earlier accepted requests. Each round adds its
-    accepted requests to one stored table and replaces the table of undecided ones, so neither
-    the plan nor the storage grows with the number of rounds.
+    by existing accounts are set aside first. Then, in a few rounds, every request that comes
+    first among the undecided ones on both of its keys is accepted, and those that share a key
+    with it are rejected. That also settles keys that very many requests share. What is left
+    hangs together in chains, where each decision waits for the one before. Each chain is
+    decided in one ordered pass, so the number of jobs doesn't depend on its length. Reasons
+    are settled at the end against accounts and earlier accepted requests.
     """
-    req = valid_requests.select("request_seq", email_key("email").alias("_ek"),
-                                employee_id_key("employee_id").alias("_ik"))
+    req = stage(valid_requests.select("request_seq", email_key("email").alias("_ek"),
+                                      employee_id_key("employee_id").alias("_ik")), "signup-keys")
     taken_e = accounts.select(email_key("email").alias("_ek")).where(F.col("_ek").isNotNull()).distinct()
     taken_i = accounts.select(F.upper("employee_id").alias("_ik")).where(F.col("_ik").isNotNull()).distinct()
-    spark, rounds = valid_requests.sparkSession, new_output_path(valid_requests.sparkSession, "signup-rounds")
-
-    def stored(rows: DataFrame, folder: str) -> DataFrame:
-        rows.write.parquet(f"{rounds}/{folder}")
-        return spark.read.schema(rows.schema).parquet(f"{rounds}/{folder}")
-
-    turn = 0
-    remaining = stored(req.join(taken_e, "_ek", "left_anti").join(taken_i, "_ik", "left_anti"), "undecided-0")
-    while turn == 0 or not remaining.isEmpty():
-        first_e = remaining.groupBy("_ek").agg(F.min("request_seq").alias("_me"))
-        first_i = remaining.groupBy("_ik").agg(F.min("request_seq").alias("_mi"))
-        accepted = stored(remaining.join(first_e, "_ek").join(first_i, "_ik")
-                          .where((F.col("request_seq") == F.col("_me")) & (F.col("request_seq") == F.col("_mi")))
-                          .select("request_seq", "_ek", "_ik"), f"accepted/round={turn}")
-        turn += 1
-        remaining = stored(remaining.join(accepted.select("_ek"), "_ek", "left_anti")
-                           .join(accepted.select("_ik"), "_ik", "left_anti"), f"undecided-{turn}")
-        discard(spark, f"{rounds}/undecided-{turn - 1}")
-    accepted_all = spark.read.schema(accepted.schema).parquet(f"{rounds}/accepted")
+    undecided = stage(req.join(taken_e, "_ek", "left_anti").join(taken_i, "_ik", "left_anti"), "signup-undecided")
+    accepted = []
+    for _ in range(_ROUNDS):
+        first = (F.col("request_seq") == F.col("_me")) & (F.col("request_seq") == F.col("_mi"))
+        accepted.append(stage(_with_first_requests(undecided).where(first).select("request_seq", "_ek", "_ik"),
+                              "signup-accepted"))
+        undecided = stage(undecided.join(accepted[-1].select("_ek"), "_ek", "left_anti")
+                          .join(accepted[-1].select("_ik"), "_ik", "left_anti"), "signup-undecided")
+    accepted_all = reduce(DataFrame.unionByName, [*accepted, _accepted_in_chains(undecided)])
     by_email = accepted_all.select(F.col("_ek"), F.col("request_seq").alias("_seq_e"))
     by_id = accepted_all.select(F.col("_ik"), F.col("request_seq").alias("_seq_i"))
     te = taken_e.withColumn("_acc_e", F.lit(True))
@@ -176,6 +174,41 @@ def resolve_signup_conflicts(valid_requests: DataFrame, accounts: DataFrame) ->
     return judged.select("request_seq", outcome.alias("outcome"))
 
 
+def _with_first_requests(undecided: DataFrame) -> DataFrame:
+    """Adds the earliest request with the same email (`_me`) and with the same id (`_mi`)."""
+    first_e = undecided.groupBy("_ek").agg(F.min("request_seq").alias("_me"))
+    first_i = undecided.groupBy("_ik").agg(F.min("request_seq").alias("_mi"))
+    return undecided.join(first_e, "_ek").join(first_i, "_ik")
+
+
+def _accepted_in_chains(undecided: DataFrame) -> DataFrame:
+    """Accepted requests among those that only an ordered pass can decide.
+
+    Requests that share keys, directly or through others, form a group. A task reads its
+    groups in order and keeps only the keys that the present group's accepted requests took."""
+    links = stage(_with_first_requests(undecided).select(
+        "request_seq", F.explode(F.array("_me", "_mi")).alias("other")), "signup-links")
+    roots = component_roots(links.select(F.col("request_seq").alias("a"), F.col("other").alias("b")))
+    grouped = (undecided.join(roots, undecided["request_seq"] == roots["node"], "left")
+               .select(F.coalesce("root", "request_seq").alias("group"), "request_seq", "_ek", "_ik"))
+
+    def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, taken = None, set()
+        for batch in batches:
+            keep = []
+            for group, _, email, employee_id in zip(*(column.to_pylist() for column in batch.columns)):
+                if group != current:
+                    current, taken = group, set()
+                keys = {("email", email), ("id", employee_id)}
+                keep.append(taken.isdisjoint(keys))
+                if keep[-1]:
+                    taken |= keys
+            yield batch.filter(pa.array(keep, pa.bool_())).drop_columns(["group"])
+
+    return stage(grouped.repartition("group").sortWithinPartitions("group", "request_seq").mapInArrow(
+        decide, undecided.select("request_seq", "_ek", "_ik").schema), "signup-accepted")
+
+
 def utc_iso_now() -> F.Column:
     """The query's current time as UTC ISO-8601 text with '+00:00', whatever the session zone."""
     tz = F.current_timezone()

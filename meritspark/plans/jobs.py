@@ -16,9 +16,12 @@ from ..operators import accounts as acc
 from ..operators import reports
 from ..operators.cleaning import CLEANED_COLUMNS, clean_metrics
 from ..policy import DEFAULT_POLICY, RewardPolicy
-from ..sources.accounts import PUBLIC_FIELDS, read_account_store, write_account_store
+from ..operators.ordering import with_position
+from ..sources.accounts import (PLACED_SCHEMA, PUBLIC_FIELDS, parse_instant, read_account_file, read_account_store,
+                                read_live_store, with_store_schema, write_account_store)
 from ..sources.exports import read_csv_text, write_csv
 from ..sources.roster import read_roster, require_columns
+from ..sources.versions import latest_version, publish, version_parts, write_part
 from .analysis import ANALYSIS_COLUMNS, EXPORT_COLUMNS, RosterAnalysis, analyse_roster, scored_roster
 
 INGEST_COLUMNS = ("line_no", "employee_id", "employee_name", "department", "role") + \
@@ -113,24 +116,15 @@ def manager_report(analysis: DataFrame, cluster_summary: DataFrame, out_dir: str
     return reports.headline_figures(analysis)
 
 
-@dataclass
-class SignupRun:
-    outcomes: DataFrame
-    new_accounts: DataFrame
-    store_path: str
-
+def decide_signups(requests: DataFrame, accounts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Validate requests and resolve their conflicts in order.
 
-def process_signups(requests: DataFrame, accounts: DataFrame, store_path: str) -> SignupRun:
-    """Validate, resolve conflicts in order, and write existing plus accepted accounts.
-
-    The account table that was read is not modified; the new store goes to `store_path`.
-    """
+    Returns the outcome of each request and the rows of the new accounts, with `request_seq`."""
     checked = acc.signup_errors(requests).checkpoint()
     valid = checked.where("valid")
     conflicts = acc.resolve_signup_conflicts(valid, accounts)
     accepted = valid.join(conflicts.where(F.col("outcome") == "accepted").select("request_seq"), "request_seq")
     new_rows = acc.new_account_rows(accepted).checkpoint()
-    write_account_store(acc.appended_store(accounts, new_rows), store_path, "overwrite")
     message = (F.when(~F.col("valid"), F.array_join("errors", " "))
                .when(F.col("outcome") == "accepted", F.lit(policy.SIGNUP_OK))
                .otherwise(F.col("outcome")))
@@ -138,9 +132,59 @@ def process_signups(requests: DataFrame, accounts: DataFrame, store_path: str) -
                 .select("request_seq",
                         (F.col("valid") & (F.col("outcome") == "accepted")).alias("accepted"),
                         message.alias("message")))
+    return outcomes, new_rows
+
+
+@dataclass
+class SignupRun:
+    outcomes: DataFrame
+    new_accounts: DataFrame
+    store_path: str
+
+
+def process_signups(requests: DataFrame, accounts: DataFrame, store_path: str) -> SignupRun:
+    """Decide the requests and write existing plus accepted accounts to `store_path`.
+
+    The account table that was read is not modified."""
+    outcomes, new_rows = decide_signups(requests, accounts)
+    write_account_store(acc.appended_store(accounts, new_rows), store_path, "overwrite")
     return SignupRun(outcomes, new_rows, store_path)
 
 
+def open_live_store(accounts: DataFrame, store: str) -> None:
+    """Start a live store with a copy of `accounts`, in the order in which they were created."""
+    order = [parse_instant("created_at").asc_nulls_last(), F.col("user_id").asc()]
+    placed = with_position(with_store_schema(accounts), order, "store_position")
+    part = write_part(placed.select(*PLACED_SCHEMA.names), store)
+    publish(accounts.sparkSession, store, 1, [part])
+
+
+def sign_up(requests: DataFrame, store: str) -> DataFrame:
+    """Decide signup requests against a live store and append the accepted accounts to it.
+
+    The new accounts follow the others in request order. They count from the moment at which the
+    new version is published: a run that breaks off before leaves the store as it was, and one that is
+    repeated finds its accounts there and adds none. Returns the outcome of each request."""
+    spark = requests.sparkSession
+    version = latest_version(spark, store)
+    accounts = read_live_store(spark, store, version)
+    outcomes, new_rows = decide_signups(requests, accounts)
+    if not new_rows.isEmpty():
+        last = accounts.agg(F.coalesce(F.max("store_position"), F.lit(0))).first()[0]
+        placed = with_position(new_rows, [F.col("request_seq").asc()], "place").withColumn(
+            "store_position", F.col("place") + last)
+        part = write_part(placed.select(*PLACED_SCHEMA.names), store)
+        publish(spark, store, version + 1, [*version_parts(spark, store, version), part])
+    return outcomes
+
+
+def import_account_file(spark: SparkSession, path: str, table_path: str) -> DataFrame:
+    """Write the accounts of the sign-in application's file as a typed table, without credentials,
+    and return it as stored."""
+    read_account_file(spark, path).write.mode("overwrite").parquet(table_path)
+    return spark.read.schema(PLACED_SCHEMA).parquet(table_path)
+
+
 def seed_account_store(accounts: DataFrame, store_path: str, mode: str = "overwrite") -> DataFrame:
     """Overwrite the store with `accounts`, or seed it only when none exists; read it back."""
     write_account_store(accounts, store_path, mode)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from .. import policy
 from ..functions.text import initials
 from ..operators import accounts as acc
-from ..operators import activity, anomalies, audits, cleaning, peers, reports, scoring, snapshots
+from ..operators import activity, anomalies, audits, cleaning, peers, people, reports, scoring, snapshots
 from ..operators import scorecards as cards
 from ..session import checkpoint_dir, new_output_path
 from ..sources.accounts import scan_accounts
@@ -325,6 +325,14 @@ def account_store_seed(spark: SparkSession, tables_dir: str, mode: str = "overwr
     return jobs.seed_account_store(_accounts(spark, tables_dir), new_output_path(spark, "account_store"), mode)
 
 
+def person_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which roster lines, accounts and signup requests belong to one person."""
+    return people.person_records({
+        "staff_metrics": (_roster(spark, tables_dir), "line_no"),
+        "accounts": (_accounts(spark, tables_dir), "user_id"),
+        "account_requests": (_requests(spark, tables_dir), "request_seq")})
+
+
 # ---- activity ---------------------------------------------------------------------------
 
 def _activity(spark, tables_dir):

@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "spark.meritspark.outputDir"
 
@@ -72,15 +72,19 @@ def new_output_path(spark: SparkSession, name: str) -> str:
     return f"{output_root(spark)}/{name}/{uuid.uuid4().hex}"
 
 
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """Write the rows to a fresh shared folder and return them as read back.
+
+    That cuts a plan in two: later steps read files that every executor can reach, so a lost
+    executor costs only its running tasks, and nothing is computed twice."""
+    path = new_output_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def one_math_thread_per_task(spark: SparkSession) -> None:
     """Let NumPy use one thread in each task of the functions that are sent out from now on.
 
     Tasks already fill the cores. By default every task would start as many threads as its
     executor has cores, which doubles the processor time of small matrix products and more."""
     spark.sparkContext.environment["OPENBLAS_NUM_THREADS"] = "1"
-
-
-def discard(spark: SparkSession, path: str) -> None:
-    """Remove a folder below `new_output_path` that the calling job wrote and no longer reads."""
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)

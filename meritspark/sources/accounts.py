@@ -5,10 +5,17 @@ Credentials are never part of these schemas, so no job can read or write them.
 
 from __future__ import annotations
 
+import json
+import re
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .versions import latest_version, read_version
+
 # The nine public fields, in store order; created_at is ISO-8601 text in the store.
 STORE_SCHEMA = T.StructType([
     T.StructField("user_id", T.StringType()),
@@ -22,6 +29,8 @@ STORE_SCHEMA = T.StructType([
     T.StructField("created_at", T.StringType()),
 ])
 PUBLIC_FIELDS = [f.name for f in STORE_SCHEMA.fields]
+# The same with each account's place in the store, from 1.
+PLACED_SCHEMA = T.StructType([T.StructField("store_position", T.LongType()), *STORE_SCHEMA.fields])
 
 
 def with_store_schema(df: DataFrame) -> DataFrame:
@@ -49,8 +58,10 @@ def read_account_store(spark: SparkSession, path: str, fmt: str = "json") -> Dat
     """Accounts from JSON Lines, from one JSON array over any number of lines, or from Parquet.
     Text that isn't JSON is an error."""
     if fmt == "json":
-        start = spark.read.text(path).filter(F.trim("value") != "").first()
-        is_array = start is not None and start["value"].lstrip("\ufeff ").startswith("[")
+        # Only the first character comes here: an array may fill a single line.
+        start = spark.read.text(path).select(F.ltrim("value", F.lit("\ufeff \t")).substr(1, 1).alias("sign")).filter(
+            F.col("sign") != "").first()
+        is_array = start is not None and start["sign"] == "["
         return spark.read.schema(STORE_SCHEMA).option("mode", "FAILFAST").json(path, multiLine=is_array)
     return with_store_schema(spark.read.parquet(path))
 
@@ -60,3 +71,64 @@ def write_account_store(accounts: DataFrame, path: str, mode: str = "overwrite")
     no store exists at `path` yet and otherwise leaves it untouched."""
     spark_mode = {"overwrite": "overwrite", "seed": "ignore"}[mode]
     with_store_schema(accounts).write.mode(spark_mode).json(path)
+
+
+def _array_objects(text: str) -> Iterator[dict]:
+    """The objects of a text that is one JSON array, one after the other; anything else is an error."""
+    decoder, gap = json.JSONDecoder(), re.compile(r"[ \t\n\r]*")
+
+    def sign(at: int, allowed: str) -> int:
+        at = gap.match(text, at).end()
+        if at == len(text) or text[at] not in allowed:
+            raise ValueError(f"not a JSON array of accounts: expected one of '{allowed}' at character {at}")
+        return at
+
+    at = sign(0, "[") + 1
+    more = text[sign(at, "{]")] == "{"
+    while more:
+        found, at = decoder.raw_decode(text, sign(at, "{"))
+        yield found
+        at = sign(at, ",]")
+        more = text[at] == ","
+        at += more
+    at = gap.match(text, sign(at, "]") + 1).end()
+    if at != len(text):
+        raise ValueError(f"not a JSON array of accounts: more text follows at character {at}")
+
+
+def read_account_file(spark: SparkSession, path: str) -> DataFrame:
+    """Accounts of a file that holds one JSON array of objects, in any number of lines.
+
+    `store_position` is an object's place from 1; the public fields are as in the file, null where
+    they are null or absent, and no other field is read. Numbers in text fields are kept as text.
+    The application itself loads this file whole, so one task reads it. A file that isn't an array of
+    objects stops the job with an error."""
+    def as_stored(value, kind: T.DataType):
+        if value is None or isinstance(value, bool if kind == T.BooleanType() else str):
+            return value
+        if kind == T.BooleanType():
+            raise ValueError(f"not true, false or null: {json.dumps(value)}")
+        return json.dumps(value, ensure_ascii=False)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for content in (value for batch in batches for value in batch.column(0)):
+            rows = []
+            for place, found in enumerate(_array_objects(content.as_py().decode("utf-8-sig")), start=1):
+                rows.append({"store_position": place} | {
+                    field.name: as_stored(found.get(field.name), field.dataType) for field in STORE_SCHEMA})
+                if len(rows) == 10_000:
+                    yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+                    rows = []
+            yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+
+    kinds = {T.LongType(): pa.int64(), T.StringType(): pa.string(), T.BooleanType(): pa.bool_()}
+    arrow_schema = pa.schema([(field.name, kinds[field.dataType]) for field in PLACED_SCHEMA])
+    files = spark.read.format("binaryFile").load(path)
+    if files.select("path").count() != 1:
+        raise ValueError(f"expected one account file at {path}")
+    return files.select("content").mapInArrow(read, PLACED_SCHEMA)
+
+
+def read_live_store(spark: SparkSession, store: str, version: int | None = None) -> DataFrame:
+    """The accounts of a live store, as of its latest version or a given one."""
+    return read_version(spark, store, PLACED_SCHEMA, latest_version(spark, store) if version is None else version)

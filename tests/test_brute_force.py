@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from conftest import tables
 from meritspark import policy
 from meritspark.operators import accounts as acc
+from meritspark.operators import people
 from meritspark.operators.activity import activity_sessions
 from meritspark.operators.ordering import with_position
 from meritspark.operators.peers import S_COLS, fit_kmeans
@@ -76,6 +77,71 @@ def test_plan_does_not_grow_with_conflict_chain(spark):
     assert chain(30) == chain(3)
 
 
+def test_long_conflict_chain_takes_few_jobs(spark):
+    """200 requests, each of which can only be decided after the one before it."""
+    def jobs_for(length):
+        reqs = [{"request_seq": n, "full_name": "Test Name", "employee_id": f"ID-{n // 2:03d}",
+                 "email": f"user{(n + 1) // 2}@example.com", "department": "Sales"} for n in range(length)]
+        spark.sparkContext.setJobGroup(f"chain-{length}", "")
+        outcome = acc.resolve_signup_conflicts(
+            spark.createDataFrame(reqs), spark.createDataFrame([], "email string, employee_id string")).collect()
+        assert {r["request_seq"]: r["outcome"] for r in outcome} == sequential_outcomes(reqs, [])
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"chain-{length}"))
+
+    # Finding the chain takes a few more rounds each time that it doubles.
+    assert jobs_for(200) < jobs_for(20) + 150
+
+
+def brute_people(records):
+    """Groups of (source, key, id, email) by going through each person's records one by one."""
+    by_value = {}
+    for record in records:
+        for value in record[2:]:
+            by_value.setdefault(value, []).append(record)
+    person = {}
+    for start in sorted(records, key=lambda r: f"{r[0]}:{r[1]}"):
+        if start in person:
+            continue
+        group, front = {start}, [start]
+        while front:
+            for value in front.pop()[2:]:
+                if value is not None:
+                    front += [r for r in by_value[value] if r not in group]
+                    group.update(by_value[value])
+        ids, emails = ({r[at] for r in group} - {None} for at in (2, 3))
+        for record in group:
+            person[record] = (f"{start[0]}:{start[1]}", len(group), len(ids), len(emails))
+    return {record[:2]: found for record, found in person.items()}
+
+
+def test_person_records_equal_brute_force(spark):
+    """Ids and emails are invented; many are shared, some in other case, with spaces or invalid."""
+    rnd = random.Random(4)
+
+    def employee_id():
+        return rnd.choice([None, "x", "ID-001 ", f"emp{rnd.randrange(150):03d}", f"\tEMP{rnd.randrange(150):03d}"])
+
+    def email():
+        return rnd.choice([None, "no at sign", f"user{rnd.randrange(150)}@example.com", f" USER{rnd.randrange(150)}@example.com"])
+
+    rows = {"staff_metrics": [(n, employee_id()) for n in range(60)],
+            "accounts": [(f"u{n}", employee_id(), email()) for n in range(60)],
+            "account_requests": [(n, employee_id(), email()) for n in range(60)]}
+    rows["accounts"] += [(f"c{n}", f"CHAIN-{n // 2}", f"chain{(n + 1) // 2}@example.com") for n in range(40)]
+    schemas = {"staff_metrics": "key long, employee_id string", "accounts": "key string, employee_id string, email string",
+               "account_requests": "key long, employee_id string, email string"}
+    got = people.person_records({name: (spark.createDataFrame(r, schemas[name]), "key") for name, r in rows.items()})
+
+    def valid(record):
+        known_id, known_email = (*record[1:], None)[:2]
+        known_id = known_id.strip().upper() if known_id and known_id != "x" else None
+        known_email = known_email.strip().lower() if known_email and "@" in known_email else None
+        return str(record[0]), known_id, known_email
+
+    want = brute_people([(name, *valid(record)) for name, records in rows.items() for record in records])
+    assert {(r.source, r.record_key): (r.person, r.records, r.employee_ids, r.emails) for r in got.collect()} == want
+
+
 def brute_sessions(events, gap=policy.SESSION_IDLE_SECONDS):
     by_user = {}
     for user, eid, ts in {(u, e, t) for u, e, t in events if u is not None}:

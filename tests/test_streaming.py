@@ -64,6 +64,28 @@ def test_snapshot_refresh_keeps_latest_snapshot(spark, scratch_dir):
     assert got.select("fairness_group").distinct().count() == 3
 
 
+def test_repeated_split_and_corrected_deliveries(spark, scratch_dir):
+    snaps = spark.read.parquet(f"{tables('sf0.001')}/roster_snapshots.parquet")
+    first = snaps.where("snapshot_id = 1").persist()
+    source, out, progress = f"{scratch_dir}/in", f"{scratch_dir}/out", f"{scratch_dir}/progress"
+    corrected = (first.where("line_no % 3 = 0").withColumn("employee_name", F.lit("Corrected Name"))
+                 .withColumn("delivered_at", F.col("delivered_at") + F.expr("interval 1 day")))
+
+    def lines_after(*deliveries):
+        for delivery in deliveries:
+            delivery.coalesce(1).write.mode("append").parquet(source)
+        start_snapshot_refresh(spark, source, out, progress, snaps.schema, max_files_per_trigger=1).awaitTermination()
+        return sorted((r.line_no, r.employee_name) for r in latest_analysis(spark, out).collect())
+
+    def lines(rows):
+        return sorted((r.line_no, r.employee_name) for r in rows.collect())
+
+    halves = [first.where(f"line_no % 2 = {half}") for half in (0, 1)]
+    assert lines_after(*halves) == lines(first)
+    assert lines_after(first) == lines(first)
+    assert lines_after(corrected) == lines(corrected)
+
+
 def test_late_event_merges_stored_sessions(spark, scratch_dir):
     t0 = dt.datetime(2026, 2, 1, 23, 30)
 
