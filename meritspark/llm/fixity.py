@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .staging import stage
+from ..session import stage
 
 _KEY = ["file_group", "file", "range"]
 #: Bytes of a file under one lowest node, ranges under the next, and file groups.
@@ -83,9 +83,12 @@ def build_tree(records: DataFrame, path: str) -> HashTree:
 
 def _differing(left: DataFrame, right: DataFrame, key: list[str]) -> DataFrame:
     """Keys whose hash differs or that only one side has."""
-    sides = [side.select(*key, F.col("hash").alias(name)) for side, name in ((left, "left_hash"), (right, "right_hash"))]
-    return sides[0].join(sides[1], key, "full").filter(
-        ~F.col("left_hash").eqNullSafe(F.col("right_hash")))
+    none = F.lit(None).cast("string")
+    sides = left.select(*key, F.col("hash").alias("left_hash"), none.alias("right_hash")).unionByName(
+        right.select(*key, none.alias("left_hash"), F.col("hash").alias("right_hash")))
+    # Grouping also brings null ids together, which a join would keep apart.
+    return (sides.groupBy(*key).agg(F.max("left_hash").alias("left_hash"), F.max("right_hash").alias("right_hash"))
+            .filter(~F.col("left_hash").eqNullSafe(F.col("right_hash"))))
 
 
 def damaged_records(left: HashTree, right: HashTree) -> DataFrame:
@@ -93,7 +96,7 @@ def damaged_records(left: HashTree, right: HashTree) -> DataFrame:
 
     `problem` is 'changed' when both hold the record at that offset but with other content or
     another number of times, 'missing' when only the left one holds it, 'extra' when only the
-    right one does.
+    right one does. Records without an id are told apart by file and offset alone.
     """
     suspects = _differing(left.nodes(_TOP), right.nodes(_TOP), _KEY)
     for level in range(_TOP - 1, -1, -1):

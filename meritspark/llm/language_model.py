@@ -21,8 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..session import one_math_thread_per_task
-from .staging import stage
+from ..session import one_math_thread_per_task, stage
 from .text import fold_case, text_or_empty, words
 
 HIDDEN = 16

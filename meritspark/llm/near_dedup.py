@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .components import component_roots
-from .staging import stage
+from ..operators.components import component_roots
+from ..session import stage
 from .text import bind, fold_case, text_or_empty, words
 
 BITS = 64

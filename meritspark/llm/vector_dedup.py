@@ -20,9 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import one_math_thread_per_task
-from .components import component_roots
-from .staging import stage
+from ..operators.components import component_roots
+from ..session import one_math_thread_per_task, stage
 from .vectors import all_finite, common_size, matrix
 
 #: Vectors that a cell should hold, and the most that one task builds a graph of.

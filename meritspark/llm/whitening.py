@@ -18,8 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import one_math_thread_per_task
-from .staging import stage
+from ..session import one_math_thread_per_task, stage
 from .vectors import all_finite, common_size, matrix
 
 #: Eigenvalues are told apart if they differ by so many times the error that is left.
