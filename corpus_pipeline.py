@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meritspark.llm import decontamination, mixing, near_dedup, sharding, toxicity
-from meritspark.llm.staging import stage
+from meritspark.session import stage
 from meritspark.llm.text import fold
 from meritspark.sources.tables import read_table
 
