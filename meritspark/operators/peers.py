@@ -20,9 +20,6 @@ from ..functions.numbers import exact_mean_2places, hundredths, round2, rounded_
 from ..policy import DEFAULT_POLICY, RewardPolicy
 from .anomalies import S_COLUMNS
 
-#: k-means starts whose jobs share the cluster.
-_STARTS_AT_ONCE = 5
-
 S_COLS = tuple(S_COLUMNS[c] for c in policy.FEATURES)
 
 
@@ -132,17 +129,27 @@ def single_group(df: DataFrame) -> DataFrame:
                            "fairness_group": F.lit(policy.SINGLE_GROUP_NAME)})
 
 
+def _weighted(points: DataFrame) -> DataFrame:
+    """Each different point once, with the number of `lines` there."""
+    return points.groupBy(*S_COLS).agg(F.count(F.lit(1)).alias("lines"))
+
+
 def fit_kmeans(points: DataFrame, rules: RewardPolicy = DEFAULT_POLICY) -> PeerModel | None:
     """Best of several k-means starts on the standardized features of the whole roster.
 
     Every row of `points` (which must carry the s_* columns) is a point, repeated lines
-    included. The starts share one persisted vector column and run a few at a time; the one
-    with the lowest total squared distance is settled so that its centres are the means of
-    their members. Returns None when there are fewer than two points.
+    included: equal points are fitted as one with their number as weight. The starts share one
+    persisted vector column and run together; the one with the lowest total squared distance is
+    settled so that its centres are the means of their members. Returns None when there are
+    fewer than two points.
     """
-    coordinates = points.select(*S_COLS, array_to_vector(F.array(*S_COLS)).alias("features")).persist()
+    return _fit_weighted(_weighted(points), rules)
+
+
+def _fit_weighted(points: DataFrame, rules: RewardPolicy) -> PeerModel | None:
+    coordinates = points.select(*S_COLS, "lines", array_to_vector(F.array(*S_COLS)).alias("features")).persist()
     try:
-        lines = coordinates.count()
+        lines = coordinates.agg(F.sum("lines")).first()[0] or 0
         if lines < 2:
             return None
         k = min(rules.n_clusters, lines)
@@ -150,9 +157,10 @@ def fit_kmeans(points: DataFrame, rules: RewardPolicy = DEFAULT_POLICY) -> PeerM
             return settle_centres(coordinates, [(0.0, 0.0, 0.0)], k)
 
         def start(number: int):
-            return KMeans(k=k, seed=rules.kmeans_seed + number, maxIter=rules.kmeans_max_iter).fit(coordinates)
+            return KMeans(k=k, seed=rules.kmeans_seed + number, maxIter=rules.kmeans_max_iter,
+                          weightCol="lines").fit(coordinates)
 
-        with ThreadPoolExecutor(_STARTS_AT_ONCE) as pool:
+        with ThreadPoolExecutor(rules.kmeans_starts) as pool:
             best = min(pool.map(start, range(rules.kmeans_starts)), key=lambda m: m.summary.trainingCost)
         return settle_centres(coordinates, [tuple(map(float, c)) for c in best.clusterCenters()], k)
     finally:
@@ -164,10 +172,10 @@ def settle_centres(points: DataFrame, centres, k: int, tolerance: float = 1e-10,
     `tolerance`. A group that is empty, while there are fewer than k, starts anew at the line
     farthest from its centre. Centres that never settle are an error."""
     for _ in range(max_steps):
-        groups = (assign_centres(points.select(*S_COLS), centres).groupBy("fairness_cluster")
-                  .agg(F.count(F.lit(1)).alias("members"), F.sum("distance").alias("cost"),
+        groups = (assign_centres(points.select(*S_COLS, "lines"), centres).groupBy("fairness_cluster")
+                  .agg(F.sum("lines").alias("members"), F.sum(F.col("distance") * F.col("lines")).alias("cost"),
                        F.max("distance").alias("farthest"), F.max_by(F.struct(*S_COLS), "distance").alias("line"),
-                       *[F.avg(c).alias(c) for c in S_COLS])
+                       *[(F.sum(F.col(c) * F.col("lines")) / F.sum("lines")).alias(c) for c in S_COLS])
                   .orderBy("fairness_cluster").collect())
         means = [tuple(r[c] for c in S_COLS) for r in groups]
         if len(groups) < k:
@@ -188,7 +196,7 @@ def mean_separation(points: DataFrame, centres) -> float:
     nearer the nearest centre is than the second-nearest, as a share of the latter."""
     nearest = F.array_sort(F.array(*[F.sqrt(squared_distance(c)) for c in centres]))
     first, second = F.get(nearest, F.lit(0)), F.get(nearest, F.lit(1))
-    return points.select(F.avg((second - first) / second)).first()[0]
+    return points.select(F.sum((second - first) / second * F.col("lines")) / F.sum("lines")).first()[0]
 
 
 def compare_group_counts(points: DataFrame, counts: range = range(2, 9), rules: RewardPolicy = DEFAULT_POLICY
@@ -196,12 +204,12 @@ def compare_group_counts(points: DataFrame, counts: range = range(2, 9), rules:
     """For each number of groups up to that of different points, the fitted model and its
     separation. More groups never fit worse: where all starts did, the groups of the model
     before are kept and one more is split off."""
-    points = points.select(*S_COLS).persist()
+    points = _weighted(points).persist()
     try:
-        different = points.distinct().limit(max(counts)).count()
+        different = points.limit(max(counts)).count()
         models, before = {}, None
         for k in (k for k in counts if k <= different):
-            model = fit_kmeans(points, replace(rules, n_clusters=k))
+            model = _fit_weighted(points, replace(rules, n_clusters=k))
             if before and model.cost > before.cost:
                 model = settle_centres(points, before.centres, k)
             models[k], before = (model, mean_separation(points, model.centres)), model

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from .. import policy
 from ..functions.numbers import exact_mean_2places, hundredths, rounded_ratio
+from ..policy import DEFAULT_POLICY, RewardPolicy
 from .ordering import with_position
 
 A, C, FB = policy.FEATURES
@@ -111,14 +112,15 @@ def export_preview(analysis: DataFrame) -> DataFrame:
         "motivation_trigger")
 
 
-def score_breakdown(scored: DataFrame) -> DataFrame:
-    """Three rows per line: metric, cleaned value, weight and weighted points."""
+def score_breakdown(scored: DataFrame, rules: RewardPolicy = DEFAULT_POLICY) -> DataFrame:
+    """Three rows per line: metric, cleaned value, weight and weighted points, under the policy
+    that the lines were scored by."""
     parts = []
     for label, feature, component in zip(policy.BREAKDOWN_LABELS, policy.FEATURES,
                                          ("attendance_component", "performance_component",
                                           "feedback_component")):
         parts.append(F.struct(F.lit(label).alias("metric"), F.col(feature).alias("value"),
-                              F.lit(float(policy.WEIGHTS[feature])).alias("weight"),
+                              F.lit(float(rules.weights[feature])).alias("weight"),
                               F.col(component).alias("points")))
     return scored.select("line_no", F.inline(F.array(*parts)))
 
@@ -145,10 +147,13 @@ def approx_score_quantiles(scored: DataFrame, accuracy: int = 10_000) -> DataFra
 
 
 def duplicate_employee_ids(roster: DataFrame, roster_columns: list[str]) -> DataFrame:
-    """Employee ids (upper-cased, unstripped) on two or more lines, with exact-copy counts."""
+    """Employee ids (upper-cased, unstripped) on two or more lines, with exact-copy counts.
+
+    The few repeated ids are found first, so only their lines are compared in full."""
     version = F.struct(*[F.col(c) for c in roster_columns])
-    agg = (roster.where(F.col("employee_id").isNotNull())
-           .groupBy(F.upper("employee_id").alias("employee_key"))
+    keyed = roster.where(F.col("employee_id").isNotNull()).withColumn("employee_key", F.upper("employee_id"))
+    repeated = keyed.groupBy("employee_key").count().where(F.col("count") >= 2)
+    agg = (keyed.join(repeated, "employee_key", "left_semi").groupBy("employee_key")
            .agg(F.count(F.lit(1)).alias("lines"), F.min("line_no").alias("first_line_no"),
                 F.count_distinct(version).alias("_versions")))
     return agg.where(F.col("lines") >= 2).select(

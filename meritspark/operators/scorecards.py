@@ -17,10 +17,9 @@ from pyspark.sql import functions as F
 from .. import policy
 from ..functions import formats
 from ..functions.text import initials
+from ..policy import DEFAULT_POLICY, RewardPolicy
 from .accounts import account_rewards
 
-WEIGHTS_TEXT = " / ".join(formats.percent(policy.WEIGHTS[f]) for f in policy.FEATURES)
-
 SCORECARD_LINE_COLUMNS = (
     "line_no", "employee_id", "employee_name", "role", "badge_earned", "reward_action",
     "motivation_trigger", "fairness_group", "fairness_note", "total_score",
@@ -40,27 +39,28 @@ _TEXT_SOURCES = {
 }
 
 
-def with_display_texts(df: DataFrame) -> DataFrame:
+def with_display_texts(df: DataFrame, rules: RewardPolicy = DEFAULT_POLICY) -> DataFrame:
     """Add the display texts. Each rounded value is its own column first, so the exact
     rounding runs once per value and row rather than once per use."""
     scaled = {f"_scaled_{name}": formats.rounded_scaled(F.col(src), places)
               for name, (src, places, _) in _TEXT_SOURCES.items()}
     texts = {name: fn(F.col(src), places, F.col(f"_scaled_{name}"))
              for name, (src, places, fn) in _TEXT_SOURCES.items()}
-    texts["weights_text"] = F.lit(WEIGHTS_TEXT)
+    texts["weights_text"] = F.lit(" / ".join(formats.percent(rules.weights[f]) for f in policy.FEATURES))
     return df.withColumns(scaled).withColumns(texts).drop(*scaled)
 
 
 DISPLAY_TEXT_COLUMNS = tuple(_TEXT_SOURCES) + ("weights_text",)
 
 
-def display_formats(analysis: DataFrame) -> DataFrame:
-    return with_display_texts(analysis).select("line_no", *DISPLAY_TEXT_COLUMNS)
+def display_formats(analysis: DataFrame, rules: RewardPolicy = DEFAULT_POLICY) -> DataFrame:
+    return with_display_texts(analysis, rules).select("line_no", *DISPLAY_TEXT_COLUMNS)
 
 
-def scorecards(accounts: DataFrame, analysis: DataFrame, display_date: Column | None = None) -> DataFrame:
+def scorecards(accounts: DataFrame, analysis: DataFrame, display_date: Column | None = None,
+               rules: RewardPolicy = DEFAULT_POLICY) -> DataFrame:
     """One scorecard per employee account with a matching roster line (the first one)."""
-    paired = with_display_texts(account_rewards(accounts, analysis, SCORECARD_LINE_COLUMNS))
+    paired = with_display_texts(account_rewards(accounts, analysis, SCORECARD_LINE_COLUMNS), rules)
     date = display_date if display_date is not None else F.date_format(F.current_date(), "dd MMM yyyy")
     review = F.col("needs_manager_review")
     return paired.select(

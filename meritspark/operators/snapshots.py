@@ -41,6 +41,11 @@ def scored_snapshots(snapshots: DataFrame, rules: RewardPolicy = DEFAULT_POLICY)
     return with_standardized(with_anomaly_flags(scored, rules))
 
 
+def tiered_snapshots(snapshots: DataFrame, rules: RewardPolicy = DEFAULT_POLICY) -> DataFrame:
+    """Scores and tiers of every snapshot line, which need no statistics of the snapshot."""
+    return with_tiers(with_scores(clean_metrics(snapshots), rules), rules)
+
+
 def snapshot_keys(df: DataFrame) -> DataFrame:
     """Employee key per snapshot line: stripped, upper-cased id; null ids left out."""
     return df.withColumn("employee_key", employee_id_key("employee_id")).where(F.col("employee_key").isNotNull())

@@ -6,9 +6,10 @@ read back for the caller, so what a job returns is exactly what it stored.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from .. import policy
@@ -24,6 +25,8 @@ from ..sources.roster import read_roster, require_columns
 from ..sources.versions import latest_version, publish, version_parts, write_part
 from .analysis import ANALYSIS_COLUMNS, EXPORT_COLUMNS, RosterAnalysis, analyse_roster, scored_roster
 
+_log = logging.getLogger(__name__)
+
 INGEST_COLUMNS = ("line_no", "employee_id", "employee_name", "department", "role") + \
     CLEANED_COLUMNS + ("badge_history",)
 PLACEHOLDER_COLUMNS = ("certificate_placeholder", "badge_placeholder")
@@ -90,9 +93,13 @@ def reward_export(roster: DataFrame, work_dir: str, export_path: str,
     """Analyse the roster, replace the 21-column BI export and report the run's counts."""
     written = write_reward_analysis(roster, work_dir, rules)
     export = written.analysis.select(*EXPORT_COLUMNS)
-    write_csv(export, export_path)
-    counts = reports.run_summary(written.analysis).collect()[0]
-    return ExportRun(export, int(counts["rows_analysed"]), int(counts["review_cases"]), export_path)
+    # The lines are counted as they are written, not in a second pass.
+    counts = Observation("export")
+    write_csv(export.observe(counts, F.count(F.lit(1)).alias("rows"),
+                             F.count_if("needs_manager_review").alias("reviews")), export_path)
+    run = ExportRun(export, counts.get["rows"], counts.get["reviews"], export_path)
+    _log.info("rows analysed: %d, review cases: %d", run.rows_analysed, run.review_cases)
+    return run
 
 
 def full_export(analysis: DataFrame, export_path: str) -> DataFrame:

@@ -321,8 +321,11 @@ def account_signup_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run.outcomes
 
 
-def account_store_seed(spark: SparkSession, tables_dir: str, mode: str = "overwrite") -> DataFrame:
-    return jobs.seed_account_store(_accounts(spark, tables_dir), new_output_path(spark, "account_store"), mode)
+def account_store_seed(spark: SparkSession, tables_dir: str, mode: str = "overwrite",
+                       store_path: str | None = None) -> DataFrame:
+    """The account store at `store_path`, a new one by default, after writing or seeding it."""
+    return jobs.seed_account_store(
+        _accounts(spark, tables_dir), store_path or new_output_path(spark, "account_store"), mode)
 
 
 def person_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -382,7 +385,7 @@ def snapshot_department_summary(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def tier_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return snapshots.tier_transitions(snapshots.scored_snapshots(_snapshots(spark, tables_dir)))
+    return snapshots.tier_transitions(snapshots.tiered_snapshots(_snapshots(spark, tables_dir)))
 
 
 def repeat_review_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -500,7 +503,7 @@ def attendance_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 def snapshot_tier_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of each reward tier per department in every roster snapshot, to follow tier
     inflation from one delivery to the next."""
-    return snapshots.tier_mix(snapshots.scored_snapshots(_snapshots(spark, tables_dir)))
+    return snapshots.tier_mix(snapshots.tiered_snapshots(_snapshots(spark, tables_dir)))
 
 
 # ---- audits -----------------------------------------------------------------------------
