@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..policy import SESSION_IDLE_SECONDS
+from ..session import stage
 
 MICROS = 1_000_000
 
@@ -172,3 +173,33 @@ def approx_daily_active_users(activity: DataFrame, rsd: float = 0.01) -> DataFra
     return (activity.where(F.col("user_id").isNotNull())
             .groupBy(utc_date(F.col("event_ts")).alias("day"))
             .agg(F.approx_count_distinct("user_id", rsd).alias("active_users")))
+
+
+def peak_concurrent_sessions(sessions: DataFrame) -> DataFrame:
+    """Per UTC day the `sessions` open at any time, the most that are open at one moment, and the
+    day's first moment with that number.
+
+    A session is open from its start to its expiry, both included. Starts and ends are counted by
+    minute first. Only these sums, one row per minute, run through a single window; the moments
+    within each minute then start from what is open at its beginning."""
+    day_us, minute_us = 86_400 * MICROS, 60 * MICROS
+    spans = sessions.select(F.unix_micros("session_start").alias("start"), F.unix_micros("session_expiry").alias("end"))
+    days = (spans.select(F.explode(F.sequence(F.floor(F.col("start") / day_us), F.floor(F.col("end") / day_us))).alias("day"))
+            .groupBy("day").agg(F.count(F.lit(1)).alias("sessions")))
+    change = F.inline(F.array(F.struct(F.col("start").alias("at"), F.lit(1).alias("change")),
+                              F.struct((F.col("end") + 1).alias("at"), F.lit(-1).alias("change"))))
+    # Every day also has its midnight, when sessions from the day before may be open.
+    moments = stage(spans.select(change).unionByName(days.select((F.col("day") * day_us).alias("at"), F.lit(0).alias("change")))
+                    .groupBy("at").agg(F.sum("change").alias("change"))
+                    .withColumn("minute", F.floor(F.col("at") / minute_us)), "session-moments")
+    earlier = Window.orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    open_before = moments.groupBy("minute").agg(F.sum("change").alias("change")).select(
+        "minute", F.coalesce(F.sum("change").over(earlier), F.lit(0)).alias("before"))
+    within = Window.partitionBy("minute").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    peaks = (moments.join(open_before, "minute")
+             .select("at", (F.col("before") + F.sum("change").over(within)).alias("open"))
+             .groupBy(F.floor(F.col("at") / day_us).alias("day"))
+             .agg(F.max(F.struct("open", (-F.col("at")).alias("back"))).alias("peak")))
+    return days.join(peaks, "day").select(
+        F.date_add(F.lit("1970-01-01").cast("date"), F.col("day").cast("int")).alias("day"), "sessions",
+        F.col("peak.open").alias("peak_sessions"), F.timestamp_micros(-F.col("peak.back")).alias("peak_at"))

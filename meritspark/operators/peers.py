@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from .. import policy
 from ..functions.numbers import exact_mean_2places, hundredths, round2, rounded_ratio
 from ..policy import DEFAULT_POLICY, RewardPolicy
+from ..session import stage
 from .anomalies import S_COLUMNS
 
 S_COLS = tuple(S_COLUMNS[c] for c in policy.FEATURES)
@@ -130,8 +131,10 @@ def single_group(df: DataFrame) -> DataFrame:
 
 
 def _weighted(points: DataFrame) -> DataFrame:
-    """Each different point once, with the number of `lines` there."""
-    return points.groupBy(*S_COLS).agg(F.count(F.lit(1)).alias("lines"))
+    """Each different point once, with the number of `lines` there.
+
+    They are stored, so that every pass over them has as many tasks as their size calls for."""
+    return stage(points.groupBy(*S_COLS).agg(F.count(F.lit(1)).alias("lines")), "peer-points")
 
 
 def fit_kmeans(points: DataFrame, rules: RewardPolicy = DEFAULT_POLICY) -> PeerModel | None:

@@ -6,12 +6,16 @@ so a department or badge holding a large share of the lines does not overload on
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import policy
 from ..functions.numbers import exact_mean_2places, hundredths, rounded_ratio
+from ..functions.text import strip_ws
 from ..policy import DEFAULT_POLICY, RewardPolicy
+from ..session import stage
 from .ordering import with_position
 
 A, C, FB = policy.FEATURES
@@ -197,3 +201,33 @@ def attendance_trend(cleaned: DataFrame) -> DataFrame:
         "line_no", "employee_id", slope.alias("attendance_slope"),
         F.when(slope >= policy.TREND_SLOPE, "rising").when(slope <= -policy.TREND_SLOPE, "falling")
         .otherwise("steady").alias("trend"))
+
+
+def transparency_release(tiered: DataFrame, k: int = 5) -> DataFrame:
+    """How badges fall per department and role, for all staff to read.
+
+    A group is safe to publish if it has at least `k` employees and at least two badges that two or
+    more of them hold, so nobody's badge follows from it. Employees of unsafe groups are published
+    with the rest of their department, if that is safe, else with everyone left over, else not at
+    all. Each employee counts once, with their first line."""
+    employee = F.upper(strip_ws("employee_id"))
+    left = (tiered.withColumn("_key", employee).where(F.col("_key").isNotNull()).groupBy("_key")
+            .agg(F.min_by(F.struct("department", "role", "badge_earned"), "line_no").alias("line"))
+            .groupBy("line.department", "line.role", "line.badge_earned").agg(F.count(F.lit(1)).alias("employees")))
+    published = []
+    for shown in (["department", "role"], ["department"], []):
+        group = Window.partitionBy(*[F.col(c) for c in shown]) if shown else Window.partitionBy(F.lit(0))
+        badge = Window.partitionBy(*shown, "badge_earned")
+        # A badge counts at the first of its rows in the group.
+        first = F.row_number().over(badge.orderBy("department", "role")) == 1
+        judged = left.withColumns({"_held": F.sum("employees").over(badge), "_first": first})
+        safe = (F.sum("employees").over(group) >= k) & (
+            F.sum((F.col("_first") & (F.col("_held") >= 2)).cast("int")).over(group) >= 2)
+        for column in shown:
+            safe = safe & F.col(column).isNotNull()
+        judged = stage(judged.withColumn("_safe", safe).drop("_held", "_first"), "release-groups")
+        hidden = {c: F.lit(None).cast("string") for c in ("department", "role") if c not in shown}
+        published.append(judged.where("_safe").withColumns(hidden)
+                         .groupBy("department", "role", "badge_earned").agg(F.sum("employees").alias("employees")))
+        left = judged.where("not _safe").drop("_safe")
+    return reduce(DataFrame.unionByName, published)

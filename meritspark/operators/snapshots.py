@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import policy
+from ..functions.numbers import clamp, parse_number, read_number
 from ..functions.text import employee_id_key
 from ..policy import DEFAULT_POLICY, RewardPolicy
+from ..session import stage
 from .anomalies import STAT_NAMES, Z_COLUMNS, mean_and_spread, with_anomaly_flags, with_standardized
 from .cleaning import clean_metrics
 from .scoring import with_coaching, with_scores, with_tiers
@@ -108,3 +110,52 @@ def tier_mix(scored: DataFrame) -> DataFrame:
     return (counts.join(totals, ["snapshot_id", "department"])
             .select("snapshot_id", "department", "badge_earned", "lines",
                     (F.col("lines") / F.col("_total")).alias("share")))
+
+
+def points_ledger(scored: DataFrame) -> DataFrame:
+    """Per employee and snapshot the metrics, score and badge of the first line, and the points
+    released so far. Lines that need a manager's review are `paused`: their points are held back."""
+    columns = [*policy.FEATURES, "total_score", "reward_points", "badge_earned", "needs_manager_review"]
+    lines = (snapshot_keys(scored).groupBy("employee_key", "snapshot_id")
+             .agg(F.min_by(F.struct(*columns), "line_no").alias("line")).select("employee_key", "snapshot_id", "line.*"))
+    # One row per snapshot for each employee.
+    so_far = Window.partitionBy("employee_key").orderBy("snapshot_id").rowsBetween(Window.unboundedPreceding, 0)
+    released = F.when(F.col("needs_manager_review"), 0).otherwise(F.col("reward_points"))
+    return lines.withColumn("released_points", F.sum(released).over(so_far)).withColumnRenamed(
+        "needs_manager_review", "paused")
+
+
+def delivery_drift(snapshots: DataFrame) -> DataFrame:
+    """How each metric of a snapshot differs from the snapshot before: the shares of unusable
+    values, and `drift`, the greatest distance between the two distributions of usable values
+    (Kolmogorov and Smirnov's statistic; null if either side has none).
+
+    Lines are counted by value first. Metrics have few different values, so the running totals
+    go over short lists, however many lines there are."""
+    number = F.when(read_number("text").isNotNull(), clamp(parse_number("text")))
+    texts = [F.struct(F.lit(c).alias("metric"), F.col(c).cast("string").alias("text")) for c in policy.REQUIRED_COLUMNS]
+    counts = stage(snapshots.select("snapshot_id", F.inline(F.array(*texts)))
+                   .groupBy("snapshot_id", "metric", number.alias("value")).agg(F.count(F.lit(1)).alias("lines")),
+                   "metric-values")
+    pairs = F.broadcast(previous_snapshot(counts).where(F.col("previous_id").isNotNull()))
+    now = counts.join(pairs, "snapshot_id").select(
+        "snapshot_id", "metric", "value", F.col("lines").alias("now"), F.lit(0).alias("before"))
+    before = counts.withColumnRenamed("snapshot_id", "previous_id").join(pairs, "previous_id").select(
+        "snapshot_id", "metric", "value", F.lit(0).alias("now"), F.col("lines").alias("before"))
+    both = now.unionByName(before).groupBy("snapshot_id", "metric", "value").agg(
+        F.sum("now").alias("now"), F.sum("before").alias("before"))
+
+    metric = Window.partitionBy("snapshot_id", "metric")
+    up_to = metric.orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+
+    def share_up_to(lines: str):
+        usable = F.when(F.col("value").isNotNull(), F.col(lines))
+        return F.try_divide(F.sum(usable).over(up_to), F.sum(usable).over(metric))
+
+    def unusable_share(lines: str):
+        return F.sum(F.when(F.col("value").isNull(), F.col(lines)).otherwise(0)) / F.sum(lines)
+
+    return (both.withColumn("apart", F.abs(share_up_to("now") - share_up_to("before")))
+            .groupBy("snapshot_id", "metric").agg(
+                unusable_share("now").alias("unusable_share"),
+                unusable_share("before").alias("previous_unusable_share"), F.max("apart").alias("drift")))

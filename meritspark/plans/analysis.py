@@ -23,7 +23,6 @@ from ..operators.peers import (PeerModel, assign_centres, cluster_summary, clust
 from ..operators.scoring import with_coaching, with_scores, with_tiers
 from ..policy import DEFAULT_POLICY, RewardPolicy
 from ..sources.roster import require_columns
-from ..sources.tables import spread_small
 
 ANALYSIS_COLUMNS = (
     "line_no", "employee_id", "employee_name", "department", "role",
@@ -112,7 +111,7 @@ def analyse_roster(roster: DataFrame, rules: RewardPolicy = DEFAULT_POLICY) -> R
     statistics, every k-means pass, the group table and the final projection; call
     `release()` after writing the results.
     """
-    scored = scored_roster(spread_small(roster), rules, boundaries=True).persist(StorageLevel.MEMORY_AND_DISK)
+    scored = scored_roster(roster, rules, boundaries=True).persist(StorageLevel.MEMORY_AND_DISK)
     model = fit_kmeans(scored, rules)
     if model is None:
         assigned = single_group(scored)

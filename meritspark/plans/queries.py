@@ -356,6 +356,11 @@ def scorecard_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.scorecard_reach(account_rewards(spark, tables_dir), _activity(spark, tables_dir))
 
 
+def peak_concurrent_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many users are signed in at once at each day's busiest moment."""
+    return activity.peak_concurrent_sessions(activity.activity_sessions(_activity(spark, tables_dir)))
+
+
 def session_summary_by_role(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.session_summary_by_role(activity.activity_sessions(_activity(spark, tables_dir)),
                                             _accounts(spark, tables_dir))
@@ -396,6 +401,16 @@ def snapshot_headcount_changes(spark: SparkSession, tables_dir: str) -> DataFram
     return snapshots.headcount_changes(_snapshots(spark, tables_dir))
 
 
+def reward_points_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every employee's past cycles, with the points released so far."""
+    return snapshots.points_ledger(snapshots.scored_snapshots(_snapshots(spark, tables_dir)))
+
+
+def delivery_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each metric of a roster delivery lies from the one before, to catch a broken feed."""
+    return snapshots.delivery_drift(_snapshots(spark, tables_dir))
+
+
 # ---- display and scorecards ---------------------------------------------------------------
 
 def display_formats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -426,7 +441,7 @@ def employee_scorecards(spark: SparkSession, tables_dir: str) -> DataFrame:
 def employee_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
     written = _written_analysis(spark, tables_dir)
     scorecards = cards.scorecards(_accounts(spark, tables_dir), written.analysis)
-    return cards.statements(scorecards, read_table(spark, tables_dir, "statement_templates", spread=False))
+    return cards.statements(scorecards, read_table(spark, tables_dir, "statement_templates"))
 
 
 # ---- batch jobs that write --------------------------------------------------------------
@@ -462,7 +477,7 @@ def snapshot_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     of the latest snapshot."""
     from ..streaming.snapshot_refresh import latest_analysis, start_snapshot_refresh
     checkpoint_dir(spark)
-    schema = read_table(spark, tables_dir, "roster_snapshots", spread=False).schema
+    schema = read_table(spark, tables_dir, "roster_snapshots").schema
     out, cp = new_output_path(spark, "snapshot_refresh"), new_output_path(spark, "snapshot_refresh_progress")
     query = start_snapshot_refresh(spark, stream_path(tables_dir, "roster_snapshots"), out, cp, schema)
     query.awaitTermination()
@@ -476,7 +491,7 @@ def activity_sessions_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     upserted session table."""
     from ..streaming.activity_sessions import start_activity_sessions, stored_sessions
     checkpoint_dir(spark)
-    schema = read_table(spark, tables_dir, "activity_log", spread=False).schema
+    schema = read_table(spark, tables_dir, "activity_log").schema
     out, cp = new_output_path(spark, "activity_sessions"), new_output_path(spark, "activity_sessions_progress")
     query = start_activity_sessions(spark, stream_path(tables_dir, "activity_log"), out, cp, schema)
     query.awaitTermination()
@@ -506,6 +521,12 @@ def snapshot_tier_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return snapshots.tier_mix(snapshots.tiered_snapshots(_snapshots(spark, tables_dir)))
 
 
+def reward_transparency_release(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """How badges fall per department and role, without revealing any single employee's."""
+    tiered = scoring.with_tiers(scoring.with_scores(cleaning.clean_metrics(_roster(spark, tables_dir))))
+    return reports.transparency_release(tiered, k)
+
+
 # ---- audits -----------------------------------------------------------------------------
 
 def roster_value_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,19 +14,5 @@ def stream_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parque[t]"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """Read one table with its scan partitioning.
-
-    With `spread`, a table stored in fewer splits than the cluster has cores is spread
-    round-robin over all cores. That only pays off for CPU-heavy work on tiny inputs: the
-    exchange is repeated in every branch of a plan, so it is off by default.
-    """
-    df = spark.read.parquet(table_path(tables_dir, name))
-    return spread_small(df) if spread else df
-
-
-def spread_small(df: DataFrame) -> DataFrame:
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    return spark.read.parquet(table_path(tables_dir, name))
