@@ -161,7 +161,7 @@ def resolve_signup_conflicts(valid_requests: DataFrame, accounts: DataFrame) ->
                           .join(accepted[-1].select("_ik"), "_ik", "left_anti"), "signup-undecided")
     if not undecided.isEmpty():
         accepted.append(_accepted_in_chains(undecided))
-    accepted_all = reduce(DataFrame.unionByName, accepted)
+    accepted_all = stage(reduce(DataFrame.unionByName, accepted), "signup-accepted")
     by_email = accepted_all.select(F.col("_ek"), F.col("request_seq").alias("_seq_e"))
     by_id = accepted_all.select(F.col("_ik"), F.col("request_seq").alias("_seq_i"))
     te = taken_e.withColumn("_acc_e", F.lit(True))
