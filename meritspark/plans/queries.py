@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from .. import policy
 from ..functions.text import initials
 from ..operators import accounts as acc
-from ..operators import activity, anomalies, audits, cleaning, peers, people, reports, scoring, snapshots
+from ..operators import activity, anomalies, audits, cleaning, estimates, peers, people, reports, scoring, snapshots
 from ..operators import scorecards as cards
 from ..session import checkpoint_dir, new_output_path
 from ..sources.accounts import scan_accounts
@@ -534,6 +534,11 @@ def roster_value_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.value_corrections(_roster(spark, tables_dir))
 
 
+def missing_metric_estimates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimates for missing metrics, and the reward that counting them as 0 denies."""
+    return estimates.missing_metric_estimates(_roster(spark, tables_dir))
+
+
 def reward_policy_comparison(spark: SparkSession, tables_dir: str,
                              proposals: dict = audits.WEIGHT_PROPOSALS) -> DataFrame:
     """What other score weights would do to badges and points."""
