@@ -14,6 +14,7 @@ from .. import policy
 from ..functions.numbers import clamp, read_number
 from ..policy import DEFAULT_POLICY, RewardPolicy
 from ..sources.roster import require_columns
+from .boundary import boundary
 from .scoring import with_scores, with_tiers
 
 A, C, FB = policy.FEATURES
@@ -25,8 +26,8 @@ _ALL_LINES = -1
 
 def _mean(*values: Column) -> Column:
     """Mean of the values that aren't null; null if all are."""
-    known = F.array_compact(F.array(*values))
-    return F.when(F.size(known) > 0, F.aggregate(known, F.lit(0.0), lambda a, b: a + b) / F.size(known))
+    known = sum(v.isNotNull().cast("int") for v in values)
+    return F.when(known > 0, sum(F.coalesce(v, F.lit(0.0)) for v in values) / known)
 
 
 def _levels() -> dict[str, Column]:
@@ -39,15 +40,16 @@ def _levels() -> dict[str, Column]:
 
 
 def _band_estimates(lines: DataFrame) -> DataFrame:
-    """The estimate of each metric for every band that occurs."""
+    """One row with a map from metric and band, for every band that occurs, to the estimate."""
     values = F.inline(F.array(*[
         F.struct(F.lit(metric).alias("metric"), band.alias("band"), F.col(metric).alias("value"))
         for metric in policy.FEATURES for band in (F.col(f"band_{metric}"), F.lit(_ALL_LINES))]))
     medians = lines.select(values).groupBy("metric", "band").agg(
         F.percentile_approx("value", 0.5).alias("median"), F.count("value").alias("known"))
     of_all = F.max(F.when(F.col("band") == _ALL_LINES, F.col("median"))).over(Window.partitionBy("metric"))
-    return medians.select("metric", "band", F.coalesce(
+    estimates = medians.select(F.struct("metric", "band").alias("key"), F.coalesce(
         F.when(F.col("known") >= BAND_LINES, F.col("median")), of_all, F.lit(0.0)).alias("estimate"))
+    return estimates.agg(F.map_from_entries(F.collect_list(F.struct("key", "estimate"))))
 
 
 def missing_metric_estimates(roster: DataFrame, rules: RewardPolicy = DEFAULT_POLICY) -> DataFrame:
@@ -58,17 +60,14 @@ def missing_metric_estimates(roster: DataFrame, rules: RewardPolicy = DEFAULT_PO
     holds is estimated as 0."""
     require_columns(roster)
     # clamp() alone would turn a missing value into a bound.
-    lines = roster.select("line_no", *[
-        F.when(read_number(c).isNotNull(), clamp(read_number(c))).alias(c) for c in policy.REQUIRED_COLUMNS])
-    lines = lines.select("*", *[
+    lines = boundary(roster.select("line_no", *[
+        F.when(read_number(c).isNotNull(), clamp(read_number(c))).alias(c) for c in policy.REQUIRED_COLUMNS]))
+    lines = boundary(lines.select("line_no", *policy.FEATURES, *[
         F.coalesce(F.floor(level / BAND_POINTS).cast("int"), F.lit(_ALL_LINES)).alias(f"band_{metric}")
-        for metric, level in _levels().items()])
-    estimates = _band_estimates(lines)
-    for metric in policy.FEATURES:
-        of_metric = estimates.filter(F.col("metric") == metric).select(
-            F.col("band").alias(f"band_{metric}"), F.col("estimate").alias(f"estimated_{metric}"))
-        lines = lines.join(F.broadcast(of_metric), f"band_{metric}")
-
+        for metric, level in _levels().items()]))
+    estimates = _band_estimates(lines).scalar()
+    lines = boundary(lines.withColumns({f"estimated_{metric}": F.element_at(estimates, F.struct(
+        F.lit(metric).alias("metric"), F.col(f"band_{metric}").alias("band"))) for metric in policy.FEATURES}))
     missing = sum(F.col(m).isNull().cast("int") for m in policy.FEATURES)
     lines = lines.withColumns({"missing_metrics": missing, "known": F.struct(*policy.FEATURES)})
 
