@@ -9,30 +9,49 @@ level is full its runs merge into one run of the next level.
 
 from __future__ import annotations
 
-from functools import reduce
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import stage
+from ..session import new_output_path, stage
 from .text import BLANKS, bind, fold_case, text_or_empty
 
 _HASH = ["hash_a", "hash_b"]
 
 
 class LineRuns:
-    """Runs of line hashes by level, each a sorted table in the shared folder."""
+    """Runs of line hashes by level, each a table bucketed and sorted by hash.
+
+    Runs and batches have the same buckets, so a batch is shuffled once and then merged with
+    every run bucket by bucket, in the order in which the runs are stored."""
 
     def __init__(self, spark: SparkSession, min_docs: int, runs_per_level: int = 3):
         self.spark, self.min_docs, self.runs_per_level = spark, min_docs, runs_per_level
-        self.levels: list[list[DataFrame]] = [[]]
-
-    def _write(self, run: DataFrame) -> DataFrame:
-        return stage(run.sortWithinPartitions(*_HASH), "line-runs")
-
-    def _merged(self, runs: list[DataFrame]) -> DataFrame:
-        return reduce(DataFrame.unionByName, runs).groupBy(*_HASH).agg(
-            F.sum("docs").alias("docs"), F.max("keep_id").alias("keep_id"))
+        self.buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.folder = new_output_path(spark, "line-runs")
+        self.levels: list[list[str]] = [[]]
+
+    def _write(self, run: DataFrame) -> str:
+        name = f"line_run_{uuid.uuid4().hex}"
+        with _reading_in_stored_order(self.spark):
+            (run.repartition(self.buckets, *_HASH).write.bucketBy(self.buckets, *_HASH).sortBy(*_HASH)
+             .option("path", f"{self.folder}/{name}").saveAsTable(name))
+        return name
+
+    def _merged(self, runs: list[str]) -> DataFrame:
+        # Read as plain files: Spark 4.1 takes a union of bucketed tables for bucketed too, and then
+        # leaves equal hashes of different runs apart.
+        entries = self.spark.read.schema(self.spark.table(runs[0]).schema).parquet(
+            *[f"{self.folder}/{name}" for name in runs])
+        return entries.groupBy(*_HASH).agg(F.sum("docs").alias("docs"), F.max("keep_id").alias("keep_id"))
+
+    def _forget(self, runs: list[str]) -> None:
+        """Take runs out of the catalog."""
+        for name in runs:
+            self.spark.sql(f"DROP TABLE {name}")
 
     def add(self, lines: DataFrame) -> None:
         """Add a batch with a row (doc_id, hash_a, hash_b) per document and different line.
@@ -40,7 +59,8 @@ class LineRuns:
         fresh = lines.groupBy(*_HASH).agg(F.count(F.lit(1)).alias("docs"),
                                           F.max("doc_id").alias("keep_id"))
         for run in (run for level in self.levels for run in level):
-            fresh = fresh.join(run.filter(F.col("docs") >= self.min_docs), _HASH, "left_anti")
+            repeated = self.spark.table(run).filter(F.col("docs") >= self.min_docs)
+            fresh = fresh.join(repeated.hint("merge"), _HASH, "left_anti")
         self.levels[0].append(self._write(fresh))
         for depth, level in enumerate(self.levels):
             if len(level) < self.runs_per_level:
@@ -48,15 +68,31 @@ class LineRuns:
             if depth + 1 == len(self.levels):
                 self.levels.append([])
             self.levels[depth + 1].append(self._write(self._merged(level)))
+            self._forget(level)
             self.levels[depth] = []
 
-    def repeated(self) -> DataFrame:
+    def finish(self) -> DataFrame:
         """Hashes of lines in at least `min_docs` documents, with the `keep_id` that keeps them.
 
-        Stored as a table of its own: a join with it can then split a very common line."""
+        Ends the runs. Stored as a table of its own: a join with it can then split a very
+        common line."""
         runs = [run for level in self.levels for run in level]
-        return stage(self._merged(runs).filter(F.col("docs") >= self.min_docs).drop("docs"),
-                     "repeated-lines")
+        repeated = stage(self._merged(runs).filter(F.col("docs") >= self.min_docs).drop("docs"), "repeated-lines")
+        self._forget(runs)
+        self.levels = [[]]
+        return repeated
+
+
+@contextmanager
+def _reading_in_stored_order(spark: SparkSession) -> Iterator[None]:
+    """Let joins rely on the order in which bucketed tables are stored, instead of sorting again."""
+    setting = "spark.sql.legacy.bucketedTableScan.outputOrdering"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
 
 
 def _line_keys(text: Column) -> Column:
@@ -65,7 +101,7 @@ def _line_keys(text: Column) -> Column:
 
 
 def drop_repeated_lines(docs: DataFrame, min_docs: int = 3, min_chars: int = 20,
-                        batches: int = 3) -> DataFrame:
+                        batches: int = 8) -> DataFrame:
     """Documents (doc_id, text) without the lines that at least `min_docs` documents repeat.
 
     Lines count as equal after stripping outer blanks and lower-casing A-Z; those shorter
@@ -97,7 +133,7 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 3, min_chars: int = 20,
         runs.add(lines.filter(batch == number).select("doc_id", F.inline(distinct)))
 
     dropped = (lines.select("doc_id", "text_hash", F.inline("lines"))
-               .join(runs.repeated(), _HASH)
+               .join(runs.finish(), _HASH)
                .filter(~F.col("doc_id").eqNullSafe(F.col("keep_id")))
                .groupBy("doc_id", "text_hash").agg(F.collect_set("at").alias("dropped"))
                .select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "dropped"))
