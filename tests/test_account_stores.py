@@ -43,6 +43,24 @@ def test_other_files_are_errors(spark, scratch_dir, text):
         import_text(spark, scratch_dir, text)
 
 
+@pytest.mark.parametrize("indent", [None, 1])
+def test_tasks_share_an_account_file(spark, scratch_dir, indent):
+    """Blocks begin anywhere: in strings with brackets and quotes, in nested objects and between accounts."""
+    accounts = [{"user_id": f"u{n}", "full_name": "}, {\\" * (n % 7) + '"', "extra": {"a": [{"b": "]}"}] * (n % 5)}}
+                for n in range(3000)]
+    accounts[1500]["full_name"] = "{long}" * 5000
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "7001")
+    try:
+        got = import_text(spark, scratch_dir, "\ufeff" + json.dumps(accounts, indent=indent))
+        read = stores.read_account_file(spark, f"{scratch_dir}/users.json")
+        assert read.rdd.getNumPartitions() > 10
+        rows = got.orderBy("store_position").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert [(r.store_position, r.user_id, r.full_name) for r in rows] == [
+        (n, a["user_id"], a["full_name"]) for n, a in enumerate(accounts, start=1)]
+
+
 def test_empty_account_file(spark, scratch_dir):
     assert import_text(spark, scratch_dir, " [ ]\n").count() == 0
 
