@@ -80,15 +80,26 @@ def job_history(snapshots: DataFrame) -> DataFrame:
 
 
 def refused_pages(activity: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Per user and reason, the events on pages that the user's role may not open."""
+    """Per user and reason, the events on pages that the user's role may not open.
+
+    Events are counted per user and kind of page before the roles join. Copies of an event share its
+    user and day, and are dropped in one sorted pass over each user's day."""
     page = F.substring_index("route", "?", 1)
-    roles = accounts.select("user_id", "role")
+    kind = F.when(page.isin(*MANAGER_PAGES), "manager").when(page.isin(*EMPLOYEE_PAGES), "employee").otherwise("other")
+    own_day = Window.partitionBy("user_id", "day").orderBy("event_id")
+    visits = (activity.filter(~page.isin(*OPEN_PAGES))
+              .select("user_id", F.date_trunc("day", "event_ts").alias("day"), kind.alias("kind"), "event_id", "event_ts")
+              .withColumn("before", F.lag("event_id").over(own_day))
+              .filter(~F.col("event_id").eqNullSafe(F.col("before")))
+              .groupBy("user_id", "kind")
+              .agg(F.count(F.lit(1)).alias("attempts"), F.min("event_ts").alias("first_attempt"),
+                   F.max("event_ts").alias("last_attempt")))
     message = (F.when(F.col("role").isNull(), "Please sign in to continue.")
-               .when(page.isin(*MANAGER_PAGES) & (F.col("role") != "manager"), "Manager access is restricted.")
-               .when(page.isin(*EMPLOYEE_PAGES) & (F.col("role") != "employee"),
+               .when((F.col("kind") == "manager") & (F.col("role") != "manager"), "Manager access is restricted.")
+               .when((F.col("kind") == "employee") & (F.col("role") != "employee"),
                      "Employee dashboard is restricted to employee accounts."))
-    refused = (activity.filter(~page.isin(*OPEN_PAGES)).select("event_id", "user_id", "event_ts", "route")
-               .join(roles, "user_id", "left").withColumn("message", message).filter(F.col("message").isNotNull()))
-    return (refused.dropDuplicates(["event_id"]).groupBy("user_id", "message")
-            .agg(F.first("role").alias("role"), F.count(F.lit(1)).alias("attempts"),
-                 F.min("event_ts").alias("first_attempt"), F.max("event_ts").alias("last_attempt")))
+    roles = accounts.select("user_id", "role").dropDuplicates(["user_id"])
+    return (visits.join(roles, "user_id", "left").withColumn("message", message).filter(F.col("message").isNotNull())
+            .groupBy("user_id", "message")
+            .agg(F.first("role").alias("role"), F.sum("attempts").alias("attempts"),
+                 F.min("first_attempt").alias("first_attempt"), F.max("last_attempt").alias("last_attempt")))
