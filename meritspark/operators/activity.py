@@ -1,21 +1,24 @@
 """Activity-log analytics: idle-timeout sessions, usage, lateness and active users.
 
-Sessionisation must not put a whole user's history in one task: one shared kiosk account
-can own a large share of all events. Events are therefore cut into (user, time bucket)
-pieces. Sessions are first found inside each piece with a window. Their ends can continue in
-a neighbouring bucket, so they are then merged per user in a second window, which has a few
-rows per user and hour however many events there are.
+A task finds all sessions of a user in one sorted pass. Busy users are the exception: one shared
+kiosk account can own a large share of all events. Theirs are cut into (user, time bucket)
+pieces. Sessions are first found inside each piece. Their ends can continue in a neighbouring
+bucket, so they are then merged per user in a second window, which has a few rows per user and
+hour however many events there are.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from ..policy import SESSION_IDLE_SECONDS
 from ..session import stage
 
 MICROS = 1_000_000
+#: Users with more than this share of all events are busy.
+BUSY_SHARE = 0.001
 
 
 def utc_date(ts: Column) -> Column:
@@ -29,6 +32,46 @@ def distinct_user_events(activity: DataFrame) -> DataFrame:
             .select("user_id", "event_id", F.unix_micros("event_ts").alias("ts_us")))
 
 
+def busy_users(events: DataFrame) -> list[str]:
+    """Every user with more than `BUSY_SHARE` of the events, and perhaps some with fewer: at most
+    1 / `BUSY_SHARE` in all. One pass that shuffles no events."""
+    return events.stat.freqItems(["user_id"], BUSY_SHARE).first()[0] or []
+
+
+def time_bucket(seconds: int) -> Column:
+    return F.floor(F.col("ts_us") / F.lit(seconds * MICROS)).cast("long")
+
+
+def _in_order(piece: list[str]) -> WindowSpec:
+    return Window.partitionBy(*piece).orderBy("ts_us", "event_id")
+
+
+def event_runs(events: DataFrame, piece: list[str], begins: Column) -> DataFrame:
+    """The first event of each run, with the run's `last_us` and its number of `events`.
+
+    A run begins where `begins` holds, which may compare an event with `_prev`, the one before it in
+    its piece. Copies of an event count once. Every window has the same order, so a task sorts its
+    events once and keeps no table of groups in memory."""
+    in_order = _in_order(piece)
+    here = F.struct("ts_us", F.col("_nth").alias("nth"))
+    copy = F.col("_prev").isNotNull() & (F.col("_prev.event_id") == F.col("event_id"))
+    edges = (events.withColumn("_prev", F.lag(F.struct(*[c for c in events.columns if c not in piece])).over(in_order))
+             .withColumn("_nth", F.dense_rank().over(in_order))
+             .withColumn("_begins", ~copy & begins)
+             .withColumn("_ends", F.lead("_begins", 1, True).over(in_order))
+             .where(F.col("_begins") | F.col("_ends")))
+    return (edges.withColumn("_last", F.when(F.col("_ends"), here).otherwise(F.lead(here).over(in_order)))
+            .where(F.col("_begins"))
+            .select(*events.columns, "_prev", F.col("_last.ts_us").alias("last_us"),
+                    (F.col("_last.nth") - F.col("_nth") + 1).cast("long").alias("events")))
+
+
+def _opens(idle_seconds: int) -> Column:
+    """Whether an event opens a session, given `_prev`."""
+    before = F.col("_prev.ts_us")
+    return before.isNull() | (F.col("ts_us") - before > idle_seconds * MICROS)
+
+
 def sessions_from_events(events: DataFrame, idle_seconds: int = SESSION_IDLE_SECONDS,
                          bucket_seconds: int = 3600) -> DataFrame:
     """Sessions (user_id, start_us, last_us, events) from (user_id, event_id, ts_us) rows.
@@ -36,20 +79,13 @@ def sessions_from_events(events: DataFrame, idle_seconds: int = SESSION_IDLE_SEC
     A gap of more than `idle_seconds` starts a new session. Repeated deliveries of an
     event_id (identical rows) count once.
     """
-    gap = idle_seconds * MICROS
-    bucket_us = bucket_seconds * MICROS
-    piece = ["user_id", "_bucket"]
-    local = (events.withColumn("_bucket", F.floor(F.col("ts_us") / F.lit(bucket_us)).cast("long"))
-             .repartition(*piece)
-             .dropDuplicates(["user_id", "_bucket", "event_id"]))
-    w = Window.partitionBy(*piece).orderBy("ts_us", "event_id")
-    prev = F.lag("ts_us").over(w)
-    local = local.withColumn("_new", F.when(prev.isNull() | (F.col("ts_us") - prev > gap), 1).otherwise(0))
-    local = local.withColumn("_sid", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    pieces = (local.groupBy(*piece, "_sid")
-              .agg(F.min("ts_us").alias("start_us"), F.max("ts_us").alias("last_us"),
-                   F.count(F.lit(1)).alias("events")))
-    return merge_sessions(pieces.select("user_id", "start_us", "last_us", "events"), idle_seconds)
+    def found(rows: DataFrame, piece: list[str]) -> DataFrame:
+        return event_runs(rows, piece, _opens(idle_seconds)).select(
+            "user_id", F.col("ts_us").alias("start_us"), "last_us", "events")
+
+    busy = F.col("user_id").isin(busy_users(events))
+    pieces = found(events.where(busy).withColumn("_bucket", time_bucket(bucket_seconds)), ["user_id", "_bucket"])
+    return found(events.where(~busy), ["user_id"]).unionByName(merge_sessions(pieces, idle_seconds))
 
 
 def merge_sessions(pieces: DataFrame, idle_seconds: int = SESSION_IDLE_SECONDS) -> DataFrame:
