@@ -189,10 +189,17 @@ def scorecard_reach(rewarded: DataFrame, activity: DataFrame) -> DataFrame:
 
 
 def route_daily_usage(activity: DataFrame) -> DataFrame:
-    """Distinct events and distinct known users per UTC day, route and event type."""
-    return (activity.groupBy(utc_date(F.col("event_ts")).alias("day"), "route", "event_type")
-            .agg(F.count_distinct("event_id").alias("events"),
-                 F.count_distinct("user_id").alias("users")))
+    """Distinct events and distinct known users per UTC day, route and event type.
+
+    Copies of an event share its user, so both are counted in one sorted pass over each user's
+    events of a day, route and type, without a table of all events in memory."""
+    use = ["day", "route", "event_type"]
+    own = Window.partitionBy(*use, "user_id").orderBy("event_id")
+    return (activity.select(utc_date(F.col("event_ts")).alias("day"), "route", "event_type", "user_id", "event_id")
+            .withColumn("_before", F.lag("event_id").over(own)).withColumn("_nth", F.row_number().over(own))
+            .groupBy(*use)
+            .agg(F.count_if(~F.col("event_id").eqNullSafe(F.col("_before"))).alias("events"),
+                 F.count_if(F.col("user_id").isNotNull() & (F.col("_nth") == 1)).alias("users")))
 
 
 def late_arrivals(activity: DataFrame, late_seconds: int = 3600) -> DataFrame:
