@@ -130,16 +130,43 @@ def session_summary_by_role(sessions: DataFrame, accounts: DataFrame,
 
 def session_routes(activity: DataFrame, accounts: DataFrame,
                    idle_seconds: int = SESSION_IDLE_SECONDS, bucket_seconds: int = 3600) -> DataFrame:
-    """The steps of each session: unbroken runs of events on one route, counted from 1.
+    """The steps of each session: unbroken runs of events on one route, counted from 1."""
+    events = (activity.where(F.col("user_id").isNotNull())
+              .select("user_id", "event_id", "route", F.unix_micros("event_ts").alias("ts_us")))
+    busy = F.col("user_id").isin(busy_users(events))
+
+    def with_role(steps: DataFrame) -> DataFrame:
+        return steps.join(accounts.select("user_id", "role"), "user_id", "left").select(
+            "user_id", F.timestamp_micros("start_us").alias("session_start"), "step", "role", "route",
+            F.timestamp_micros("ts_us").alias("entered_at"), "events")
+
+    # The roles join each part by itself: the first is dealt out by user already.
+    return with_role(_steps(events.where(~busy), idle_seconds)).unionByName(
+        with_role(_steps_in_pieces(events.where(busy), idle_seconds, bucket_seconds)))
+
 
-    A shared account's session can hold a large share of all events, so steps are counted
-    within (user, time bucket) pieces. A second window over one row per piece tells how many
-    steps came before each piece and which session was open when it began.
+def _steps(events: DataFrame, idle_seconds: int) -> DataFrame:
+    """Steps (user_id, start_us, step, route, ts_us, events), all of a user's in one task."""
+    in_order = _in_order(["user_id"])
+    opens = _opens(idle_seconds)
+    moves = opens | ~F.col("route").eqNullSafe(F.col("_prev.route"))
+    opened = F.struct("ts_us", F.col("_step").alias("step"))
+    return (event_runs(events, ["user_id"], moves)
+            .withColumn("_step", F.row_number().over(in_order))
+            .withColumn("_session", F.last(F.when(opens, opened), ignorenulls=True).over(
+                in_order.rowsBetween(Window.unboundedPreceding, 0)))
+            .select("user_id", F.col("_session.ts_us").alias("start_us"),
+                    (F.col("_step") - F.col("_session.step") + 1).cast("long").alias("step"), "route", "ts_us", "events"))
+
+
+def _steps_in_pieces(events: DataFrame, idle_seconds: int, bucket_seconds: int) -> DataFrame:
+    """The same for busy users, whose sessions can hold a large share of all events.
+
+    Steps are counted within (user, time bucket) pieces. A second window over one row per piece
+    tells how many steps came before each piece and which session was open when it began.
     """
     piece = ["user_id", "_bucket"]
-    events = (activity.where(F.col("user_id").isNotNull())
-              .select("user_id", "event_id", "route", F.unix_micros("event_ts").alias("ts_us"))
-              .withColumn("_bucket", F.floor(F.col("ts_us") / F.lit(bucket_seconds * MICROS)).cast("long"))
+    events = (events.withColumn("_bucket", time_bucket(bucket_seconds))
               .repartition(*piece).dropDuplicates([*piece, "event_id"]))
     in_piece = Window.partitionBy(*piece).orderBy("ts_us", "event_id")
     so_far = in_piece.rowsBetween(Window.unboundedPreceding, 0)
@@ -168,14 +195,11 @@ def session_routes(activity: DataFrame, accounts: DataFrame,
                .withColumn("_offset", F.coalesce(F.sum("_steps").over(earlier), F.lit(0)))
                .withColumn("_latest", moved(F.col("_latest")))
                .select(*piece, "_offset", F.last("_latest", ignorenulls=True).over(earlier).alias("_open")))
-    steps = (runs.join(offsets, piece)
-             .withColumn("_session", F.coalesce(moved(F.col("_session")), F.col("_open")))
-             .groupBy("user_id", F.col("_session.start_us").alias("start_us"),
-                      (F.col("_step") + F.col("_offset") - F.col("_session.step") + 1).alias("step"))
-             .agg(F.first("route").alias("route"), F.min("ts_us").alias("ts_us"), F.sum("events").alias("events")))
-    return steps.join(accounts.select("user_id", "role"), "user_id", "left").select(
-        "user_id", F.timestamp_micros("start_us").alias("session_start"), "step", "role", "route",
-        F.timestamp_micros("ts_us").alias("entered_at"), "events")
+    return (runs.join(offsets, piece)
+            .withColumn("_session", F.coalesce(moved(F.col("_session")), F.col("_open")))
+            .groupBy("user_id", F.col("_session.start_us").alias("start_us"),
+                     (F.col("_step") + F.col("_offset") - F.col("_session.step") + 1).alias("step"))
+            .agg(F.first("route").alias("route"), F.min("ts_us").alias("ts_us"), F.sum("events").alias("events")))
 
 
 def scorecard_reach(rewarded: DataFrame, activity: DataFrame) -> DataFrame:

@@ -36,6 +36,32 @@ def test_peaks_equal_brute_force(spark):
     assert sorted(map(tuple, got)) == want
 
 
+def test_sessions_and_steps_of_ordinary_and_busy_users(spark):
+    rnd = random.Random(9)
+    users = [f"u{n % 1500}" for n in range(4500)] + ["kiosk"] * 900
+    log = [(n, user, rnd.choice(["/a", "/b", None]), DAY + dt.timedelta(minutes=15 * rnd.randrange(60 if user != "kiosk" else 2000)))
+           for n, user in enumerate(users)]
+    want, sessions, idle = [], [], dt.timedelta(minutes=45)
+    for user in set(users):
+        before = None
+        for _, _, route, at in sorted((e for e in log if e[1] == user), key=lambda e: (e[3], e[0])):
+            if before is None or at - before > idle:
+                sessions.append([user, at, at + idle, 0])
+                want.append([user, at, 1, route, at, 0])
+            elif route != want[-1][3]:
+                want.append([user, want[-1][1], want[-1][2] + 1, route, at, 0])
+            want[-1][-1] += 1
+            sessions[-1][2:] = at + idle, sessions[-1][3] + 1
+            before = at
+    # One event in three is delivered twice.
+    events = spark.createDataFrame(log + log[::3], "event_id long, user_id string, route string, event_ts timestamp")
+    accounts = spark.createDataFrame([("kiosk", "manager")], "user_id string, role string")
+    assert sorted(map(list, activity.activity_sessions(events).collect())) == sorted(sessions)
+    steps = activity.session_routes(events, accounts)
+    assert sorted(map(list, steps.drop("role").collect()), key=lambda r: r[:3]) == sorted(want, key=lambda r: r[:3])
+    assert {r.role for r in steps.filter("user_id = 'kiosk'").collect()} == {"manager"}
+
+
 def brute_release(people, k):
     """(department, role, badge) -> employees, by trying each level for whoever is left."""
     result, left = {}, people
