@@ -95,11 +95,13 @@ def process_activity_batch(batch: DataFrame, batch_id: int, out_dir: str,
         incoming.unpersist()
 
     gap = idle_seconds * MICROS
-    new = sessions_from_events(_read(spark, out_dir, added, schema), idle_seconds)
-    near = {r["day"] for r in new.select(F.explode(F.sequence(
-        _day(F.col("start_us") - gap), _day(F.col("last_us") + gap))).alias("day")).distinct().collect()}
+    events = _read(spark, out_dir, added, schema)
+    near = {r["day"] for r in events.select(F.explode(F.sequence(
+        _day(F.col("ts_us") - gap), _day(F.col("ts_us") + gap))).alias("day")).distinct().collect()}
     touched = [p for p in before if p.kind == "sessions" and any(p.day <= day <= p.last_day for day in near)]
-    merged = merge_sessions(new.unionByName(_read(spark, out_dir, touched, SESSIONS_SCHEMA)), idle_seconds)
+    merged = sessions_from_events(events, idle_seconds)
+    if touched:
+        merged = merge_sessions(merged.unionByName(_read(spark, out_dir, touched, SESSIONS_SCHEMA)), idle_seconds)
     sessions = _write(merged, out_dir, "sessions", f"sessions/{batch_id}", "start_us", "last_us")
 
     parts = [p for p in before if p not in touched] + added + sessions
