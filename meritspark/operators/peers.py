@@ -146,30 +146,36 @@ def fit_kmeans(points: DataFrame, rules: RewardPolicy = DEFAULT_POLICY) -> PeerM
     settled so that its centres are the means of their members. Returns None when there are
     fewer than two points.
     """
-    return _fit_weighted(_weighted(points), rules)
-
-
-def _fit_weighted(points: DataFrame, rules: RewardPolicy) -> PeerModel | None:
-    coordinates = points.select(*S_COLS, "lines", array_to_vector(F.array(*S_COLS)).alias("features")).persist()
+    coordinates = _with_vectors(_weighted(points)).persist()
     try:
-        lines = coordinates.agg(F.sum("lines")).first()[0] or 0
-        if lines < 2:
-            return None
-        k = min(rules.n_clusters, lines)
-        if k == 1:
-            return settle_centres(coordinates, [(0.0, 0.0, 0.0)], k)
-
-        def start(number: int):
-            return KMeans(k=k, seed=rules.kmeans_seed + number, maxIter=rules.kmeans_max_iter,
-                          weightCol="lines").fit(coordinates)
-
-        with ThreadPoolExecutor(rules.kmeans_starts) as pool:
-            best = min(pool.map(start, range(rules.kmeans_starts)), key=lambda m: m.summary.trainingCost)
-        return settle_centres(coordinates, [tuple(map(float, c)) for c in best.clusterCenters()], k)
+        return _best_fit(coordinates, rules)
     finally:
         coordinates.unpersist()
 
 
+def _with_vectors(points: DataFrame) -> DataFrame:
+    return points.select(*S_COLS, "lines", array_to_vector(F.array(*S_COLS)).alias("features"))
+
+
+def _best_fit(coordinates: DataFrame, rules: RewardPolicy) -> PeerModel | None:
+    size = coordinates.agg(F.sum("lines").alias("lines"), F.count(F.lit(1)).alias("points")).first()
+    if (size.lines or 0) < 2:
+        return None
+    k = min(rules.n_clusters, size.lines)
+    if size.points <= k:  # Each point is a group of its own.
+        return settle_centres(coordinates, sorted(map(tuple, coordinates.select(*S_COLS).collect())), k)
+    if k == 1:
+        return settle_centres(coordinates, [(0.0, 0.0, 0.0)], k)
+
+    def start(number: int):
+        return KMeans(k=k, seed=rules.kmeans_seed + number, maxIter=rules.kmeans_max_iter,
+                      weightCol="lines").fit(coordinates)
+
+    with ThreadPoolExecutor(rules.kmeans_starts) as pool:
+        best = min(pool.map(start, range(rules.kmeans_starts)), key=lambda m: m.summary.trainingCost)
+    return settle_centres(coordinates, [tuple(map(float, c)) for c in best.clusterCenters()], k)
+
+
 def settle_centres(points: DataFrame, centres, k: int, tolerance: float = 1e-10, max_steps: int = 1000) -> PeerModel:
     """Move centres to the mean of the lines nearest to them until none moves further than
     `tolerance`. A group that is empty, while there are fewer than k, starts anew at the line
@@ -206,13 +212,16 @@ def compare_group_counts(points: DataFrame, counts: range = range(2, 9), rules:
                          ) -> dict[int, tuple[PeerModel, float]]:
     """For each number of groups up to that of different points, the fitted model and its
     separation. More groups never fit worse: where all starts did, the groups of the model
-    before are kept and one more is split off."""
-    points = _weighted(points).persist()
+    before are kept and one more is split off. All numbers of groups are fitted side by side, since a
+    single fit is a chain of short jobs that leaves most of a cluster idle."""
+    points = _with_vectors(_weighted(points)).persist()
     try:
         different = points.limit(max(counts)).count()
+        possible = [k for k in counts if k <= different]
+        with ThreadPoolExecutor(len(counts)) as pool:
+            fitted = list(pool.map(lambda k: _best_fit(points, replace(rules, n_clusters=k)), possible))
         models, before = {}, None
-        for k in (k for k in counts if k <= different):
-            model = _fit_weighted(points, replace(rules, n_clusters=k))
+        for k, model in zip(possible, fitted):
             if before and model.cost > before.cost:
                 model = settle_centres(points, before.centres, k)
             models[k], before = (model, mean_separation(points, model.centres)), model
