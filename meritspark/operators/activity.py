@@ -19,6 +19,8 @@ from ..session import stage
 MICROS = 1_000_000
 #: Users with more than this share of all events are busy.
 BUSY_SHARE = 0.001
+#: A task sorts about this many events in memory.
+EVENTS_PER_TASK = 1_000_000
 
 
 def utc_date(ts: Column) -> Column:
@@ -38,6 +40,17 @@ def busy_users(events: DataFrame) -> list[str]:
     return events.stat.freqItems(["user_id"], BUSY_SHARE).first()[0] or []
 
 
+def parts_for(events: DataFrame) -> int:
+    """How many tasks should share the events, so that longer logs take more tasks, not larger ones."""
+    return -(-events.count() // EVENTS_PER_TASK)
+
+
+def deal_out(events: DataFrame, piece: list[str], parts: int) -> DataFrame:
+    """The events with each piece in one task, in `parts` tasks where Spark's own number is smaller."""
+    usual = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return events.repartition(parts, *piece) if parts > usual else events.repartition(*piece)
+
+
 def time_bucket(seconds: int) -> Column:
     return F.floor(F.col("ts_us") / F.lit(seconds * MICROS)).cast("long")
 
@@ -79,8 +92,10 @@ def sessions_from_events(events: DataFrame, idle_seconds: int = SESSION_IDLE_SEC
     A gap of more than `idle_seconds` starts a new session. Repeated deliveries of an
     event_id (identical rows) count once.
     """
+    parts = parts_for(events)
+
     def found(rows: DataFrame, piece: list[str]) -> DataFrame:
-        return event_runs(rows, piece, _opens(idle_seconds)).select(
+        return event_runs(deal_out(rows, piece, parts), piece, _opens(idle_seconds)).select(
             "user_id", F.col("ts_us").alias("start_us"), "last_us", "events")
 
     busy = F.col("user_id").isin(busy_users(events))
@@ -134,6 +149,7 @@ def session_routes(activity: DataFrame, accounts: DataFrame,
     events = (activity.where(F.col("user_id").isNotNull())
               .select("user_id", "event_id", "route", F.unix_micros("event_ts").alias("ts_us")))
     busy = F.col("user_id").isin(busy_users(events))
+    parts = parts_for(events)
 
     def with_role(steps: DataFrame) -> DataFrame:
         return steps.join(accounts.select("user_id", "role"), "user_id", "left").select(
@@ -141,8 +157,8 @@ def session_routes(activity: DataFrame, accounts: DataFrame,
             F.timestamp_micros("ts_us").alias("entered_at"), "events")
 
     # The roles join each part by itself: the first is dealt out by user already.
-    return with_role(_steps(events.where(~busy), idle_seconds)).unionByName(
-        with_role(_steps_in_pieces(events.where(busy), idle_seconds, bucket_seconds)))
+    return with_role(_steps(deal_out(events.where(~busy), ["user_id"], parts), idle_seconds)).unionByName(
+        with_role(_steps_in_pieces(events.where(busy), idle_seconds, bucket_seconds, parts)))
 
 
 def _steps(events: DataFrame, idle_seconds: int) -> DataFrame:
@@ -159,15 +175,15 @@ def _steps(events: DataFrame, idle_seconds: int) -> DataFrame:
                     (F.col("_step") - F.col("_session.step") + 1).cast("long").alias("step"), "route", "ts_us", "events"))
 
 
-def _steps_in_pieces(events: DataFrame, idle_seconds: int, bucket_seconds: int) -> DataFrame:
+def _steps_in_pieces(events: DataFrame, idle_seconds: int, bucket_seconds: int, parts: int) -> DataFrame:
     """The same for busy users, whose sessions can hold a large share of all events.
 
     Steps are counted within (user, time bucket) pieces. A second window over one row per piece
     tells how many steps came before each piece and which session was open when it began.
     """
     piece = ["user_id", "_bucket"]
-    events = (events.withColumn("_bucket", time_bucket(bucket_seconds))
-              .repartition(*piece).dropDuplicates([*piece, "event_id"]))
+    events = (deal_out(events.withColumn("_bucket", time_bucket(bucket_seconds)), piece, parts)
+              .dropDuplicates([*piece, "event_id"]))
     in_piece = Window.partitionBy(*piece).orderBy("ts_us", "event_id")
     so_far = in_piece.rowsBetween(Window.unboundedPreceding, 0)
     pieces = Window.partitionBy("user_id").orderBy("_bucket")
@@ -250,23 +266,24 @@ def peak_concurrent_sessions(sessions: DataFrame) -> DataFrame:
     minute first. Only these sums, one row per minute, run through a single window; the moments
     within each minute then start from what is open at its beginning."""
     day_us, minute_us = 86_400 * MICROS, 60 * MICROS
-    spans = sessions.select(F.unix_micros("session_start").alias("start"), F.unix_micros("session_expiry").alias("end"))
-    days = (spans.select(F.explode(F.sequence(F.floor(F.col("start") / day_us), F.floor(F.col("end") / day_us))).alias("day"))
-            .groupBy("day").agg(F.count(F.lit(1)).alias("sessions")))
-    change = F.inline(F.array(F.struct(F.col("start").alias("at"), F.lit(1).alias("change")),
-                              F.struct((F.col("end") + 1).alias("at"), F.lit(-1).alias("change"))))
-    # Every day also has its midnight, when sessions from the day before may be open.
-    moments = stage(spans.select(change).unionByName(days.select((F.col("day") * day_us).alias("at"), F.lit(0).alias("change")))
-                    .groupBy("at").agg(F.sum("change").alias("change"))
+    start, end = F.unix_micros("session_start"), F.unix_micros("session_expiry")
+
+    def moment(at: Column, change: int, touched: int) -> Column:
+        return F.struct(at.alias("at"), F.lit(change).alias("change"), F.lit(touched).alias("sessions"))
+
+    # A session counts at the midnight of each day it touches, when it may be open from the day before.
+    midnights = F.transform(F.sequence(F.floor(start / day_us), F.floor(end / day_us)), lambda day: moment(day * day_us, 0, 1))
+    moments = stage(sessions.select(F.inline(F.concat(F.array(moment(start, 1, 0), moment(end + 1, -1, 0)), midnights)))
+                    .groupBy("at").agg(F.sum("change").alias("change"), F.sum("sessions").alias("sessions"))
                     .withColumn("minute", F.floor(F.col("at") / minute_us)), "session-moments")
     earlier = Window.orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
     open_before = moments.groupBy("minute").agg(F.sum("change").alias("change")).select(
         "minute", F.coalesce(F.sum("change").over(earlier), F.lit(0)).alias("before"))
     within = Window.partitionBy("minute").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
-    peaks = (moments.join(open_before, "minute")
-             .select("at", (F.col("before") + F.sum("change").over(within)).alias("open"))
-             .groupBy(F.floor(F.col("at") / day_us).alias("day"))
-             .agg(F.max(F.struct("open", (-F.col("at")).alias("back"))).alias("peak")))
-    return days.join(peaks, "day").select(
-        F.date_add(F.lit("1970-01-01").cast("date"), F.col("day").cast("int")).alias("day"), "sessions",
-        F.col("peak.open").alias("peak_sessions"), F.timestamp_micros(-F.col("peak.back")).alias("peak_at"))
+    return (moments.join(open_before, "minute")
+            .select("at", "sessions", (F.col("before") + F.sum("change").over(within)).alias("open"))
+            .groupBy(F.floor(F.col("at") / day_us).alias("day"))
+            .agg(F.sum("sessions").alias("sessions"), F.max(F.struct("open", (-F.col("at")).alias("back"))).alias("peak"))
+            .where(F.col("sessions") > 0)
+            .select(F.date_add(F.lit("1970-01-01").cast("date"), F.col("day").cast("int")).alias("day"), "sessions",
+                    F.col("peak.open").alias("peak_sessions"), F.timestamp_micros(-F.col("peak.back")).alias("peak_at")))

@@ -5,6 +5,7 @@ import datetime as dt
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from meritspark.operators import activity, reports, snapshots
 
@@ -62,6 +63,19 @@ def test_sessions_and_steps_of_ordinary_and_busy_users(spark):
     assert {r.role for r in steps.filter("user_id = 'kiosk'").collect()} == {"manager"}
 
 
+def test_longer_logs_take_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(activity, "EVENTS_PER_TASK", 50)
+    monkeypatch.setattr(activity, "BUSY_SHARE", 0.1)
+    log = spark.range(4000).select(
+        F.col("id").alias("event_id"), F.format_string("u%d", F.col("id") % 1000).alias("user_id"), F.lit("/a").alias("route"),
+        F.timestamp_seconds(F.lit(1_770_000_000) + F.col("id")).alias("event_ts"))
+    accounts = spark.createDataFrame([], "user_id string, role string")
+    for found in (activity.activity_sessions(log), activity.session_routes(log, accounts)):
+        tasks = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+        # 80 tasks share the events, though Spark's own number is 8.
+        assert len(tasks) > 60 and sum(tasks) == 1000 and max(tasks) < 100
+
+
 def brute_release(people, k):
     """(department, role, badge) -> employees, by trying each level for whoever is left."""
     result, left = {}, people
