@@ -132,15 +132,19 @@ def activity_sessions(activity: DataFrame, idle_seconds: int = SESSION_IDLE_SECO
 
 def session_summary_by_role(sessions: DataFrame, accounts: DataFrame,
                             idle_seconds: int = SESSION_IDLE_SECONDS) -> DataFrame:
-    """Per account role (null for unknown users): users, sessions, events, mean length in seconds."""
+    """Per account role (null for unknown users): users, sessions, events, mean length in seconds.
+
+    Sessions are summed up per user first, so that only one row per user meets the accounts."""
     roles = accounts.select("user_id", "role")
-    length = (F.unix_micros("session_expiry") - F.unix_micros("session_start") - idle_seconds * MICROS) / MICROS
-    return (sessions.join(roles, "user_id", "left")
+    length = F.unix_micros("session_expiry") - F.unix_micros("session_start") - idle_seconds * MICROS
+    users = sessions.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("sessions"), F.sum("events").alias("events"), F.sum(length).alias("length_us"))
+    return (users.join(roles, "user_id", "left")
             .groupBy("role")
             .agg(F.count_distinct("user_id").alias("users"),
-                 F.count(F.lit(1)).alias("sessions"),
+                 F.sum("sessions").alias("sessions"),
                  F.sum("events").alias("events"),
-                 F.avg(length).alias("avg_session_seconds")))
+                 (F.sum("length_us") / F.sum("sessions") / MICROS).alias("avg_session_seconds")))
 
 
 def session_routes(activity: DataFrame, accounts: DataFrame,

@@ -76,6 +76,19 @@ def test_longer_logs_take_more_tasks(spark, monkeypatch):
         assert len(tasks) > 60 and sum(tasks) == 1000 and max(tasks) < 100
 
 
+def test_one_row_per_user_meets_the_accounts(spark):
+    # Two users made up for the test: one with many sessions and an account, one without.
+    sessions = spark.range(5000).select(
+        F.when(F.col("id") < 4999, "busy").otherwise("guest").alias("user_id"),
+        F.timestamp_seconds(F.col("id") * 9000).alias("session_start"),
+        F.timestamp_seconds(F.col("id") * 9000 + 2700 + F.col("id") % 2).alias("session_expiry"), F.lit(2).cast("long").alias("events"))
+    accounts = spark.createDataFrame([("busy", "manager")], "user_id string, role string")
+    summary = activity.session_summary_by_role(sessions, accounts)
+    assert sorted(map(tuple, summary.collect()), key=str) == [("manager", 1, 4999, 9998, 2499 / 4999), (None, 1, 1, 2, 1.0)]
+    joined = summary._jdf.queryExecution().optimizedPlan().toString().split("Join ")[1]
+    assert "Aggregate [user_id" in joined
+
+
 def brute_release(people, k):
     """(department, role, badge) -> employees, by trying each level for whoever is left."""
     result, left = {}, people
