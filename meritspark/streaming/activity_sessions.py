Compute each batch of streamed sessions once (activity_sessions_stream)

Symptom: A batch of the activity log was sorted, shuffled and read several times to give one table of sessions.
Evidence: Cutting ranges for the day folders computed all sessions twice, once only for a sample. Repeated events were sorted out in a shuffle of their own, though the session search counts them once anyway, and every event was read again just to name its day.
Fix: Day folders are written with a rebalance by day, which needs no sample. Events are compared by id only with stored days. The days come from the written folders, and the span of new events is looked up only when there are stored sessions to merge.
Effect: at 1 GB of input CPU 1520 -> 580 s, shuffle 6.25 -> 2.67 GB, spill 0.00 -> 0.00 GB, read 13.61 -> 3.72 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 436 -> 503 MB; at 6 GB of input CPU 5693 -> 2411 s, shuffle 39.02 -> 15.99 GB, spill 0.00 -> 0.00 GB, read 83.67 -> 23.59 GB, longest task 17 -> 9 s, peak JVM execution memory of a task 436 -> 570 MB; with hot keys, at 1 GB of input CPU 972 -> 640 s, shuffle 5.69 -> 2.61 GB, spill 0.00 -> 0.00 GB, read 12.34 -> 3.65 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 436 -> 470 MB.

@@ -6,8 +6,9 @@ another long after it was first seen. Each micro-batch therefore:
 1. keeps only events whose event_id no earlier batch stored. Repeated deliveries are
    identical rows, so a copy has the same UTC day, and only the stored days that occur in the
    batch are read;
-2. finds the sessions of the new events alone and merges them with the stored sessions of the
-   days that they can touch. Only those days are written again.
+2. finds the sessions of the new events alone, where copies within the batch count once, and
+   merges them with the stored sessions of the days that they can touch. Only those days are
+   written again.
 
 A batch writes into folders of its own and then publishes a version: the list of folders that
 make up events and sessions from now on. A batch that fails before that changes nothing, and
@@ -23,7 +24,7 @@ from __future__ import annotations
 
 from collections import Counter
 
-from pyspark import StorageLevel
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,11 +40,16 @@ def _day(micros: Column) -> Column:
     return F.floor(micros / F.lit(86_400 * MICROS)).cast("long")
 
 
+def _found(spark: SparkSession, pattern: str) -> list[JavaObject]:
+    """Paths of the files and folders that match a pattern."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return [file.getPath() for file in files or []]
+
+
 def _published(spark: SparkSession, out_dir: str, batch: int | str) -> list[int]:
     """Published versions among those that `batch`, an id or *, stands for."""
-    marks = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{out_dir}/versions/{batch}/_SUCCESS")
-    files = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marks)
-    return [int(file.getPath().getParent().getName()) for file in files or []]
+    return [int(mark.getParent().getName()) for mark in _found(spark, f"{out_dir}/versions/{batch}/_SUCCESS")]
 
 
 def version_parts(spark: SparkSession, out_dir: str, version: int) -> list[Row]:
@@ -62,14 +68,34 @@ def _read(spark: SparkSession, out_dir: str, parts: list[Row], schema) -> DataFr
     return spark.read.schema(schema).parquet(*[f"{out_dir}/{p.folder}/day={p.day}" for p in parts])
 
 
-def _write(rows: DataFrame, out_dir: str, kind: str, folder: str, first: str, last: str) -> list[Row]:
-    """Write rows by the day of `first`; returns the parts, which reach to the day of `last`."""
-    spark, path = rows.sparkSession, f"{out_dir}/{folder}"
-    (rows.withColumn("day", _day(F.col(first))).repartitionByRange("day", "user_id")
+def _write(rows: DataFrame, path: str, at: str) -> None:
+    """Write rows by the day of `at`. Spark shares a large day among tasks by the size of what it
+    shuffled, so the rows are computed once; cutting ranges would compute them before, for a sample."""
+    (rows.withColumn("day", _day(F.col(at))).hint("rebalance", F.col("day"))
      .write.mode("overwrite").partitionBy("day").parquet(path))
-    written = spark.read.schema(rows.schema.add("day", "long")).parquet(path)
-    return (written.groupBy("day").agg(_day(F.max(last)).alias("last_day"))
-            .select(F.lit(kind).alias("kind"), F.lit(folder).alias("folder"), "day", "last_day").collect())
+
+
+def _write_events(events: DataFrame, out_dir: str, folder: str) -> list[Row]:
+    """Write events by day; returns the parts."""
+    _write(events, f"{out_dir}/{folder}", "ts_us")
+    days = [int(path.getName().removeprefix("day=")) for path in _found(events.sparkSession, f"{out_dir}/{folder}/day=*")]
+    return [Row(kind="events", folder=folder, day=day, last_day=day) for day in days]
+
+
+def _write_sessions(sessions: DataFrame, out_dir: str, folder: str) -> list[Row]:
+    """Write sessions by the day they start; returns the parts, which reach to the latest day of a session."""
+    path = f"{out_dir}/{folder}"
+    _write(sessions, path, "start_us")
+    written = sessions.sparkSession.read.schema(sessions.schema.add("day", "long")).parquet(path)
+    return (written.groupBy("day").agg(_day(F.max("last_us")).alias("last_day"))
+            .select(F.lit("sessions").alias("kind"), F.lit(folder).alias("folder"), "day", "last_day").collect())
+
+
+def _days_near(events: DataFrame, gap: int) -> set[int]:
+    """The days that lie at most `gap` microseconds from an event."""
+    spans = events.groupBy(_day(F.col("ts_us"))).agg(F.min("ts_us").alias("first"), F.max("ts_us").alias("last"))
+    days = F.explode(F.sequence(_day(F.col("first") - gap), _day(F.col("last") + gap)))
+    return {r["day"] for r in spans.select(days.alias("day")).collect()}
 
 
 def process_activity_batch(batch: DataFrame, batch_id: int, out_dir: str,
@@ -83,33 +109,32 @@ def process_activity_batch(batch: DataFrame, batch_id: int, out_dir: str,
     if _published(spark, out_dir, batch_id):
         return
     before = version_parts(spark, out_dir, batch_id - 1) if batch_id else []
-    incoming = (distinct_user_events(batch).dropDuplicates(["event_id"])
-                .persist(StorageLevel.MEMORY_AND_DISK))
+    incoming = distinct_user_events(batch)
     schema = incoming.schema
-    try:
+    stored = [p for p in before if p.kind == "events"]
+    if stored:
         days = {r["day"] for r in incoming.select(_day(F.col("ts_us")).alias("day")).distinct().collect()}
-        stored = [p for p in before if p.kind == "events" and p.day in days]
-        fresh = incoming.join(_read(spark, out_dir, stored, schema).select("event_id"), "event_id", "left_anti")
-        added = _write(fresh.select(*schema.names), out_dir, "events", f"events/{batch_id}", "ts_us", "ts_us")
-    finally:
-        incoming.unpersist()
+        stored = [p for p in stored if p.day in days]
+    if stored:
+        incoming = incoming.join(_read(spark, out_dir, stored, schema).select("event_id"), "event_id", "left_anti")
+    added = _write_events(incoming.select(*schema.names), out_dir, f"events/{batch_id}")
 
-    gap = idle_seconds * MICROS
     events = _read(spark, out_dir, added, schema)
-    near = {r["day"] for r in events.select(F.explode(F.sequence(
-        _day(F.col("ts_us") - gap), _day(F.col("ts_us") + gap))).alias("day")).distinct().collect()}
-    touched = [p for p in before if p.kind == "sessions" and any(p.day <= day <= p.last_day for day in near)]
+    touched = [p for p in before if p.kind == "sessions"]
+    if touched:
+        near = _days_near(events, idle_seconds * MICROS)
+        touched = [p for p in touched if any(p.day <= day <= p.last_day for day in near)]
     merged = sessions_from_events(events, idle_seconds)
     if touched:
         merged = merge_sessions(merged.unionByName(_read(spark, out_dir, touched, SESSIONS_SCHEMA)), idle_seconds)
-    sessions = _write(merged, out_dir, "sessions", f"sessions/{batch_id}", "start_us", "last_us")
+    sessions = _write_sessions(merged, out_dir, f"sessions/{batch_id}")
 
     parts = [p for p in before if p not in touched] + added + sessions
     folders = Counter(p.day for p in parts if p.kind == "events")
     spread = [p for p in parts if p.kind == "events" and folders[p.day] > most_folders]
     if spread:
-        parts = [p for p in parts if p not in spread] + _write(
-            _read(spark, out_dir, spread, schema), out_dir, "events", f"events/{batch_id}-merged", "ts_us", "ts_us")
+        parts = [p for p in parts if p not in spread] + _write_events(
+            _read(spark, out_dir, spread, schema), out_dir, f"events/{batch_id}-merged")
     _publish(spark, out_dir, batch_id, parts)
 
 

@@ -158,3 +158,31 @@ def test_events_of_a_day_are_merged_into_one_folder(spark, scratch_dir):
     events = [p.folder for p in stream.version_parts(spark, scratch_dir, 3) if p.kind == "events"]
     assert sorted(events) == ["events/2-merged", "events/3"]
     assert sum(r["events"] for r in stored_sessions(spark, scratch_dir).collect()) == 4
+
+
+def test_sessions_of_a_batch_are_computed_once(spark, scratch_dir, monkeypatch):
+    computed, find = spark.sparkContext.accumulator(0), stream.sessions_from_events
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    def find_counted(*args):
+        sessions = find(*args)
+        return sessions.mapInArrow(counted, sessions.schema)
+
+    monkeypatch.setattr(stream, "sessions_from_events", find_counted)
+    stream.process_activity_batch(_log(spark, (1, "u1", 1), (2, "u1", 30), (3, "u2", 2)), 0, scratch_dir)
+    assert computed.value == 3
+
+
+def test_copies_within_a_batch_and_batches_without_users(spark, scratch_dir):
+    batches = [_log(spark, (1, None, 1)), _log(spark, (2, "u1", 2), (2, "u1", 2), (3, "u1", 2), (4, None, 2)),
+               _log(spark, (4, None, 2)), _log(spark, (2, "u1", 2), (5, "u1", 2.5), (5, "u1", 2.5), (6, "", 30))]
+    for number, batch in enumerate(batches):
+        stream.process_activity_batch(batch, number, scratch_dir)
+    start = dt.datetime(2026, 2, 1)
+    assert [(r["user_id"], r["session_start"] - start, r["events"]) for r in
+            stored_sessions(spark, scratch_dir).orderBy("user_id").collect()] == [
+        ("", dt.timedelta(hours=30), 1), ("u1", dt.timedelta(hours=2), 3)]
