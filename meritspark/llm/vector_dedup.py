Compute the length of each embedding once (op13_embedding_dedup)

Symptom: Finding near-equal embeddings took far more processor time than its comparisons need.
Evidence: The optimizer moved the length of a vector into the step that divides its entries, so it was computed again for each entry. The last join sorted rows by whole vectors, and the graph walk copied its state several times a step.
Fix: The length is bound once per vector, the join sorts by a hash of the vector before the vector itself, and the walk keeps one list of what is still to visit and looks rows up directly. The graph and its search are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 567 -> 502 s, shuffle 0.34 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 2614 -> 1994 s, shuffle 4.26 -> 4.28 GB, spill 0.00 -> 0.00 GB, read 4.83 -> 4.83 GB, longest task 70 -> 57 s, peak JVM execution memory of a task 294 -> 294 MB; with hot keys, at 0.6 GB of input CPU 638 -> 562 s, shuffle 0.28 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 78 -> 73 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from ..operators.components import component_roots
 from ..session import one_math_thread_per_task, stage
+from .text import bind
 from .vectors import all_finite, common_size, matrix
 
 #: Vectors that a cell should hold, and the most that one task builds a graph of.
@@ -49,10 +50,12 @@ def _distinct_vectors(embeddings: DataFrame) -> DataFrame:
     largest = F.array_max(F.transform("vector", F.abs))
     scaled = F.transform("vector", lambda x: x / F.col("largest"))
     length = F.sqrt(F.aggregate("scaled", F.lit(0.0), lambda total, x: total + x * x))
+    # Without `bind`, the length would be computed again for each entry.
+    unit = bind(F.col("length"), lambda length: F.transform("scaled", lambda x: x / length))
     return stage(same.withColumn("largest", largest).filter("largest > 0").withColumn("scaled", scaled)
                  .withColumn("length", length).select(
                      F.monotonically_increasing_id().alias("node"), "vector", "first_id", "copies",
-                     F.transform("scaled", lambda x: x / F.col("length")).alias("unit")), "distinct-embeddings")
+                     unit.alias("unit")), "distinct-embeddings")
 
 
 def _centres(nodes: DataFrame, cells: int, rounds: int = 5, per_cell: int = 32) -> np.ndarray:
@@ -114,29 +117,32 @@ class Graph:
     def walk(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Greedy walks from the middle towards each target: the VIEW best vectors that each came
         across, and their similarities."""
-        count = len(targets)
+        count, size = len(targets), len(self.vectors)
         view = np.full((count, VIEW), self.middle)
         worth = np.full((count, VIEW), -2, np.float32)
         worth[:, 0] = targets @ self.vectors[self.middle]
-        visited = worth == -2
-        known = np.zeros((count, len(self.vectors)), bool)
-        known[:, self.middle] = True
+        # Similarities of what is in view and hasn't been visited.
+        ahead = worth.copy()
+        known = np.zeros(count * size, bool)
+        known[np.arange(count) * size + self.middle] = True
         while True:
-            unseen = np.where(visited, np.float32(-3), worth)
-            at = unseen.argmax(axis=1)
-            going = np.flatnonzero(unseen[np.arange(count), at] > -2)
+            at = ahead.argmax(axis=1)
+            going = np.flatnonzero(ahead[np.arange(count), at] > -2)
             if not len(going):
                 return view, worth
-            visited[going, at[going]] = True
-            near = self.edges[view[going, at[going]]]
-            new = ~known[going[:, None], near]
-            known[going[:, None], near] = True
-            similar = np.einsum("qed,qd->qe", self.vectors[near], targets[going])
-            worths = np.hstack([worth[going], np.where(new, similar, np.float32(-2))])
+            ahead[going, at[going]] = -2
+            near = self.edges.take(view[going, at[going]], axis=0)
+            place = near + going[:, None] * size
+            new = ~known.take(place)
+            known[place] = True
+            similar = np.einsum("qed,qd->qe", self.vectors.take(near, axis=0), targets.take(going, axis=0))
+            similar = np.where(new, similar, np.float32(-2))
+            worths = np.hstack([worth[going], similar])
             best = np.argpartition(-worths, VIEW - 1, axis=1)[:, :VIEW]
-            worth[going] = np.take_along_axis(worths, best, axis=1)
-            view[going] = np.take_along_axis(np.hstack([view[going], near]), best, axis=1)
-            visited[going] = np.take_along_axis(np.hstack([visited[going], ~new]), best, axis=1)
+            best += np.arange(len(going))[:, None] * worths.shape[1]
+            worth[going] = worths.take(best)
+            view[going] = np.hstack([view[going], near]).take(best)
+            ahead[going] = np.hstack([ahead[going], similar]).take(best)
 
     def link(self, rows: np.ndarray, candidates: np.ndarray) -> None:
         """Edges from `rows` to the best of their candidates, and back."""
@@ -337,7 +343,10 @@ def linked_embeddings(embeddings: DataFrame, least: float = 0.95, recall: float
         F.coalesce("top", "node").alias("top")), "rooted-embeddings")
     named = rooted.join(rooted.groupBy("top").agg(F.min("first_id").alias("component_id")), "top")
     known = F.transform("embedding", lambda x: x.cast("double"))
-    return rows.withColumn("vector", known).join(named.select("vector", "n_links", "component_id"), "vector", "left").select(
+    # Sorting by a hash first rarely has to compare whole vectors.
+    key = F.xxhash64("vector").alias("hash")
+    return rows.withColumn("vector", known).select("*", key).join(
+        named.select("vector", key, "n_links", "component_id"), ["hash", "vector"], "left").select(
         F.col("vec_id").cast("long"), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
         F.coalesce("component_id", "vec_id").cast("long").alias("component_id")).withColumn(
         "kept", F.col("vec_id").eqNullSafe(F.col("component_id")))

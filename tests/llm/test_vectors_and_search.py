@@ -163,3 +163,26 @@ def test_ranking_without_documents_or_items(spark):
     assert lexical_search.rank_documents(docs.limit(0), items).count() == 0
     assert lexical_search.rank_documents(docs, items.limit(0)).count() == 0
     assert lexical_search.rank_documents(docs, items).count() == 1
+
+
+def test_length_of_an_embedding_is_computed_once(spark, monkeypatch):
+    plans = []
+
+    def planned(df, name):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return df
+
+    rows = spark.createDataFrame([(1, [3.0, -4.0]), (2, [0.0, 0.0]), (3, [3e30, 4e30]), (4, [3e-30, 4e-30])],
+                                 "vec_id long, embedding array<float>")
+    monkeypatch.setattr(vector_dedup, "stage", planned)
+    units = {r.first_id: r.unit for r in vector_dedup._distinct_vectors(rows).collect()}
+    assert units.keys() == {1, 3, 4} and np.allclose([units[1], units[3], units[4]], [[0.6, -0.8], [0.6, 0.8], [0.6, 0.8]])
+    assert "aggregate(" in plans[0]
+    assert "/ sqrt(" not in plans[0].lower()  # the length isn't computed for each entry
+
+
+def test_embeddings_that_differ_in_the_sign_of_zero_are_copies(spark):
+    rows = spark.createDataFrame([(7, [0.0, 1.0]), (8, [-0.0, 1.0]), (9, [1.0, 0.0]), (9, [1.0, 0.0]), (None, [float("nan"), 1.0])],
+                                 "vec_id long, embedding array<float>")
+    got = sorted((r.vec_id or 0, r.n_links, r.component_id) for r in vector_dedup.linked_embeddings(rows).collect())
+    assert got == [(0, 0, None), (7, 1, 7), (8, 1, 7), (9, 1, 9), (9, 1, 9)]
