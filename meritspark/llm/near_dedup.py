@@ -123,13 +123,34 @@ def _linker(masks: list[int], distance: int, long_run: int = 16) -> Callable:
     return run
 
 
+def _pieces(masks: list[int]) -> list[list[int]]:
+    """The bits of each segment, cut into up to four pieces."""
+    segments = [[at for at in range(BITS) if masks[at] == mask] for mask in dict.fromkeys(masks)]
+    return [piece.tolist() for bits in segments for piece in np.array_split(bits, min(4, len(bits)))]
+
+
 def fingerprint_links(prints: DataFrame, distance: int) -> DataFrame:
-    """Links (a, b) that connect any two different `fingerprint`s within `distance` bits."""
+    """Links (a, b) that connect any two different `fingerprint`s within `distance` bits.
+
+    Variants that delete a bit of the same piece keep the rest of the segment, so what the rest
+    holds decides where they meet. A fingerprint is sent there once for each piece, and its
+    variants are made on arrival."""
     masks = segment_masks(distance)
-    variants = prints.select(F.posexplode(F.array(*[
-        F.col("fingerprint").bitwiseAND(F.lit(_signed(mask & ~(1 << at))))
-        for at, mask in enumerate(masks)])).alias("variant", "value"), "fingerprint")
-    return (variants.repartition("variant", "value").sortWithinPartitions("variant", "value")
+    pieces = _pieces(masks)
+
+    def left_of(masks_left: list[int], place: str) -> Column:
+        kept = F.get(F.array(*[F.lit(_signed(mask)) for mask in masks_left]), F.col(place))
+        return F.col("fingerprint").bitwiseAND(kept)
+
+    rest = left_of([masks[piece[0]] & ~sum(1 << at for at in piece) for piece in pieces], "piece")
+    # Adaptive execution would size the tasks by what is sent, not by the variants made of it.
+    parts = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sent = prints.select("fingerprint", F.explode(F.array(*map(F.lit, range(len(pieces))))).alias("piece")).repartition(
+        parts, "piece", rest)
+    bits = F.get(F.array(*[F.array(*map(F.lit, piece)) for piece in pieces]), F.col("piece"))
+    variants = sent.select("fingerprint", F.explode(bits).alias("variant")).withColumn(
+        "value", left_of([mask & ~(1 << at) for at, mask in enumerate(masks)], "variant"))
+    return (variants.sortWithinPartitions("variant", "value")
             .select("variant", "fingerprint").mapInArrow(_linker(masks, distance), "a bigint, b bigint"))
 
 
